@@ -69,3 +69,83 @@ def daily_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_trip_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.hourly_trip_profile(warehouse_trips(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the report jobs return, over the
+# tables registered as views under their names. Used as tests of the jobs.
+
+REGION_TRIP_COUNTS_SQL = "SELECT region, count(region) AS qty FROM warehouse_trips GROUP BY region"
+
+REGIONS_BY_VOLUME_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY qty DESC, region ASC NULLS LAST) AS INTEGER) AS pos, region, qty
+FROM ({REGION_TRIP_COUNTS_SQL}) c
+"""
+
+LATEST_PER_SOURCE_SQL = """
+SELECT region, datasource, max(datetime) AS latest, count(*) AS n
+FROM warehouse_trips GROUP BY region, datasource
+"""
+
+RANK_SOURCES_BY_RECENCY_SQL = f"""
+SELECT region, datasource, latest,
+  CAST(row_number() OVER (PARTITION BY region ORDER BY latest DESC NULLS FIRST, datasource ASC NULLS FIRST) AS INTEGER) AS rnk
+FROM ({LATEST_PER_SOURCE_SQL}) p WHERE region IS NOT NULL
+"""
+
+TOP_SOURCE_PER_REGION_SQL = f"""
+SELECT r.region, r.datasource, r.latest, c.qty
+FROM ({RANK_SOURCES_BY_RECENCY_SQL}) r JOIN ({REGION_TRIP_COUNTS_SQL}) c ON r.region = c.region
+WHERE r.rnk = 1
+"""
+
+LATEST_DATASOURCE_SQL = f"""
+SELECT region, datasource, latest, qty FROM ({TOP_SOURCE_PER_REGION_SQL}) t
+ORDER BY latest DESC NULLS FIRST, region ASC LIMIT 1
+"""
+
+LATEST_DATASOURCE_TOP_TWO_SQL = f"""
+SELECT t.region, t.datasource, t.latest, t.qty FROM ({TOP_SOURCE_PER_REGION_SQL}) t
+WHERE t.region IN (SELECT region FROM ({REGION_TRIP_COUNTS_SQL}) c WHERE region IS NOT NULL
+                   ORDER BY qty DESC, region ASC LIMIT 2)
+ORDER BY t.latest DESC NULLS FIRST, t.region ASC LIMIT 1
+"""
+
+SOURCES_BY_RECENCY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY latest DESC NULLS FIRST, region ASC, datasource ASC NULLS FIRST) AS INTEGER) AS pos,
+  region, datasource, latest
+FROM ({LATEST_PER_SOURCE_SQL}) p WHERE region IS NOT NULL
+"""
+
+TRIPS_WITH_REGION_TOTALS_SQL = """
+SELECT id, region, datasource, datetime, count(*) OVER (PARTITION BY region) AS qty
+FROM warehouse_trips WHERE region IS NOT NULL
+"""
+
+DISTINCT_REGIONS_SQL = "SELECT DISTINCT region FROM warehouse_trips"
+
+REGIONS_FOR_DATASOURCE_SQL = "SELECT DISTINCT region FROM warehouse_trips WHERE datasource = 'cheap_mobile'"
+
+SOURCE_REGION_COVERAGE_SQL = """
+SELECT datasource,
+  list_sort(list(DISTINCT region) FILTER (WHERE region IS NOT NULL)) AS regions,
+  CAST(count(DISTINCT region) AS INTEGER) AS n_regions,
+  bool_or(region IS NULL) AS has_null_region
+FROM warehouse_trips GROUP BY datasource
+"""
+
+SOURCE_ACTIVITY_SPAN_SQL = """
+SELECT region, datasource, min(datetime) AS first, max(datetime) AS last, count(*) AS trips,
+  count(DISTINCT CAST(datetime AS DATE)) AS active_days
+FROM warehouse_trips WHERE datetime IS NOT NULL GROUP BY region, datasource
+"""
+
+DAILY_TRIP_COUNTS_SQL = """
+SELECT CAST(datetime AS DATE) AS day, region, datasource, count(*) AS trips
+FROM warehouse_trips WHERE datetime IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_TRIP_PROFILE_SQL = """
+SELECT region, hour, trips, trips / sum(trips) OVER (PARTITION BY region) AS share FROM (
+  SELECT region, CAST(hour(datetime) AS INTEGER) AS hour, count(*) AS trips
+  FROM warehouse_trips WHERE region IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL) h
+"""
