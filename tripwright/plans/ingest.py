@@ -104,59 +104,55 @@ def weekly_in_arrival_order(staged_weekly: DataFrame, stored_weekly: DataFrame)
 
 
 def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Warehouse,
-                    null_safe: bool = False, probe: bool = False, batch_id: int | None = None) -> LoadResult:
+                    null_safe: bool = False, probe: bool = False, run: str | None = None,
+                    batch_id: int | None = None) -> LoadResult:
     """Load the given deliveries (raw lines + delivery rows) into `wh`, in arrival order.
 
     lines: seq, delivery_id, line_no and the five raw text fields.
     probe=True suits a small load against a large warehouse (see merge.absent_keys).
+    run names the load run; running the same run again (a replay) replaces
+    what it wrote before instead of adding to it.
     """
-    tag = uuid.uuid4().hex
-    wh.create(spark)
+    run = run or uuid.uuid4().hex
     order = accepted_deliveries(deliveries)
     ok = order.where(F.col("header_ok")).select("delivery_id", "arrival_pos")
 
-    # 1. Deduplicate and validate accepted lines; write staging and quarantine.
+    # 1. Deduplicate and validate the lines of accepted files once; the
+    #    verdicts are written and read back, which cuts the lineage.
     accepted_lines = lines.join(ok.select("delivery_id"), "delivery_id", "left_semi")
-    deduped = clean.dedup_keep_first(accepted_lines)
-    checked = deduped.withColumn("_reason", clean.reject_reason())
-    staged_dir = wh.path(f"staging/trips_run/{tag}")
-    good = checked.where(F.col("_reason").isNull())
-    (good.select("seq", "delivery_id", "line_no", *clean.to_clean_columns(good))
-     .write.mode("overwrite").parquet(staged_dir))
-    clean.quarantine_lines(deduped).write.mode("append").parquet(wh.path("quarantine"))
-    staged = spark.read.parquet(staged_dir).join(ok, "delivery_id")
+    checked_dir = wh.path(f"work/{run}/checked")
+    (clean.dedup_keep_first(accepted_lines).withColumn("_reason", clean.reject_reason())
+     .write.mode("overwrite").parquet(checked_dir))
+    checked = spark.read.parquet(checked_dir)
+    wh.write_run("quarantine", clean.quarantine_lines(checked.drop("_reason")), run)
 
     # 2. Staging outputs of the run replace the previous staging.
-    staged.select(*TRIP_COLS).write.mode("overwrite").parquet(wh.path("staging/trips"))
-    staged_weekly = weekly.staged_weekly_counts(staged).join(ok, "delivery_id")
-    staged_weekly.select(*WEEKLY_KEY).write.mode("overwrite").parquet(wh.path("staging/weekly"))
+    good = checked.where(F.col("_reason").isNull())
+    (good.select("seq", "delivery_id", *clean.to_clean_columns(good))
+     .write.mode("overwrite").parquet(wh.path("staging/trips")))
+    staged = spark.read.parquet(wh.path("staging/trips")).join(F.broadcast(ok), "delivery_id")
+    staged_weekly = weekly.staged_weekly_counts(staged).join(F.broadcast(ok), "delivery_id")
+    staged_weekly.write.mode("overwrite").parquet(wh.path("staging/weekly"))
+    staged_weekly = spark.read.parquet(wh.path("staging/weekly"))
 
     # 3. Trips to append, with ids following the arrival order.
-    trips_now = wh.trips(spark)
-    start = max_id(trips_now)
+    trips_now = wh.trips(spark, exclude_run=run)
     new_trips = trips_in_arrival_order(staged, trips_now, null_safe=null_safe, probe=probe)
-    with_ids = with_surrogate_ids(new_trips, start, order=["arrival_pos", *TRIP_COLS], ordered=True)
-    appended_dir = wh.path(f"appended/trips/{tag}")
-    with_ids.select("delivery_id", "id", *TRIP_COLS).write.mode("overwrite").parquet(appended_dir)
-    appended = spark.read.parquet(appended_dir)
-    appended.select("id", *TRIP_COLS).write.mode("append").parquet(wh.trips_dir)
+    with_ids = with_surrogate_ids(new_trips, max_id(trips_now), order=["arrival_pos", *TRIP_COLS], ordered=True)
+    wh.write_run("trips", with_ids.select("delivery_id", "id", *TRIP_COLS), run)
+    appended = wh.appended_trips(spark, run)
 
     # 4. Weekly rows to append.
-    weekly_now = wh.weekly(spark)
-    wstart = max_id(weekly_now)
+    weekly_now = wh.weekly(spark, exclude_run=run)
     new_weekly = weekly_in_arrival_order(staged_weekly, weekly_now)
-    wids = with_surrogate_ids(new_weekly, wstart, order=["arrival_pos", *WEEKLY_KEY], ordered=True)
-    weekly_dir = wh.path(f"appended/weekly/{tag}")
-    wids.select("delivery_id", "id", *WEEKLY_KEY).write.mode("overwrite").parquet(weekly_dir)
-    appended_weekly = spark.read.parquet(weekly_dir)
-    appended_weekly.select("id", *WEEKLY_KEY).write.mode("append").parquet(wh.weekly_dir)
+    wids = with_surrogate_ids(new_weekly, max_id(weekly_now), order=["arrival_pos", *WEEKLY_KEY], ordered=True)
+    wh.write_run("weekly", wids.select("delivery_id", "id", *WEEKLY_KEY), run)
+    appended_weekly = wh.appended_weekly(spark, run)
 
     # 5. One audit row per delivery.
-    audit = audit_rows(lines, order, deduped.withColumn("_reason", clean.reject_reason()),
-                       staged, staged_weekly, appended, tag, batch_id)
-    audit.write.mode("append").parquet(wh.path("audit"))
-    audit_back = wh.audit(spark).where(F.col("run_tag") == tag)
-    return LoadResult(appended, appended_weekly, audit_back, tag)
+    audit = audit_rows(lines, order, checked, staged, staged_weekly, appended, run, batch_id)
+    wh.write_run("audit", audit, run)
+    return LoadResult(appended, appended_weekly, wh.audit(spark).where(F.col("run_tag") == run), run)
 
 
 def audit_rows(lines: DataFrame, order: DataFrame, checked: DataFrame, staged: DataFrame,

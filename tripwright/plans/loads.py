@@ -8,6 +8,7 @@ read-only seeds) and write into a fresh folder: under the session's shared
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,25 +72,28 @@ def resume_after_stop(spark: SparkSession, base_dir: str, root: str | None = Non
     after it ('success'), so a later resume skips what this one committed.
     """
     wh = warehouse_for(spark, base_dir, root)
-    log = tables.load_runs(spark, base_dir)
+    log = wh.runs(spark, seeds=[tables.table_path(base_dir, "load_runs")])
     todo = tables.deliveries(spark, base_dir).join(runs.committed_deliveries(log), "delivery_id", "left_anti")
     lines = tables.trip_rows(spark, base_dir).join(todo.select("delivery_id"), "delivery_id", "left_semi")
     start_run = max_id(log, "run_id")
-    _write_runs(todo, wh, start_run, "stage", "running")
-    result = load_deliveries(spark, lines, todo, wh)
-    _write_runs(todo, wh, start_run + 1_000_000_000, "archive", "success")
+    n_todo = todo.count()
+    run = uuid.uuid4().hex
+    _write_runs(todo, wh, start_run, "stage", "running", f"{run}-start")
+    result = load_deliveries(spark, lines, todo, wh, run=run)
+    # The success rows mark the deliveries committed (and their files archivable).
+    _write_runs(todo, wh, start_run + n_todo, "archive", "success", f"{run}-end")
     return result.appended_trips.select("delivery_id", *TRIP_COLS)
 
 
-def _write_runs(todo: DataFrame, wh: Warehouse, start: int, stage: str, status: str) -> None:
+def _write_runs(todo: DataFrame, wh: Warehouse, start: int, stage: str, status: str, run: str) -> None:
     rows = todo.select("delivery_id").withColumn("attempt", F.lit(1))
     with_ids = with_surrogate_ids(rows, start, order=["delivery_id"], id_col="run_id")
-    (with_ids.select("run_id", "delivery_id", "attempt", F.lit(None).cast("bigint").alias("batch_id"),
-                     F.lit(stage).alias("stage"), F.lit(status).alias("status"),
-                     F.current_timestamp().alias("started_at"),
-                     F.when(F.lit(status) != "running", F.current_timestamp()).alias("finished_at"),
-                     F.lit(None).cast("string").alias("message"))
-     .write.mode("append").parquet(wh.path("runs")))
+    wh.write_run("runs", with_ids.select(
+        "run_id", "delivery_id", "attempt", F.lit(None).cast("bigint").alias("batch_id"),
+        F.lit(stage).alias("stage"), F.lit(status).alias("status"),
+        F.current_timestamp().alias("started_at"),
+        F.when(F.lit(status) != "running", F.current_timestamp()).alias("finished_at"),
+        F.lit(None).cast("string").alias("message")), run)
 
 
 def _staged_all(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,14 +104,12 @@ def _staged_all(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _merge_once(spark: SparkSession, base_dir: str, null_safe: bool) -> DataFrame:
-    wh = warehouse_for(spark, base_dir).create(spark)
-    trips_now = wh.trips(spark)
+    wh = warehouse_for(spark, base_dir)
+    run = uuid.uuid4().hex
+    trips_now = wh.trips(spark, exclude_run=run)
     appended = merge.merge_trips(_staged_all(spark, base_dir), trips_now, max_id(trips_now), null_safe=null_safe)
-    out_dir = wh.path("appended/merge")
-    appended.write.mode("overwrite").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
-    back.write.mode("append").parquet(wh.trips_dir)
-    return back
+    wh.write_run("trips", appended, run)
+    return wh.appended_trips(spark, run).select("id", *TRIP_COLS)
 
 
 def merge_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,15 +124,12 @@ def merge_trips_null_safe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the distinct staged weekly triples the weekly table lacks."""
-    wh = warehouse_for(spark, base_dir).create(spark)
+    wh = warehouse_for(spark, base_dir)
+    run = uuid.uuid4().hex
     staged = weekly.staged_weekly_counts(clean.clean_trips(tables.trip_rows(spark, base_dir)))
-    stored = wh.weekly(spark)
-    appended = merge.merge_weekly(staged, stored, max_id(stored))
-    out_dir = wh.path("appended/weekly")
-    appended.write.mode("overwrite").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
-    back.write.mode("append").parquet(wh.weekly_dir)
-    return back
+    stored = wh.weekly(spark, exclude_run=run)
+    wh.write_run("weekly", merge.merge_weekly(staged, stored, max_id(stored)), run)
+    return wh.appended_weekly(spark, run).select("id", *WEEKLY_KEY)
 
 
 def rebuild_weekly_counts(spark: SparkSession, base_dir: str) -> DataFrame:

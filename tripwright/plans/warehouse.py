@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.schemas import WAREHOUSE_TRIP_SCHEMA, WAREHOUSE_WEEKLY_SCHEMA
@@ -30,6 +31,14 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+RUNS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("delivery_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("stage", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("started_at", T.TimestampType()), T.StructField("finished_at", T.TimestampType()),
+    T.StructField("message", T.StringType()),
+])
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("delivery_id", T.LongType()),
     T.StructField("line_no", T.LongType()), T.StructField("reason", T.StringType()),
@@ -38,19 +47,29 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+RUN_COL = "load_run"
+
+
 def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
+def _with_run(schema: T.StructType) -> T.StructType:
+    return T.StructType([*_nullable(schema).fields, T.StructField(RUN_COL, T.StringType(), True)])
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return None
+
+
 def read_or_empty(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     """Union of the Parquet datasets that exist among `paths`, read with `schema`."""
-    frames = []
-    for p in paths:
-        try:
-            frames.append(spark.read.schema(_nullable(schema)).parquet(p))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
+    frames = [f for f in (_read(spark, p, _nullable(schema)) for p in paths) if f is not None]
     if not frames:
         return spark.createDataFrame([], _nullable(schema))
     out = frames[0]
@@ -61,7 +80,16 @@ def read_or_empty(spark: SparkSession, paths: list[str], schema: T.StructType) -
 
 @dataclass
 class Warehouse:
-    """Warehouse, staging, quarantine and audit tables under one root folder."""
+    """Warehouse, staging, quarantine and audit tables under one root folder.
+
+    The trips, weekly, audit and quarantine tables are partitioned by
+    `load_run`: every load run writes only its own partition and replaces it
+    when it runs again. A replayed run (a stream batch re-executed after a
+    crash) reads the warehouse without its own partition, computes the same
+    rows and the same ids, and overwrites them, so a replay never appends a
+    second copy. Seeds are read-only datasets of an existing warehouse that
+    the tables continue.
+    """
 
     root: str
     seed_trips: list[str] = field(default_factory=list)
@@ -78,38 +106,72 @@ class Warehouse:
     def weekly_dir(self) -> str:
         return self.path("weekly")
 
-    def trips(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, [*self.seed_trips, self.trips_dir], WAREHOUSE_TRIP_SCHEMA)
-
-    def weekly(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, [*self.seed_weekly, self.weekly_dir], WAREHOUSE_WEEKLY_SCHEMA)
+    def _table(self, spark: SparkSession, name: str, schema: T.StructType, seeds: list[str],
+               exclude_run: str | None) -> DataFrame:
+        own = _read(spark, self.path(name), _with_run(schema))
+        frames = [f for f in (_read(spark, p, _nullable(schema)) for p in seeds) if f is not None]
+        if own is not None:
+            if exclude_run is not None:
+                own = own.where(F.col(RUN_COL) != F.lit(exclude_run))
+            frames.append(own.drop(RUN_COL))
+        if not frames:
+            return spark.createDataFrame([], _nullable(schema))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def trips(self, spark: SparkSession, exclude_run: str | None = None) -> DataFrame:
+        return self._table(spark, "trips", WAREHOUSE_TRIP_SCHEMA, self.seed_trips, exclude_run)
+
+    def weekly(self, spark: SparkSession, exclude_run: str | None = None) -> DataFrame:
+        return self._table(spark, "weekly", WAREHOUSE_WEEKLY_SCHEMA, self.seed_weekly, exclude_run)
+
+    def appended_trips(self, spark: SparkSession, run: str | None = None) -> DataFrame:
+        """Trips the load runs appended (all runs, or one), with the delivery that appended each."""
+        schema = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_TRIP_SCHEMA.fields])
+        if run is not None:
+            return self.run_rows(spark, "trips", schema, run)
+        return self._table(spark, "trips", schema, [], None)
+
+    def appended_weekly(self, spark: SparkSession, run: str | None = None) -> DataFrame:
+        """Weekly rows the load runs appended, with the delivery that appended each."""
+        schema = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_WEEKLY_SCHEMA.fields])
+        if run is not None:
+            return self.run_rows(spark, "weekly", schema, run)
+        return self._table(spark, "weekly", schema, [], None)
 
     def audit(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, [self.path("audit")], AUDIT_SCHEMA)
+        return self._table(spark, "audit", AUDIT_SCHEMA, [], None)
+
+    def runs(self, spark: SparkSession, seeds: list[str] | None = None) -> DataFrame:
+        """The run log: the given seed logs plus the run rows the loads wrote."""
+        return self._table(spark, "runs", RUNS_SCHEMA, seeds or [], None)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, [self.path("quarantine")], QUARANTINE_SCHEMA)
+        return self._table(spark, "quarantine", QUARANTINE_SCHEMA, [], None)
+
+    def write_run(self, name: str, rows: DataFrame, run: str) -> None:
+        """Write `rows` as the `run` partition of table `name`, replacing that partition only."""
+        (rows.withColumn(RUN_COL, F.lit(run)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL).parquet(self.path(name)))
+
+    def run_rows(self, spark: SparkSession, name: str, schema: T.StructType, run: str) -> DataFrame:
+        """The rows run `run` wrote to table `name` (empty if none)."""
+        own = _read(spark, self.path(name), _with_run(schema))
+        if own is None:
+            return spark.createDataFrame([], _nullable(schema))
+        return own.where(F.col(RUN_COL) == F.lit(run)).drop(RUN_COL)
 
     def overwrite_weekly(self, weekly_rows: DataFrame) -> None:
         """Replace the weekly table's contents (seeds included) with `weekly_rows`.
 
         The rows must not be read from the weekly table itself.
         """
-        weekly_rows.select("id", "region", "weekofyear", "count").write.mode("overwrite").parquet(self.weekly_dir)
+        (weekly_rows.select("id", "region", "weekofyear", "count").withColumn(RUN_COL, F.lit("rebuild"))
+         .write.mode("overwrite").partitionBy(RUN_COL).parquet(self.weekly_dir))
         self.seed_weekly = []
 
     def create(self, spark: SparkSession) -> Warehouse:
-        """Create the append-only tables if absent, keeping existing rows."""
-        for name, schema in (("trips", WAREHOUSE_TRIP_SCHEMA), ("weekly", WAREHOUSE_WEEKLY_SCHEMA),
-                             ("audit", AUDIT_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
-            if not self._exists(spark, self.path(name), schema):
-                spark.createDataFrame([], _nullable(schema)).write.mode("append").parquet(self.path(name))
+        """Nothing to create up front: a table folder appears with its first run."""
         return self
-
-    @staticmethod
-    def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-        try:
-            spark.read.schema(_nullable(schema)).parquet(path)
-            return True
-        except AnalysisException:
-            return False

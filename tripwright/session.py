@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # MAX(id) and COUNT over Parquet are answered from file footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
