@@ -89,7 +89,7 @@ def merge_trips(staged: DataFrame, warehouse: DataFrame, start_id: int, null_saf
                 probe: bool = False) -> DataFrame:
     """The trips one merge run appends, each with a new id above `start_id`."""
     new = trips_to_append(staged, warehouse, null_safe=null_safe, probe=probe)
-    return with_surrogate_ids(new, start_id, order=TRIP_COLS).select("id", *TRIP_COLS)
+    return with_surrogate_ids(new, start_id, order=TRIP_COLS, ordered=True).select("id", *TRIP_COLS)
 
 
 def new_weekly_rows(staged_weekly: DataFrame, stored_weekly: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def new_weekly_rows(staged_weekly: DataFrame, stored_weekly: DataFrame) -> DataF
 def merge_weekly(staged_weekly: DataFrame, stored_weekly: DataFrame, start_id: int) -> DataFrame:
     """Distinct new weekly triples, each with a new id above `start_id`."""
     new = new_weekly_rows(staged_weekly, stored_weekly).select(*WEEKLY_KEY).distinct()
-    return with_surrogate_ids(new, start_id, order=WEEKLY_KEY).select("id", *WEEKLY_KEY)
+    return with_surrogate_ids(new, start_id, order=WEEKLY_KEY, ordered=True).select("id", *WEEKLY_KEY)
 
 
 def distinct_weekly_rows(stored_weekly: DataFrame) -> DataFrame:

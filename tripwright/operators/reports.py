@@ -46,7 +46,12 @@ def rank_sources_by_recency(trips: DataFrame) -> DataFrame:
 
 def _top_sources(trips: DataFrame) -> DataFrame:
     """Per non-NULL region: its most recent source, latest time and qty."""
-    pairs = latest_per_source(trips).where(F.col("region").isNotNull())
+    return top_sources_of_pairs(latest_per_source(trips))
+
+
+def top_sources_of_pairs(pairs: DataFrame) -> DataFrame:
+    """top_source_per_region from the (region, datasource, latest, n) summary."""
+    pairs = pairs.where(F.col("region").isNotNull())
     ranked = pairs.select("region", "datasource", "latest",
                           F.sum("n").over(Window.partitionBy("region")).alias("qty"),
                           F.row_number().over(_recency_window()).alias("_rnk"))
@@ -59,6 +64,12 @@ def top_source_per_region(trips: DataFrame) -> DataFrame:
 
 
 def latest_datasource(trips: DataFrame, top_regions: int | None = None, limit: int | None = 1) -> DataFrame:
+    """See latest_datasource_of_pairs; computed from the trips."""
+    return latest_datasource_of_pairs(latest_per_source(trips), top_regions, limit)
+
+
+def latest_datasource_of_pairs(pairs: DataFrame, top_regions: int | None = None,
+                               limit: int | None = 1) -> DataFrame:
     """Region and source of the most recent trip, its time and the region's qty.
 
     top_regions restricts the report to the regions with the most trips (ties
@@ -66,7 +77,7 @@ def latest_datasource(trips: DataFrame, top_regions: int | None = None, limit: i
     original report does. The result is ordered by latest (NULL first), then
     region, and cut to `limit` rows (None keeps all).
     """
-    top = _top_sources(trips)
+    top = top_sources_of_pairs(pairs)
     if top_regions is not None:
         w = Window.orderBy(F.desc("qty"), F.asc("region"))
         top = top.withColumn("_vol", F.row_number().over(w)).where(F.col("_vol") <= top_regions).drop("_vol")
@@ -105,6 +116,15 @@ def regions_for_datasource(trips: DataFrame, source: str = "cheap_mobile") -> Da
     return trips.where(F.col("datasource") == F.lit(source)).select("region").distinct()
 
 
+def merge_pairs(*summaries: DataFrame) -> DataFrame:
+    """Combine (region, datasource, latest, n) summaries of disjoint trip sets."""
+    union = summaries[0]
+    for s in summaries[1:]:
+        union = union.unionByName(s)
+    return union.groupBy("region", "datasource").agg(F.max("latest").alias("latest"),
+                                                     F.sum("n").cast("bigint").alias("n"))
+
+
 def source_region_coverage(trips: DataFrame) -> DataFrame:
     """Per datasource (NULL included): sorted distinct regions, their number,
     and whether it has rows without region.

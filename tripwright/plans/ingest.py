@@ -45,6 +45,7 @@ class LoadResult:
     appended_weekly: DataFrame   # delivery_id, id, region, weekofyear, count
     audit: DataFrame             # one row per delivery of the run
     run_tag: str
+    staged_weekly: DataFrame | None = None  # delivery_id, arrival_pos, region, weekofyear, count
 
 
 def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -152,7 +153,8 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
     # 5. One audit row per delivery.
     audit = audit_rows(lines, order, checked, staged, staged_weekly, appended, run, batch_id)
     wh.write_run("audit", audit, run)
-    return LoadResult(appended, appended_weekly, wh.audit(spark).where(F.col("run_tag") == run), run)
+    return LoadResult(appended, appended_weekly, wh.audit(spark).where(F.col("run_tag") == run), run,
+                      staged_weekly)
 
 
 def audit_rows(lines: DataFrame, order: DataFrame, checked: DataFrame, staged: DataFrame,

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tripwright.operators import clean, merge, runs, weekly
 from tripwright.operators.ids import max_id, with_surrogate_ids
+from tripwright.plans.cleaning import CLEAN_TRIPS_SQL, FIRST_LINES_SQL, QUARANTINE_BAD_ROWS_SQL
 from tripwright.plans.ingest import accepted_deliveries, load_deliveries
+from tripwright.plans.quality import PENDING_DELIVERIES_SQL, VALIDATE_DELIVERY_HEADERS_SQL
+from tripwright.plans.weekly import NEW_WEEKLY_ROWS_SQL, STAGED_WEEKLY_COUNTS_SQL
 from tripwright.plans.warehouse import Warehouse
 from tripwright.schemas import TRIP_COLS, WEEKLY_KEY
 from tripwright.session import scratch_dir
@@ -153,7 +156,7 @@ def assign_trip_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids for every clean trip, continuing after the warehouse's largest id."""
     cleaned = clean.clean_trips(tables.trip_rows(spark, base_dir))
     start = max_id(tables.warehouse_trips(spark, base_dir))
-    return with_surrogate_ids(cleaned.select("seq"), start, order=["seq"]).select("seq", "id")
+    return with_surrogate_ids(cleaned.select("seq"), start, order=["seq"], ordered=True).select("seq", "id")
 
 
 def union_deliveries(spark: SparkSession, base_dir: str, delivery_ids: list[int] | None = None) -> DataFrame:
@@ -187,3 +190,126 @@ def stage_delivery_files(spark: SparkSession, base_dir: str, delivery_id: int |
     target = staging_dir or scratch_dir(spark, "staging")
     write_staging(cleaned, weekly.weekly_trip_counts(cleaned), target, run_date, max_rows)
     return read_staging_trips(spark, target)
+
+
+# Reference SQL (DuckDB dialect) stating what the load jobs return, over the
+# tables registered as views under their names. Ids follow the order the
+# jobs give them: arrival order of the deliveries, then the seven trip
+# columns ascending with NULL first.
+
+_KEY = ["datetime", "lat_origin", "long_origin", "lat_destination", "long_destination"]
+_COLS = ["region", "datetime", "datasource", "lat_origin", "long_origin", "lat_destination", "long_destination"]
+_COLS_SQL = ", ".join(_COLS)
+_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in _COLS)
+_KEY_NULL_SQL = " OR ".join(f"{c} IS NULL" for c in _KEY)
+_MAX_ID_SQL = "(SELECT coalesce(max(id), 0) FROM warehouse_trips)"
+
+
+def _key_match(a: str, b: str, null_safe: bool = False) -> str:
+    op = "IS NOT DISTINCT FROM" if null_safe else "="
+    return " AND ".join(f"{a}.{c} {op} {b}.{c}" for c in _KEY)
+
+
+ACCEPTED_SQL = f"""
+SELECT d.delivery_id, d.file_name, h.header_ok, row_number() OVER (ORDER BY d.arrived_at, d.delivery_id) AS pos
+FROM deliveries d JOIN ({VALIDATE_DELIVERY_HEADERS_SQL}) h USING (delivery_id)
+"""
+
+STAGED_ALL_SQL = f"""
+SELECT c.* FROM ({CLEAN_TRIPS_SQL}) c JOIN ({ACCEPTED_SQL}) a USING (delivery_id) WHERE a.header_ok
+"""
+
+
+def _merge_sql(null_safe: bool) -> str:
+    keep = f"NOT EXISTS (SELECT 1 FROM warehouse_trips w WHERE {_key_match('w', 's', null_safe)})"
+    return f"""
+SELECT {_MAX_ID_SQL} + row_number() OVER (ORDER BY {_ORDER_SQL}) AS id, {_COLS_SQL}
+FROM (SELECT DISTINCT {_COLS_SQL} FROM ({STAGED_ALL_SQL}) st) s WHERE {keep}
+"""
+
+
+MERGE_TRIPS_SQL = _merge_sql(False)
+MERGE_TRIPS_NULL_SAFE_SQL = _merge_sql(True)
+
+NEW_TRIPS_ANTI_JOIN_SQL = f"""
+SELECT seq, delivery_id, {_COLS_SQL} FROM ({CLEAN_TRIPS_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM warehouse_trips w WHERE {_key_match('w', 's')})
+"""
+
+DISTINCT_STAGED_TRIPS_SQL = f"SELECT {_COLS_SQL}, count(*) AS n FROM ({CLEAN_TRIPS_SQL}) c GROUP BY ALL"
+
+MERGE_WEEKLY_SQL = f"""
+SELECT (SELECT coalesce(max(id), 0) FROM weekly_area_counts)
+         + row_number() OVER (ORDER BY region ASC NULLS FIRST, weekofyear ASC NULLS FIRST, count ASC NULLS FIRST) AS id,
+       region, weekofyear, count
+FROM (SELECT DISTINCT region, weekofyear, count FROM ({NEW_WEEKLY_ROWS_SQL}) n) d
+"""
+
+ASSIGN_TRIP_IDS_SQL = f"""
+SELECT seq, {_MAX_ID_SQL} + row_number() OVER (ORDER BY seq) AS id FROM ({CLEAN_TRIPS_SQL}) c
+"""
+
+UNION_DELIVERIES_SQL = CLEAN_TRIPS_SQL
+
+EXPORT_CLEAN_TRIPS_CSV_SQL = f"SELECT {_COLS_SQL} FROM ({CLEAN_TRIPS_SQL}) c"
+
+
+def backfill_sql(deliveries_sql: str = "SELECT * FROM deliveries") -> str:
+    """Trips appended when the given deliveries load one after another in arrival order."""
+    return f"""
+WITH acc AS (
+  SELECT d.delivery_id, row_number() OVER (ORDER BY d.arrived_at, d.delivery_id) AS pos
+  FROM ({deliveries_sql}) d JOIN ({VALIDATE_DELIVERY_HEADERS_SQL}) h USING (delivery_id) WHERE h.header_ok
+), s AS (
+  SELECT DISTINCT c.delivery_id, acc.pos, {', '.join('c.' + x for x in _COLS)}
+  FROM ({CLEAN_TRIPS_SQL}) c JOIN acc USING (delivery_id)
+), firsts AS (
+  SELECT * FROM (SELECT *, min(pos) OVER (PARTITION BY {', '.join(_KEY)}) AS first_pos FROM s
+                 WHERE NOT ({_KEY_NULL_SQL})) f
+  WHERE pos = first_pos
+), app AS (
+  SELECT delivery_id, pos, {_COLS_SQL} FROM firsts f
+  WHERE NOT EXISTS (SELECT 1 FROM warehouse_trips w WHERE {_key_match('w', 'f')})
+  UNION ALL
+  SELECT delivery_id, pos, {_COLS_SQL} FROM s WHERE {_KEY_NULL_SQL}
+)
+SELECT delivery_id, {_MAX_ID_SQL} + row_number() OVER (ORDER BY pos, {_ORDER_SQL}) AS id, {_COLS_SQL}
+FROM app
+"""
+
+
+BACKFILL_DELIVERIES_SQL = backfill_sql()
+
+RESUME_AFTER_STOP_SQL = f"""
+SELECT delivery_id, {_COLS_SQL} FROM ({backfill_sql(
+    "SELECT * FROM deliveries WHERE delivery_id NOT IN "
+    "(SELECT delivery_id FROM load_runs WHERE status = 'success')")}) b
+"""
+
+NEXT_PENDING_SQL = f"""
+SELECT coalesce((SELECT delivery_id FROM ({PENDING_DELIVERIES_SQL}) p WHERE queue_pos = 1),
+                (SELECT delivery_id FROM deliveries ORDER BY arrived_at DESC, delivery_id DESC LIMIT 1))
+"""
+
+INGEST_DELIVERY_SQL = f"""
+SELECT id, {_COLS_SQL} FROM ({backfill_sql(f"SELECT * FROM deliveries WHERE delivery_id = ({NEXT_PENDING_SQL})")}) b
+"""
+
+INGEST_AUDIT_SQL = f"""
+WITH acc AS ({ACCEPTED_SQL}),
+rd AS (SELECT delivery_id, count(*) AS n FROM trip_rows GROUP BY 1),
+dd AS (SELECT delivery_id, count(*) AS n FROM ({FIRST_LINES_SQL}) f GROUP BY 1),
+rj AS (SELECT delivery_id, count(*) AS n FROM ({QUARANTINE_BAD_ROWS_SQL}) q GROUP BY 1),
+sg AS (SELECT delivery_id, count(*) AS n FROM ({CLEAN_TRIPS_SQL}) c GROUP BY 1),
+ap AS (SELECT delivery_id, count(*) AS n FROM ({BACKFILL_DELIVERIES_SQL}) b GROUP BY 1),
+wk AS (SELECT delivery_id, count(*) AS n FROM ({STAGED_WEEKLY_COUNTS_SQL}) w GROUP BY 1)
+SELECT acc.delivery_id, acc.file_name, CASE WHEN acc.header_ok THEN 'loaded' ELSE 'rejected' END AS status,
+  coalesce(rd.n, 0) AS lines_read,
+  CASE WHEN acc.header_ok THEN coalesce(dd.n, 0) ELSE 0 END AS after_dedup,
+  CASE WHEN acc.header_ok THEN coalesce(rj.n, 0) ELSE 0 END AS rejected,
+  CASE WHEN acc.header_ok THEN coalesce(sg.n, 0) ELSE 0 END AS staged,
+  CASE WHEN acc.header_ok THEN coalesce(ap.n, 0) ELSE 0 END AS trips_appended,
+  CASE WHEN acc.header_ok THEN coalesce(wk.n, 0) ELSE 0 END AS weekly_rows
+FROM acc LEFT JOIN rd USING (delivery_id) LEFT JOIN dd USING (delivery_id) LEFT JOIN rj USING (delivery_id)
+  LEFT JOIN sg USING (delivery_id) LEFT JOIN ap USING (delivery_id) LEFT JOIN wk USING (delivery_id)
+"""

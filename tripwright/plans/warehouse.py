@@ -58,9 +58,10 @@ def _with_run(schema: T.StructType) -> T.StructType:
     return T.StructType([*_nullable(schema).fields, T.StructField(RUN_COL, T.StringType(), True)])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
@@ -106,7 +107,7 @@ class Warehouse:
     def weekly_dir(self) -> str:
         return self.path("weekly")
 
-    def _table(self, spark: SparkSession, name: str, schema: T.StructType, seeds: list[str],
+    def table(self, spark: SparkSession, name: str, schema: T.StructType, seeds: list[str],
                exclude_run: str | None) -> DataFrame:
         own = _read(spark, self.path(name), _with_run(schema))
         frames = [f for f in (_read(spark, p, _nullable(schema)) for p in seeds) if f is not None]
@@ -122,34 +123,34 @@ class Warehouse:
         return out
 
     def trips(self, spark: SparkSession, exclude_run: str | None = None) -> DataFrame:
-        return self._table(spark, "trips", WAREHOUSE_TRIP_SCHEMA, self.seed_trips, exclude_run)
+        return self.table(spark, "trips", WAREHOUSE_TRIP_SCHEMA, self.seed_trips, exclude_run)
 
     def weekly(self, spark: SparkSession, exclude_run: str | None = None) -> DataFrame:
-        return self._table(spark, "weekly", WAREHOUSE_WEEKLY_SCHEMA, self.seed_weekly, exclude_run)
+        return self.table(spark, "weekly", WAREHOUSE_WEEKLY_SCHEMA, self.seed_weekly, exclude_run)
 
     def appended_trips(self, spark: SparkSession, run: str | None = None) -> DataFrame:
         """Trips the load runs appended (all runs, or one), with the delivery that appended each."""
         schema = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_TRIP_SCHEMA.fields])
         if run is not None:
             return self.run_rows(spark, "trips", schema, run)
-        return self._table(spark, "trips", schema, [], None)
+        return self.table(spark, "trips", schema, [], None)
 
     def appended_weekly(self, spark: SparkSession, run: str | None = None) -> DataFrame:
         """Weekly rows the load runs appended, with the delivery that appended each."""
         schema = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_WEEKLY_SCHEMA.fields])
         if run is not None:
             return self.run_rows(spark, "weekly", schema, run)
-        return self._table(spark, "weekly", schema, [], None)
+        return self.table(spark, "weekly", schema, [], None)
 
     def audit(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark, "audit", AUDIT_SCHEMA, [], None)
+        return self.table(spark, "audit", AUDIT_SCHEMA, [], None)
 
     def runs(self, spark: SparkSession, seeds: list[str] | None = None) -> DataFrame:
         """The run log: the given seed logs plus the run rows the loads wrote."""
-        return self._table(spark, "runs", RUNS_SCHEMA, seeds or [], None)
+        return self.table(spark, "runs", RUNS_SCHEMA, seeds or [], None)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark, "quarantine", QUARANTINE_SCHEMA, [], None)
+        return self.table(spark, "quarantine", QUARANTINE_SCHEMA, [], None)
 
     def write_run(self, name: str, rows: DataFrame, run: str) -> None:
         """Write `rows` as the `run` partition of table `name`, replacing that partition only."""
@@ -163,6 +164,10 @@ class Warehouse:
             return spark.createDataFrame([], _nullable(schema))
         return own.where(F.col(RUN_COL) == F.lit(run)).drop(RUN_COL)
 
+    def table_rows(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """Every row of table `name` with its stored schema (None if never written)."""
+        return _read(spark, self.path(name), None)
+
     def overwrite_weekly(self, weekly_rows: DataFrame) -> None:
         """Replace the weekly table's contents (seeds included) with `weekly_rows`.
 

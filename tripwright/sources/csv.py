@@ -73,16 +73,23 @@ def write_trips_csv(trips: DataFrame, uri: str, mode: str = "overwrite") -> None
     """Write clean trips as headed CSV (the seven columns, no index column).
 
     NULL is written as an empty field and empty text as "" so that both
-    survive a round trip.
+    survive a round trip; leading and trailing spaces are kept.
     """
     out = trips.select("region", _time_text("datetime").alias("datetime"), "datasource", *COORD_COLS)
     (out.write.mode(mode).option("header", True).option("nullValue", None)
-     .option("emptyValue", '""').csv(uri))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(uri))
 
 
 def read_trips_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """Read clean-trip CSV files back by header name, typed as clean trips."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(uri)
+    """Read clean-trip CSV files back by header name, typed as clean trips.
+
+    An unquoted empty field is NULL and a quoted one ("") is empty text: the
+    NULL marker is set to a character that never occurs, so only the parser's
+    own empty-field rule makes NULLs.
+    """
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("nullValue", "\u0000").csv(uri))
     return raw.select("region", parse_trip_time("datetime").alias("datetime"), "datasource", *COORD_COLS)
 
 
