@@ -189,3 +189,18 @@ def audit_rows(lines: DataFrame, order: DataFrame, checked: DataFrame, staged: D
                       after("rejected").alias("rejected"), after("staged").alias("staged"),
                       after("trips_appended").alias("trips_appended"), after("weekly_rows").alias("weekly_rows"),
                       F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+
+def load_inbox(spark: SparkSession, inbox: str, wh: Warehouse, null_safe: bool = False) -> LoadResult:
+    """Load every delivered file in an inbox folder in one run, in arrival (modification time) order.
+
+    The same reading and header binding as the ingest stream; the result
+    equals streaming the files one per micro-batch.
+    """
+    from tripwright.streaming.inbox import bind_by_header, number_lines, read_inbox_once
+
+    run = uuid.uuid4().hex
+    raw_dir = wh.path(f"work/{run}/raw")
+    number_lines(read_inbox_once(spark, inbox)).write.mode("overwrite").parquet(raw_dir)
+    lines, deliveries = bind_by_header(spark.read.parquet(raw_dir))
+    return load_deliveries(spark, lines, deliveries, wh, null_safe=null_safe, run=run)
