@@ -9,15 +9,15 @@ Steps, in the order the original loader applies them:
 4. the time is parsed, the WKT wrappers stripped and each point split into
    two coordinate texts.
 
-The first-line rule is an aggregation, not a window: the minimum of
-(line_no, ...) per key is computed with a partial aggregate on the map side,
-so a key repeated a million times costs one row per map task, never a whole
-group in one task.
+The first-line rule is a rank-1 filter per file and key. Catalyst plans it
+with a partial WindowGroupLimit on the map side, so a key repeated a million
+times costs one row per map task before the shuffle, never a whole group in
+one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.text import null_if_token, split_point, strip_wkt
@@ -34,21 +34,19 @@ def normalize_null_tokens(raw: DataFrame, tokens: list[str] | None = None) -> Da
 
 
 def keep_first_line(lines: DataFrame, within: list[str] | None = None,
-                    key: list[str] | None = None, order: str = "line_no") -> DataFrame:
+                    key: list[str] | None = None, order: str | list[str] = "line_no") -> DataFrame:
     """Keep, per group `within` + `key`, only the line with the lowest `order`.
 
-    NULL equals NULL in the key. `order` must be unique within a group (line
-    numbers are unique within a delivery), so the survivor is deterministic
-    and independent of partitioning.
+    NULL equals NULL in the key. `order` (a column or a list of columns) must
+    be unique within a group (line numbers are unique within a delivery), so the survivor is deterministic
+    and independent of partitioning. Catalyst plans the rank-1 filter as a
+    partial WindowGroupLimit before the shuffle and a final one after it.
     """
     within = ["delivery_id"] if within is None else within
     key = RAW_KEY if key is None else key
-    group = [*within, *key]
-    rest = [c for c in lines.columns if c not in group and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
-    out = lines.groupBy(*group).agg(first)
-    return out.select(*[F.col(c) for c in group],
-                      *[F.col(f"_first.{c}").alias(c) for c in [order, *rest]])
+    order = [order] if isinstance(order, str) else order
+    w = Window.partitionBy(*within, *key).orderBy(*[F.col(c) for c in order])
+    return lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedup_keep_first(raw: DataFrame) -> DataFrame:

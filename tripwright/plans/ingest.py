@@ -138,14 +138,15 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
 
     # 3. Trips to append, with ids following the arrival order.
     trips_now = wh.trips(spark, exclude_run=run)
-    new_trips = trips_in_arrival_order(staged, trips_now, null_safe=null_safe, probe=probe)
+    new_trips = wh.materialize(spark, trips_in_arrival_order(staged, trips_now, null_safe=null_safe, probe=probe),
+                               run, "new_trips")
     with_ids = with_surrogate_ids(new_trips, max_id(trips_now), order=["arrival_pos", *TRIP_COLS], ordered=True)
     wh.write_run("trips", with_ids.select("delivery_id", "id", *TRIP_COLS), run)
     appended = wh.appended_trips(spark, run)
 
     # 4. Weekly rows to append.
     weekly_now = wh.weekly(spark, exclude_run=run)
-    new_weekly = weekly_in_arrival_order(staged_weekly, weekly_now)
+    new_weekly = wh.materialize(spark, weekly_in_arrival_order(staged_weekly, weekly_now), run, "new_weekly")
     wids = with_surrogate_ids(new_weekly, max_id(weekly_now), order=["arrival_pos", *WEEKLY_KEY], ordered=True)
     wh.write_run("weekly", wids.select("delivery_id", "id", *WEEKLY_KEY), run)
     appended_weekly = wh.appended_weekly(spark, run)

@@ -110,8 +110,10 @@ def _merge_once(spark: SparkSession, base_dir: str, null_safe: bool) -> DataFram
     wh = warehouse_for(spark, base_dir)
     run = uuid.uuid4().hex
     trips_now = wh.trips(spark, exclude_run=run)
-    appended = merge.merge_trips(_staged_all(spark, base_dir), trips_now, max_id(trips_now), null_safe=null_safe)
-    wh.write_run("trips", appended, run)
+    staged = wh.materialize(spark, _staged_all(spark, base_dir), run, "staged")
+    new = wh.materialize(spark, merge.trips_to_append(staged, trips_now, null_safe=null_safe), run, "new_trips")
+    appended = with_surrogate_ids(new, max_id(trips_now), order=TRIP_COLS, ordered=True)
+    wh.write_run("trips", appended.select("id", *TRIP_COLS), run)
     return wh.appended_trips(spark, run).select("id", *TRIP_COLS)
 
 
@@ -131,7 +133,9 @@ def merge_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     run = uuid.uuid4().hex
     staged = weekly.staged_weekly_counts(clean.clean_trips(tables.trip_rows(spark, base_dir)))
     stored = wh.weekly(spark, exclude_run=run)
-    wh.write_run("weekly", merge.merge_weekly(staged, stored, max_id(stored)), run)
+    new = wh.materialize(spark, merge.new_weekly_rows(staged, stored).select(*WEEKLY_KEY).distinct(), run, "new")
+    appended = with_surrogate_ids(new, max_id(stored), order=WEEKLY_KEY, ordered=True)
+    wh.write_run("weekly", appended.select("id", *WEEKLY_KEY), run)
     return wh.appended_weekly(spark, run).select("id", *WEEKLY_KEY)
 
 
@@ -156,7 +160,9 @@ def assign_trip_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids for every clean trip, continuing after the warehouse's largest id."""
     cleaned = clean.clean_trips(tables.trip_rows(spark, base_dir))
     start = max_id(tables.warehouse_trips(spark, base_dir))
-    return with_surrogate_ids(cleaned.select("seq"), start, order=["seq"], ordered=True).select("seq", "id")
+    wh = warehouse_for(spark, base_dir)
+    seqs = wh.materialize(spark, cleaned.select("seq"), uuid.uuid4().hex, "seq")
+    return with_surrogate_ids(seqs, start, order=["seq"], ordered=True).select("seq", "id")
 
 
 def union_deliveries(spark: SparkSession, base_dir: str, delivery_ids: list[int] | None = None) -> DataFrame:

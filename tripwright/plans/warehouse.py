@@ -164,6 +164,17 @@ class Warehouse:
             return spark.createDataFrame([], _nullable(schema))
         return own.where(F.col(RUN_COL) == F.lit(run)).drop(RUN_COL)
 
+    def materialize(self, spark: SparkSession, rows: DataFrame, run: str, name: str) -> DataFrame:
+        """Write `rows` to the run's work folder and read them back.
+
+        Used before any step that reads its input more than once (numbering
+        rows samples, counts and joins them), so the plan above is computed
+        once and the lineage ends at the written table.
+        """
+        path = self.path(f"work/{run}/{name}")
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     def table_rows(self, spark: SparkSession, name: str) -> DataFrame | None:
         """Every row of table `name` with its stored schema (None if never written)."""
         return _read(spark, self.path(name), None)
