@@ -188,3 +188,15 @@ def arrival_order(deliveries: DataFrame) -> DataFrame:
     """
     w = Window.orderBy("arrived_at", "delivery_id")
     return deliveries.withColumn("arrival_pos", F.row_number().over(w))
+
+
+def quarantine_reason_counts(deduped: DataFrame) -> DataFrame:
+    """Per delivery and reject reason: rejected lines and their share of the deduplicated lines."""
+    from tripwright.operators.clean import reject_reason
+
+    checked = deduped.select("delivery_id", reject_reason().alias("reason"))
+    per = checked.groupBy("delivery_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    total = F.sum("lines").over(Window.partitionBy("delivery_id"))
+    # One row per delivery and reason (at most four): the window is over a tiny group.
+    out = per.select("delivery_id", "reason", "lines", (F.col("lines") / total).alias("share"))
+    return out.where(F.col("reason").isNotNull())

@@ -319,3 +319,9 @@ SELECT acc.delivery_id, acc.file_name, CASE WHEN acc.header_ok THEN 'loaded' ELS
 FROM acc LEFT JOIN rd USING (delivery_id) LEFT JOIN dd USING (delivery_id) LEFT JOIN rj USING (delivery_id)
   LEFT JOIN sg USING (delivery_id) LEFT JOIN ap USING (delivery_id) LEFT JOIN wk USING (delivery_id)
 """
+
+STAGE_DELIVERY_FILES_SQL = f"""
+SELECT strftime(CAST(d.arrived_at AS DATE), '%m_%d_%Y') AS load_date, {', '.join('c.' + x for x in _COLS)}
+FROM ({CLEAN_TRIPS_SQL}) c JOIN deliveries d USING (delivery_id)
+WHERE c.delivery_id = ({NEXT_PENDING_SQL})
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators import approx, clean, quality, runs
-from tripwright.plans.cleaning import CLEAN_TRIPS_SQL, NORMALIZED_LINES_SQL
+from tripwright.plans.cleaning import (CLEAN_TRIPS_SQL, FIRST_LINES_SQL, NORMALIZED_LINES_SQL,
+                                       QUARANTINE_BAD_ROWS_SQL)
 from tripwright.sources import tables
 
 
@@ -65,6 +66,11 @@ def approx_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_lag_quantiles(quality.lag_hours(cleaned, tables.deliveries(spark, base_dir)))
 
 
+
+def quarantine_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file and reason: how many deduplicated lines the cleaning rejects, and their share."""
+    return quality.quarantine_reason_counts(clean.dedup_keep_first(tables.trip_rows(spark, base_dir)))
+
 # Reference SQL (DuckDB dialect) stating what the quality and run-log jobs
 # return, over the tables registered as views under their names.
 
@@ -187,3 +193,20 @@ SELECT d.delivery_id, d.file_name, d.arrived_at, l.status AS last_status, l.stag
 FROM deliveries d LEFT JOIN (SELECT * FROM last WHERE rn = 1) l USING (delivery_id)
 WHERE NOT coalesce(l.ok, false)
 """
+
+# Outer white space as the Spark job trims it (Unicode white space), spelled
+# out for DuckDB's trim.
+_WHITE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(8232) || chr(8233)"
+
+REGION_NAME_VARIANTS_SQL = f"""
+SELECT lower(trim(region, {_WHITE})) AS norm, list_sort(list(DISTINCT region)) AS variants, count(*) AS lines
+FROM ({NORMALIZED_LINES_SQL}) n WHERE region IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT region) >= 2
+"""
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+SELECT q.delivery_id, q.reason, count(*) AS lines, count(*) / any_value(t.n) AS share
+FROM ({QUARANTINE_BAD_ROWS_SQL}) q
+JOIN (SELECT delivery_id, count(*) AS n FROM ({FIRST_LINES_SQL}) f GROUP BY 1) t USING (delivery_id)
+GROUP BY q.delivery_id, q.reason
+"""
