@@ -104,6 +104,16 @@ def weekly_in_arrival_order(staged_weekly: DataFrame, stored_weekly: DataFrame)
     return new.select("delivery_id", "arrival_pos", *WEEKLY_KEY).distinct()
 
 
+def staged_months(staged: DataFrame) -> list[str | None]:
+    """The distinct trip months ('yyyy-MM', None for no time) of staged trips.
+
+    At most one value per calendar month the data spans, so it is a small
+    list on the driver whatever the data volume.
+    """
+    from tripwright.plans.warehouse import trip_month
+    return [r[0] for r in staged.select(trip_month().alias("m")).distinct().collect()]
+
+
 def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Warehouse,
                     null_safe: bool = False, probe: bool = False, run: str | None = None,
                     batch_id: int | None = None) -> LoadResult:
@@ -136,12 +146,15 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
     staged_weekly.write.mode("overwrite").parquet(wh.path("staging/weekly"))
     staged_weekly = spark.read.parquet(wh.path("staging/weekly"))
 
-    # 3. Trips to append, with ids following the arrival order.
-    trips_now = wh.trips(spark, exclude_run=run)
+    # 3. Trips to append, with ids following the arrival order. Only the
+    #    warehouse months that the staged trips fall in can hold their keys.
+    months = staged_months(staged)
+    trips_now = wh.trips(spark, exclude_run=run, months=months)
     new_trips = wh.materialize(spark, trips_in_arrival_order(staged, trips_now, null_safe=null_safe, probe=probe),
                                run, "new_trips")
-    with_ids = with_surrogate_ids(new_trips, max_id(trips_now), order=["arrival_pos", *TRIP_COLS], ordered=True)
-    wh.write_run("trips", with_ids.select("delivery_id", "id", *TRIP_COLS), run)
+    start = max_id(wh.trips(spark, exclude_run=run))
+    with_ids = with_surrogate_ids(new_trips, start, order=["arrival_pos", *TRIP_COLS], ordered=True)
+    wh.write_trips(with_ids.select("delivery_id", "id", *TRIP_COLS), run)
     appended = wh.appended_trips(spark, run)
 
     # 4. Weekly rows to append.

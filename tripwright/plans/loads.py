@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripwright.operators import clean, merge, runs, weekly
 from tripwright.operators.ids import max_id, with_surrogate_ids
 from tripwright.plans.cleaning import CLEAN_TRIPS_SQL, FIRST_LINES_SQL, QUARANTINE_BAD_ROWS_SQL
-from tripwright.plans.ingest import accepted_deliveries, load_deliveries
+from tripwright.plans.ingest import accepted_deliveries, load_deliveries, staged_months
 from tripwright.plans.quality import PENDING_DELIVERIES_SQL, VALIDATE_DELIVERY_HEADERS_SQL
 from tripwright.plans.weekly import NEW_WEEKLY_ROWS_SQL, STAGED_WEEKLY_COUNTS_SQL
 from tripwright.plans.warehouse import Warehouse
@@ -109,11 +109,11 @@ def _staged_all(spark: SparkSession, base_dir: str) -> DataFrame:
 def _merge_once(spark: SparkSession, base_dir: str, null_safe: bool) -> DataFrame:
     wh = warehouse_for(spark, base_dir)
     run = uuid.uuid4().hex
-    trips_now = wh.trips(spark, exclude_run=run)
     staged = wh.materialize(spark, _staged_all(spark, base_dir), run, "staged")
+    trips_now = wh.trips(spark, exclude_run=run, months=staged_months(staged))
     new = wh.materialize(spark, merge.trips_to_append(staged, trips_now, null_safe=null_safe), run, "new_trips")
-    appended = with_surrogate_ids(new, max_id(trips_now), order=TRIP_COLS, ordered=True)
-    wh.write_run("trips", appended.select("id", *TRIP_COLS), run)
+    appended = with_surrogate_ids(new, max_id(wh.trips(spark, exclude_run=run)), order=TRIP_COLS, ordered=True)
+    wh.write_trips(appended.select(F.lit(None).cast("bigint").alias("delivery_id"), "id", *TRIP_COLS), run)
     return wh.appended_trips(spark, run).select("id", *TRIP_COLS)
 
 

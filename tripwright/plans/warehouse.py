@@ -48,6 +48,33 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 RUN_COL = "load_run"
+MONTH_COL = "trip_month"
+
+
+def trip_month(c: str = "datetime") -> F.Column:
+    """'yyyy-MM' of a trip time (NULL for a NULL time): the warehouse's second partition key."""
+    return F.date_format(F.col(c), "yyyy-MM")
+
+
+def in_months(months: list[str | None], c: str = "datetime") -> F.Column:
+    """Rows whose time falls in one of `months` ('yyyy-MM'; None stands for a NULL time).
+
+    Written as ranges on the time column, so Parquet scans can skip row groups
+    by their min / max statistics.
+    """
+    conds = []
+    for m in months:
+        if m is None:
+            conds.append(F.col(c).isNull())
+            continue
+        start = F.lit(f"{m}-01 00:00:00").cast("timestamp_ntz")
+        conds.append((F.col(c) >= start) & (F.col(c) < start + F.expr("INTERVAL 1 MONTH")))
+    if not conds:
+        return F.lit(False)
+    out = conds[0]
+    for cond in conds[1:]:
+        out = out | cond
+    return out
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -122,18 +149,57 @@ class Warehouse:
             out = out.unionByName(f)
         return out
 
-    def trips(self, spark: SparkSession, exclude_run: str | None = None) -> DataFrame:
-        return self.table(spark, "trips", WAREHOUSE_TRIP_SCHEMA, self.seed_trips, exclude_run)
+    def trips(self, spark: SparkSession, exclude_run: str | None = None,
+              months: list[str | None] | None = None) -> DataFrame:
+        """Warehouse trips (seeds and loaded runs), optionally only those of some trip months.
+
+        The loaded runs are partitioned by load run and trip month, so a
+        month restriction prunes whole folders; on the seeds it becomes
+        time-range filters pushed to the Parquet scan.
+        """
+        return self.appended_trips(spark, exclude_run=exclude_run, months=months, with_seeds=True).drop(
+            "delivery_id")
 
     def weekly(self, spark: SparkSession, exclude_run: str | None = None) -> DataFrame:
         return self.table(spark, "weekly", WAREHOUSE_WEEKLY_SCHEMA, self.seed_weekly, exclude_run)
 
-    def appended_trips(self, spark: SparkSession, run: str | None = None) -> DataFrame:
+    def appended_trips(self, spark: SparkSession, run: str | None = None, exclude_run: str | None = None,
+                       months: list[str | None] | None = None, with_seeds: bool = False) -> DataFrame:
         """Trips the load runs appended (all runs, or one), with the delivery that appended each."""
         schema = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_TRIP_SCHEMA.fields])
-        if run is not None:
-            return self.run_rows(spark, "trips", schema, run)
-        return self.table(spark, "trips", schema, [], None)
+        stored = T.StructType([*_with_run(schema).fields, T.StructField(MONTH_COL, T.StringType(), True)])
+        frames = []
+        if with_seeds:
+            for p in self.seed_trips:
+                seed = _read(spark, p, _nullable(WAREHOUSE_TRIP_SCHEMA))
+                if seed is not None:
+                    if months is not None:
+                        seed = seed.where(in_months(months))
+                    frames.append(seed.withColumn("delivery_id", F.lit(None).cast("bigint")))
+        own = _read(spark, self.trips_dir, stored)
+        if own is not None:
+            if run is not None:
+                own = own.where(F.col(RUN_COL) == F.lit(run))
+            if exclude_run is not None:
+                own = own.where(F.col(RUN_COL) != F.lit(exclude_run))
+            if months is not None:
+                named = [m for m in months if m is not None]
+                keep = F.col(MONTH_COL).isin(named) if named else F.lit(False)
+                if None in months:
+                    keep = keep | F.col(MONTH_COL).isNull()
+                own = own.where(keep)
+            frames.append(own.drop(RUN_COL, MONTH_COL))
+        if not frames:
+            return spark.createDataFrame([], _nullable(schema))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select(*schema.names)
+
+    def write_trips(self, rows: DataFrame, run: str) -> None:
+        """Write appended trips as the `run` partition, sub-partitioned by trip month."""
+        (rows.withColumn(MONTH_COL, trip_month()).withColumn(RUN_COL, F.lit(run)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL, MONTH_COL).parquet(self.trips_dir))
 
     def appended_weekly(self, spark: SparkSession, run: str | None = None) -> DataFrame:
         """Weekly rows the load runs appended, with the delivery that appended each."""
