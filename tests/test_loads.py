@@ -109,3 +109,15 @@ def test_staging_files_are_bounded_and_dated(spark, sf001, tmp_path):
     sql = f"SELECT '03_07_2025' AS load_date, * EXCLUDE (seq, delivery_id) FROM ({cleaning.CLEAN_TRIPS_SQL}) c " \
           f"WHERE delivery_id = {d}"
     assert_same(out, sf001, sql)
+
+
+def test_max_trip_id_from_footers_equals_a_scan(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tripwright.session import scratch_dir
+    wh = loads.warehouse_for(spark, sf001, scratch_dir(spark, "maxid"))
+    seed_max = tables.warehouse_trips(spark, sf001).agg(F.max("id")).first()[0]
+    assert wh.max_trip_id(spark) == seed_max
+    ingest.load_deliveries(spark, tables.trip_rows(spark, sf001), tables.deliveries(spark, sf001), wh, run="r1")
+    assert wh.max_trip_id(spark) == wh.trips(spark).agg(F.max("id")).first()[0]
+    assert wh.max_trip_id(spark, exclude_run="r1") == seed_max

@@ -152,7 +152,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
     trips_now = wh.trips(spark, exclude_run=run, months=months)
     new_trips = wh.materialize(spark, trips_in_arrival_order(staged, trips_now, null_safe=null_safe, probe=probe),
                                run, "new_trips")
-    start = max_id(wh.trips(spark, exclude_run=run))
+    start = wh.max_trip_id(spark, exclude_run=run)
     with_ids = with_surrogate_ids(new_trips, start, order=["arrival_pos", *TRIP_COLS], ordered=True)
     wh.write_trips(with_ids.select("delivery_id", "id", *TRIP_COLS), run)
     appended = wh.appended_trips(spark, run)

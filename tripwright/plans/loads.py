@@ -112,7 +112,7 @@ def _merge_once(spark: SparkSession, base_dir: str, null_safe: bool) -> DataFram
     staged = wh.materialize(spark, _staged_all(spark, base_dir), run, "staged")
     trips_now = wh.trips(spark, exclude_run=run, months=staged_months(staged))
     new = wh.materialize(spark, merge.trips_to_append(staged, trips_now, null_safe=null_safe), run, "new_trips")
-    appended = with_surrogate_ids(new, max_id(wh.trips(spark, exclude_run=run)), order=TRIP_COLS, ordered=True)
+    appended = with_surrogate_ids(new, wh.max_trip_id(spark, exclude_run=run), order=TRIP_COLS, ordered=True)
     wh.write_trips(appended.select(F.lit(None).cast("bigint").alias("delivery_id"), "id", *TRIP_COLS), run)
     return wh.appended_trips(spark, run).select("id", *TRIP_COLS)
 

@@ -85,6 +85,35 @@ def _with_run(schema: T.StructType) -> T.StructType:
     return T.StructType([*_nullable(schema).fields, T.StructField(RUN_COL, T.StringType(), True)])
 
 
+def _with_run_month(schema: T.StructType) -> T.StructType:
+    return T.StructType([*_with_run(schema).fields, T.StructField(MONTH_COL, T.StringType(), True)])
+
+
+V1_SOURCES_KEY = "spark.sql.sources.useV1SourceList"
+
+
+def footer_scan(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet scan through the V2 reader, whose MIN / MAX / COUNT are answered from footers
+    (with spark.sql.parquet.aggregatePushdown).
+
+    The files' own schema is used (a declared schema makes pushed aggregates
+    pick statistics by position), and partition values stay text. The source
+    choice is fixed when the scan is built, so the session settings are only
+    changed for that moment.
+    """
+    settings = {V1_SOURCES_KEY: None, "spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    settings[V1_SOURCES_KEY] = ",".join(x for x in before[V1_SOURCES_KEY].split(",")
+                                        if x.strip().lower() != "parquet")
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return _read(spark, path, None)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
@@ -167,7 +196,7 @@ class Warehouse:
                        months: list[str | None] | None = None, with_seeds: bool = False) -> DataFrame:
         """Trips the load runs appended (all runs, or one), with the delivery that appended each."""
         schema = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_TRIP_SCHEMA.fields])
-        stored = T.StructType([*_with_run(schema).fields, T.StructField(MONTH_COL, T.StringType(), True)])
+        stored = _with_run_month(schema)
         frames = []
         if with_seeds:
             for p in self.seed_trips:
@@ -196,6 +225,23 @@ class Warehouse:
             out = out.unionByName(f)
         return out.select(*schema.names)
 
+    def max_trip_id(self, spark: SparkSession, exclude_run: str | None = None) -> int:
+        """Largest trip id in the warehouse (0 when empty), from Parquet footers.
+
+        The scans are built with the V2 Parquet reader, which answers MAX
+        from each file's column statistics instead of reading the id column.
+        """
+        values = []
+        for path in [*self.seed_trips, self.trips_dir]:
+            df = footer_scan(spark, path)
+            if df is None:
+                continue
+            if path == self.trips_dir and exclude_run is not None:
+                df = df.where(F.col(RUN_COL) != F.lit(exclude_run))
+            values.append(df.agg(F.max("id")).first()[0])
+        values = [v for v in values if v is not None]
+        return int(max(values)) if values else 0
+
     def write_trips(self, rows: DataFrame, run: str) -> None:
         """Write appended trips as the `run` partition, sub-partitioned by trip month."""
         (rows.withColumn(MONTH_COL, trip_month()).withColumn(RUN_COL, F.lit(run)).write.mode("overwrite")
