@@ -287,6 +287,10 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
+    def read_path(self, spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The Parquet dataset at `path` (None if it does not exist)."""
+        return _read(spark, path, schema)
+
     def table_rows(self, spark: SparkSession, name: str) -> DataFrame | None:
         """Every row of table `name` with its stored schema (None if never written)."""
         return _read(spark, self.path(name), None)
