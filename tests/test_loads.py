@@ -121,3 +121,14 @@ def test_max_trip_id_from_footers_equals_a_scan(spark, sf001):
     ingest.load_deliveries(spark, tables.trip_rows(spark, sf001), tables.deliveries(spark, sf001), wh, run="r1")
     assert wh.max_trip_id(spark) == wh.trips(spark).agg(F.max("id")).first()[0]
     assert wh.max_trip_id(spark, exclude_run="r1") == seed_max
+
+
+def test_warehouse_tables_can_be_queried_with_sql(spark, sf001):
+    from tripwright.session import scratch_dir
+    wh = loads.warehouse_for(spark, sf001, scratch_dir(spark, "views"))
+    ingest.load_deliveries(spark, tables.trip_rows(spark, sf001), tables.deliveries(spark, sf001), wh)
+    wh.register_views(spark)
+    total = spark.sql("SELECT count(*) FROM trips_ldw").first()[0]
+    assert total == wh.trips(spark).count()
+    staged = spark.sql("SELECT count(*) FROM trips_stg").first()[0]
+    assert staged == spark.sql("SELECT sum(staged) FROM load_audit").first()[0]

@@ -304,6 +304,18 @@ class Warehouse:
          .write.mode("overwrite").partitionBy(RUN_COL).parquet(self.weekly_dir))
         self.seed_weekly = []
 
+    def register_views(self, spark: SparkSession, suffix: str = "") -> None:
+        """Name the tables for SQL: trips_ldw, trips_by_area_ldw, trips_stg, trips_by_area_stg,
+        load_audit and quarantine (temporary views of this session)."""
+        views = {"trips_ldw": self.trips(spark), "trips_by_area_ldw": self.weekly(spark),
+                 "load_audit": self.audit(spark), "quarantine": self.quarantine(spark)}
+        for name, folder in (("trips_stg", "staging/trips"), ("trips_by_area_stg", "staging/weekly")):
+            staged = _read(spark, self.path(folder), None)
+            if staged is not None:
+                views[name] = staged
+        for name, df in views.items():
+            df.createOrReplaceTempView(name + suffix)
+
     def create(self, spark: SparkSession) -> Warehouse:
         """Nothing to create up front: a table folder appears with its first run."""
         return self

@@ -57,8 +57,10 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def scratch_dir(spark: SparkSession, label: str = "run") -> str:
     """A fresh folder for the intermediate tables of one job run.
 
-    Under the shared checkpoint folder when the session names one (clusters),
-    else a new local temporary folder (local runs and tests).
+    Under the shared `spark.checkpoint.dir` named by the session. Only a
+    local session (master `local[...]`, e.g. tests) without that setting
+    gets a new local temporary folder; on a cluster the setting is required,
+    since executors cannot see a machine-local folder.
     """
     import tempfile
     import uuid
@@ -66,4 +68,6 @@ def scratch_dir(spark: SparkSession, label: str = "run") -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared:
         return f"{shared.rstrip('/')}/tripwright-{label}-{uuid.uuid4().hex}"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
     return tempfile.mkdtemp(prefix=f"tripwright-{label}-")
