@@ -1,6 +1,6 @@
 """From raw delivered lines to clean trips.
 
-Steps, in the order the original loader applies them:
+Steps, in this order (it decides which line survives):
 1. missing-value tokens become NULL;
 2. within each delivery (or each fixed-size chunk of it) only the first line
    of each raw key (origin, destination, time text) is kept, in file order;
@@ -83,7 +83,7 @@ def to_clean_columns(lines: DataFrame, fix_axes: bool = False) -> list[Column]:
     """Clean-trip columns of validated lines: parsed time and split points.
 
     By default the first number of each point is labelled lat_* and the rest
-    long_*, as the original loader did. With fix_axes=True the same texts are
+    long_*, as the warehouse tables label them. With fix_axes=True the same texts are
     returned under lon_* and lat_* labels that match WKT's axis order.
     """
     o_first, o_rest = split_point(strip_wkt("origin_coord"))

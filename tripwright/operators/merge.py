@@ -3,7 +3,7 @@
 The warehouse is append-only. A staged trip is new when its trip key
 (datetime and the four coordinate texts) is absent from the warehouse; a NULL
 key column never matches, unless null_safe=True. Weekly rows are matched on
-region, week *and* count, so they stay partial counts, as the original loader
+region, week *and* count, so they stay partial counts, as the weekly table
 kept them.
 
 Scale notes. Only distinct warehouse keys take part in an anti-join, so a key

@@ -122,7 +122,7 @@ def null_key_trips(warehouse: DataFrame) -> DataFrame:
 
 
 # Valid ranges of the stored coordinate texts: lat_* hold longitudes and
-# long_* hold latitudes, because the original loader swapped the labels.
+# long_* hold latitudes, because the warehouse labels are swapped.
 COORD_RANGES = {"lat_origin": 180.0, "long_origin": 90.0, "lat_destination": 180.0, "long_destination": 90.0}
 
 

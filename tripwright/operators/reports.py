@@ -73,8 +73,8 @@ def latest_datasource_of_pairs(pairs: DataFrame, top_regions: int | None = None,
     """Region and source of the most recent trip, its time and the region's qty.
 
     top_regions restricts the report to the regions with the most trips (ties
-    to the region that sorts first); None lets every region take part, as the
-    original report does. The result is ordered by latest (NULL first), then
+    to the region that sorts first); None (the default) lets every
+    region take part. The result is ordered by latest (NULL first), then
     region, and cut to `limit` rows (None keeps all).
     """
     top = top_sources_of_pairs(pairs)

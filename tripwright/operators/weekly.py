@@ -1,6 +1,6 @@
 """Weekly trip counts per region and ISO week, and what is derived from them.
 
-The week number has no year, as in the original loader, so the same week of
+The week number has no year, as in the stored weekly table, so the same week of
 two years is one row; the *_by_year variant keeps years apart using the ISO
 week-based year. Rows without a region or a time are left out of every count
 (the trips themselves still load).

@@ -14,7 +14,7 @@ RAW_FIELDS = ["region", "origin_coord", "destination_coord", "datetime", "dataso
 RAW_KEY = ["origin_coord", "destination_coord", "datetime"]
 
 # Coordinate columns of a clean trip. The first number of a WKT point is
-# stored as lat_* and the second as long_*, as the original loader labels them
+# stored as lat_* and the second as long_*, the labelling of the warehouse tables
 # (WKT is "longitude latitude", so lat_* really holds a longitude).
 COORD_COLS = ["lat_origin", "long_origin", "lat_destination", "long_destination"]
 
