@@ -80,16 +80,28 @@ def distinct_staged_trips(staged: DataFrame) -> DataFrame:
 
 def trips_to_append(staged: DataFrame, warehouse: DataFrame, null_safe: bool = False,
                     probe: bool = False) -> DataFrame:
-    """Distinct staged trips (over the seven columns) whose key is new."""
-    distinct = staged.select(*TRIP_COLS).distinct()
+    """Distinct staged trips (over the seven columns) whose key is new.
+
+    When the staged rows carry their line id `seq`, each distinct trip keeps
+    the lowest as first_seq.
+    """
+    if "seq" in staged.columns:
+        distinct = staged.groupBy(*TRIP_COLS).agg(F.min("seq").alias("first_seq"))
+    else:
+        distinct = staged.select(*TRIP_COLS).distinct()
     return absent_keys(distinct, warehouse, TRIP_KEY, null_safe=null_safe, probe=probe)
 
 
 def merge_trips(staged: DataFrame, warehouse: DataFrame, start_id: int, null_safe: bool = False,
                 probe: bool = False) -> DataFrame:
-    """The trips one merge run appends, each with a new id above `start_id`."""
+    """The trips one merge run appends, each with a new id above `start_id`.
+
+    Ids follow the staged lines' order (first_seq) when the rows carry seq,
+    else the trip columns.
+    """
     new = trips_to_append(staged, warehouse, null_safe=null_safe, probe=probe)
-    return with_surrogate_ids(new, start_id, order=TRIP_COLS, ordered=True).select("id", *TRIP_COLS)
+    order = ["first_seq"] if "first_seq" in new.columns else TRIP_COLS
+    return with_surrogate_ids(new, start_id, order=order, ordered=True).select("id", *TRIP_COLS)
 
 
 def new_weekly_rows(staged_weekly: DataFrame, stored_weekly: DataFrame) -> DataFrame:

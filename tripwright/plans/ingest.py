@@ -70,10 +70,11 @@ def trips_in_arrival_order(staged: DataFrame, warehouse: DataFrame, null_safe: b
                            probe: bool = False) -> DataFrame:
     """Trips appended when the deliveries in `staged` load one after another.
 
-    staged: clean trips with delivery_id and arrival_pos. Returns
-    delivery_id, arrival_pos and the seven trip columns.
+    staged: clean trips with seq, delivery_id and arrival_pos. Returns
+    delivery_id, arrival_pos, the seven trip columns and first_seq, the
+    first line (lowest seq) of the delivery that carried the row.
     """
-    s = staged.select("delivery_id", "arrival_pos", *TRIP_COLS).distinct()
+    s = staged.groupBy("delivery_id", "arrival_pos", *TRIP_COLS).agg(F.min("seq").alias("first_seq"))
     if null_safe:
         firsts = _first_holder_null_safe(s)
         return merge.absent_keys(firsts, warehouse, TRIP_KEY, null_safe=True, probe=probe)
@@ -153,7 +154,8 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
     new_trips = wh.materialize(spark, trips_in_arrival_order(staged, trips_now, null_safe=null_safe, probe=probe),
                                run, "new_trips")
     start = wh.max_trip_id(spark, exclude_run=run)
-    with_ids = with_surrogate_ids(new_trips, start, order=["arrival_pos", *TRIP_COLS], ordered=True)
+    # Ids follow the order of arrival, then of the lines that carried the trips.
+    with_ids = with_surrogate_ids(new_trips, start, order=["arrival_pos", "first_seq"], ordered=True)
     wh.write_trips(with_ids.select("delivery_id", "id", *TRIP_COLS), run)
     appended = wh.appended_trips(spark, run)
 

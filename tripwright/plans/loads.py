@@ -112,7 +112,7 @@ def _merge_once(spark: SparkSession, base_dir: str, null_safe: bool) -> DataFram
     staged = wh.materialize(spark, _staged_all(spark, base_dir), run, "staged")
     trips_now = wh.trips(spark, exclude_run=run, months=staged_months(staged))
     new = wh.materialize(spark, merge.trips_to_append(staged, trips_now, null_safe=null_safe), run, "new_trips")
-    appended = with_surrogate_ids(new, wh.max_trip_id(spark, exclude_run=run), order=TRIP_COLS, ordered=True)
+    appended = with_surrogate_ids(new, wh.max_trip_id(spark, exclude_run=run), order=["first_seq"], ordered=True)
     wh.write_trips(appended.select(F.lit(None).cast("bigint").alias("delivery_id"), "id", *TRIP_COLS), run)
     return wh.appended_trips(spark, run).select("id", *TRIP_COLS)
 
@@ -200,8 +200,8 @@ def stage_delivery_files(spark: SparkSession, base_dir: str, delivery_id: int |
 
 # Reference SQL (DuckDB dialect) stating what the load jobs return, over the
 # tables registered as views under their names. Ids follow the order the
-# jobs give them: arrival order of the deliveries, then the seven trip
-# columns ascending with NULL first.
+# jobs give them: arrival order of the deliveries, then the first line that
+# carried each trip.
 
 _KEY = ["datetime", "lat_origin", "long_origin", "lat_destination", "long_destination"]
 _COLS = ["region", "datetime", "datasource", "lat_origin", "long_origin", "lat_destination", "long_destination"]
@@ -229,8 +229,8 @@ SELECT c.* FROM ({CLEAN_TRIPS_SQL}) c JOIN ({ACCEPTED_SQL}) a USING (delivery_id
 def _merge_sql(null_safe: bool) -> str:
     keep = f"NOT EXISTS (SELECT 1 FROM warehouse_trips w WHERE {_key_match('w', 's', null_safe)})"
     return f"""
-SELECT {_MAX_ID_SQL} + row_number() OVER (ORDER BY {_ORDER_SQL}) AS id, {_COLS_SQL}
-FROM (SELECT DISTINCT {_COLS_SQL} FROM ({STAGED_ALL_SQL}) st) s WHERE {keep}
+SELECT {_MAX_ID_SQL} + row_number() OVER (ORDER BY first_seq) AS id, {_COLS_SQL}
+FROM (SELECT {_COLS_SQL}, min(seq) AS first_seq FROM ({STAGED_ALL_SQL}) st GROUP BY ALL) s WHERE {keep}
 """
 
 
@@ -267,19 +267,19 @@ WITH acc AS (
   SELECT d.delivery_id, row_number() OVER (ORDER BY d.arrived_at, d.delivery_id) AS pos
   FROM ({deliveries_sql}) d JOIN ({VALIDATE_DELIVERY_HEADERS_SQL}) h USING (delivery_id) WHERE h.header_ok
 ), s AS (
-  SELECT DISTINCT c.delivery_id, acc.pos, {', '.join('c.' + x for x in _COLS)}
-  FROM ({CLEAN_TRIPS_SQL}) c JOIN acc USING (delivery_id)
+  SELECT c.delivery_id, acc.pos, {', '.join('c.' + x for x in _COLS)}, min(c.seq) AS first_seq
+  FROM ({CLEAN_TRIPS_SQL}) c JOIN acc USING (delivery_id) GROUP BY ALL
 ), firsts AS (
   SELECT * FROM (SELECT *, min(pos) OVER (PARTITION BY {', '.join(_KEY)}) AS first_pos FROM s
                  WHERE NOT ({_KEY_NULL_SQL})) f
   WHERE pos = first_pos
 ), app AS (
-  SELECT delivery_id, pos, {_COLS_SQL} FROM firsts f
+  SELECT delivery_id, pos, first_seq, {_COLS_SQL} FROM firsts f
   WHERE NOT EXISTS (SELECT 1 FROM warehouse_trips w WHERE {_key_match('w', 'f')})
   UNION ALL
-  SELECT delivery_id, pos, {_COLS_SQL} FROM s WHERE {_KEY_NULL_SQL}
+  SELECT delivery_id, pos, first_seq, {_COLS_SQL} FROM s WHERE {_KEY_NULL_SQL}
 )
-SELECT delivery_id, {_MAX_ID_SQL} + row_number() OVER (ORDER BY pos, {_ORDER_SQL}) AS id, {_COLS_SQL}
+SELECT delivery_id, {_MAX_ID_SQL} + row_number() OVER (ORDER BY pos, first_seq) AS id, {_COLS_SQL}
 FROM app
 """
 
