@@ -3,9 +3,13 @@
 Each row's position inside its partition is taken after a deterministic sort
 within the partition; the per-partition row counts (one row per partition, so
 their size is bounded by the partition count) are turned into offsets and
-broadcast back. The ids are exactly start+1 .. start+n, each used once, and a
-re-executed task reproduces the same ids because the partitioning and the
-within-partition order are both deterministic.
+broadcast back. The ids are exactly start+1 .. start+n, each used once.
+
+Partition number and position are physical facts of one execution: two
+executions of the same plan may partition differently (adaptive coalescing,
+range bounds sampled from differently ordered input). So the tagged rows are
+checkpointed once, to the session's checkpoint folder, and both the counts
+and the rows are read from that one copy.
 """
 
 from __future__ import annotations
@@ -25,11 +29,15 @@ def with_surrogate_ids(df: DataFrame, start: int, order: list[str] | None = None
     globally (one extra shuffle); otherwise ids follow the existing
     partitioning, which costs no shuffle.
     """
+    from tripwright.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     order = list(df.columns) if order is None else order
     base = df.repartitionByRange(*order) if ordered else df
     tagged = (base.sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

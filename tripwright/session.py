@@ -54,6 +54,22 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make DataFrame.checkpoint() write under the shared `spark.checkpoint.dir`.
+
+    Only a local session without the setting gets a new local temporary
+    folder (as for scratch_dir); on a cluster the setting is required.
+    """
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        spark.sparkContext.setCheckpointDir(current)
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for checkpoints")
+    import tempfile
+    return checkpoint_dir(spark, tempfile.mkdtemp(prefix="tripwright-checkpoints-"))
+
+
 def scratch_dir(spark: SparkSession, label: str = "run") -> str:
     """A fresh folder for the intermediate tables of one job run.
 
