@@ -9,9 +9,9 @@ from tripwright.operators.ids import with_surrogate_ids
 
 def test_ids_survive_a_partitioned_write_of_many_partitions(spark, tmp_path):
     n = 200_000
-    rows = (spark.range(n).withColumn("k", F.pmod(F.xxhash64("id"), F.lit(997)))
-            .repartition(40, "k").withColumn("text", F.concat(F.lit("row-"), F.col("id").cast("string"))))
-    ids = with_surrogate_ids(rows, 41, order=["k", "id"], ordered=True)
+    rows = (spark.range(n).withColumnRenamed("id", "n").withColumn("k", F.pmod(F.xxhash64("n"), F.lit(997)))
+            .repartition(40, "k").withColumn("text", F.concat(F.lit("row-"), F.col("n").cast("string"))))
+    ids = with_surrogate_ids(rows, 41, order=["k", "n"], ordered=True)
     target = str(tmp_path / "out")
     (ids.withColumn("bucket", F.pmod(F.col("id"), F.lit(13))).write.mode("overwrite")
      .partitionBy("bucket").parquet(target))
