@@ -124,17 +124,6 @@ def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFr
         return None
 
 
-def read_or_empty(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Union of the Parquet datasets that exist among `paths`, read with `schema`."""
-    frames = [f for f in (_read(spark, p, _nullable(schema)) for p in paths) if f is not None]
-    if not frames:
-        return spark.createDataFrame([], _nullable(schema))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 @dataclass
 class Warehouse:
     """Warehouse, staging, quarantine and audit tables under one root folder.
@@ -315,7 +304,3 @@ class Warehouse:
                 views[name] = staged
         for name, df in views.items():
             df.createOrReplaceTempView(name + suffix)
-
-    def create(self, spark: SparkSession) -> Warehouse:
-        """Nothing to create up front: a table folder appears with its first run."""
-        return self

@@ -7,58 +7,26 @@ add an unnamed index column or swap two columns. Every field is read as text
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.time import parse_trip_time
 from tripwright.schemas import COORD_COLS, RAW_FIELDS, TRIP_COLS
 
-_POS_BITS = 33
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files with every column as text, named by the header."""
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("mode", "PERMISSIVE").csv(path))
-
-
-def with_line_numbers(df: DataFrame, file_col: str = "_file") -> DataFrame:
-    """Add line_no, the 1-based data line number of each row within its file.
-
-    Rows keep file order inside each input split; splits are ordered by their
-    start offset. The per-split row counts (one row per split) become offsets,
-    so no file is ever funnelled through a single task.
-    """
-    tagged = df.select("*", F.col("_metadata.file_path").alias(file_col),
-                       F.col("_metadata.file_block_start").alias("_blk"),
-                       F.monotonically_increasing_id().alias("_mid"))
-    splits = tagged.groupBy(file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_min"))
-    before = Window.partitionBy(file_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(file_col, "_blk", "_min",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    j = tagged.join(offsets, [file_col, "_blk"])
-    line_no = F.col("_off") + (F.col("_mid") - F.col("_min")) + F.lit(1)
-    return j.withColumn("line_no", line_no.cast("bigint")).drop("_blk", "_mid", "_min", "_off")
-
 
 def read_delivery_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of delivered CSV file(s): _file, line_no and the five raw fields.
 
-    Fields bind by header name; a header lacking a field yields an error, so
-    validate the header first (see operators.quality.validate_delivery_headers).
+    Each file's fields bind by the names in its own header line, so files
+    with an index column or swapped columns can be read together (Spark's
+    CSV header option would apply the first file's header to all of them by
+    position). A field missing from a header is NULL; check headers with
+    operators.quality.validate_delivery_headers.
     """
-    raw = read_csv_text(spark, path)
-    missing = [f for f in RAW_FIELDS if f not in raw.columns]
-    if missing:
-        raise ValueError(f"header lacks the fields {missing}")
-    numbered = with_line_numbers(raw.select(*RAW_FIELDS))
-    return numbered.select("_file", "line_no", *RAW_FIELDS)
-
-
-def header_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a CSV file (its header), read as text."""
-    first = spark.read.text(path).limit(1).collect()
-    return first[0][0] if first else None
+    from tripwright.streaming.inbox import bind_by_header, number_lines, read_inbox_once
+
+    lines, _ = bind_by_header(number_lines(read_inbox_once(spark, path)), keep_file=True)
+    return lines.select("_file", "line_no", *RAW_FIELDS)
 
 
 def _time_text(c: str) -> F.Column:
