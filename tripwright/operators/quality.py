@@ -71,12 +71,16 @@ def replayed_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
             .select("delivery_id", F.col("_orig.delivery_id").alias("original_id"), "lines",
                     (F.col("file_name") == F.col("_orig.file_name")).alias("same_name")))
     # Exact check: every line of the delivery equals the original's line with the same number.
+    # Only candidate deliveries and their originals are read for the check; the
+    # candidate list has at most one row per delivered file, so it is broadcast.
+    pairs = F.broadcast(cand.select("delivery_id", "original_id"))
     left = lines.select("delivery_id", "line_no", *RAW_FIELDS)
-    right = lines.select(F.col("delivery_id").alias("original_id"), "line_no", F.lit(True).alias("_hit"),
-                         *[F.col(c).alias(f"_o_{c}") for c in RAW_FIELDS])
+    right = (lines.join(F.broadcast(cand.select(F.col("original_id").alias("delivery_id")).distinct()),
+                        "delivery_id", "left_semi")
+             .select(F.col("delivery_id").alias("original_id"), "line_no", F.lit(True).alias("_hit"),
+                     *[F.col(c).alias(f"_o_{c}") for c in RAW_FIELDS]))
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in RAW_FIELDS],
                   F.col("_hit").isNotNull())
-    pairs = cand.select("delivery_id", "original_id")
     matched = (left.join(pairs, "delivery_id")
                .join(right, ["original_id", "line_no"], "left")
                .groupBy("delivery_id")
