@@ -132,3 +132,14 @@ def test_warehouse_tables_can_be_queried_with_sql(spark, sf001):
     assert total == wh.trips(spark).count()
     staged = spark.sql("SELECT count(*) FROM trips_stg").first()[0]
     assert staged == spark.sql("SELECT sum(staged) FROM load_audit").first()[0]
+
+
+def test_a_second_resume_appends_only_null_key_rows(spark, sf001):
+    from tripwright.session import scratch_dir
+    root = scratch_dir(spark, "resume")
+    first = loads.resume_after_stop(spark, sf001, root)
+    assert first.count() > 0
+    again = loads.resume_after_stop(spark, sf001, root)
+    keys = ["datetime", "lat_origin", "long_origin", "lat_destination", "long_destination"]
+    assert again.dropna(subset=keys).count() == 0
+    assert again.count() <= first.count() - first.dropna(subset=keys).count()
