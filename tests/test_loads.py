@@ -21,6 +21,8 @@ CASES = [
     (loads.resume_after_stop, loads.RESUME_AFTER_STOP_SQL),
     (loads.ingest_delivery, loads.INGEST_DELIVERY_SQL),
     (loads.ingest_audit, loads.INGEST_AUDIT_SQL),
+    (loads.stage_delivery_files, loads.STAGE_DELIVERY_FILES_SQL),
+    (loads.rebuild_weekly_counts, loads.REBUILT_WEEKLY_TOTALS_SQL),
 ]
 
 

@@ -18,6 +18,8 @@ CASES = [
     (quality.run_duration_report, quality.RUN_DURATION_REPORT_SQL),
     (quality.failed_run_errors, quality.FAILED_RUN_ERRORS_SQL),
     (quality.pending_deliveries, quality.PENDING_DELIVERIES_SQL),
+    (quality.region_name_variants, quality.REGION_NAME_VARIANTS_SQL),
+    (quality.quarantine_reason_counts, quality.QUARANTINE_REASON_COUNTS_SQL),
 ]
 
 

@@ -18,7 +18,7 @@ from tripwright.operators.ids import max_id, with_surrogate_ids
 from tripwright.plans.cleaning import CLEAN_TRIPS_SQL, FIRST_LINES_SQL, QUARANTINE_BAD_ROWS_SQL
 from tripwright.plans.ingest import accepted_deliveries, load_deliveries, staged_months
 from tripwright.plans.quality import PENDING_DELIVERIES_SQL, VALIDATE_DELIVERY_HEADERS_SQL
-from tripwright.plans.weekly import NEW_WEEKLY_ROWS_SQL, STAGED_WEEKLY_COUNTS_SQL
+from tripwright.plans.weekly import NEW_WEEKLY_ROWS_SQL, REBUILD_WEEKLY_COUNTS_SQL, STAGED_WEEKLY_COUNTS_SQL
 from tripwright.plans.warehouse import Warehouse
 from tripwright.schemas import TRIP_COLS, WEEKLY_KEY
 from tripwright.session import scratch_dir
@@ -320,6 +320,9 @@ FROM acc LEFT JOIN rd USING (delivery_id) LEFT JOIN dd USING (delivery_id) LEFT
   LEFT JOIN sg USING (delivery_id) LEFT JOIN ap USING (delivery_id) LEFT JOIN wk USING (delivery_id)
 """
 
+# True weekly totals of the warehouse trips (the rows rebuild_weekly_counts writes).
+REBUILT_WEEKLY_TOTALS_SQL = REBUILD_WEEKLY_COUNTS_SQL
+
 STAGE_DELIVERY_FILES_SQL = f"""
 SELECT strftime(CAST(d.arrived_at AS DATE), '%m_%d_%Y') AS load_date, {', '.join('c.' + x for x in _COLS)}
 FROM ({CLEAN_TRIPS_SQL}) c JOIN deliveries d USING (delivery_id)
