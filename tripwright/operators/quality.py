@@ -21,16 +21,20 @@ _MICROS_PER_HOUR = 3_600_000_000
 def delivery_duplicate_rates(lines: DataFrame) -> DataFrame:
     """Per delivery: lines, distinct lines, distinct raw keys and the duplicate rate.
 
-    Counts come from a pre-aggregation over (delivery, five fields), so NULL
-    compares equal to NULL and each repeated line collapses map-side.
+    One chain of aggregations over one scan: lines per distinct line, then
+    per raw key (the key fields are a subset of the line fields, so each
+    distinct line belongs to exactly one key), then per delivery. Each step
+    pre-aggregates map-side and shuffles only the already reduced rows; NULL
+    compares equal to NULL in every grouping.
     """
     per_line = lines.groupBy("delivery_id", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
-    lines_agg = per_line.groupBy("delivery_id").agg(
-        F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
-    keys_agg = (per_line.select("delivery_id", *RAW_KEY).distinct()
-                .groupBy("delivery_id").agg(F.count(F.lit(1)).alias("distinct_keys")))
-    out = lines_agg.join(keys_agg, "delivery_id")
-    return out.select("delivery_id", "lines", "distinct_lines", "distinct_keys",
+    per_key = per_line.groupBy("delivery_id", *RAW_KEY).agg(F.sum("_n").alias("_n"),
+                                                             F.count(F.lit(1)).alias("_variants"))
+    out = per_key.groupBy("delivery_id").agg(
+        F.sum("_n").alias("lines"), F.sum("_variants").alias("distinct_lines"),
+        F.count(F.lit(1)).alias("distinct_keys"))
+    return out.select("delivery_id", F.col("lines").cast("bigint").alias("lines"),
+                      F.col("distinct_lines").cast("bigint").alias("distinct_lines"), "distinct_keys",
                       (F.lit(1.0) - F.col("distinct_keys") / F.col("lines")).alias("dup_rate"))
 
 
