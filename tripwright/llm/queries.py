@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import decontaminate, language, lines, packing, simhash
+from tripwright.llm import decontaminate, language, lines, packing, passages, secrets, simhash, toxicity
 from tripwright.llm.frames import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -51,3 +51,37 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
     return packing.pack(read(spark, base_dir, "documents"), tokenizer_file())
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    documents = read(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read(spark, base_dir, "labels").where(_fold(5) != 0).where("toxic IN (0, 1)").select("doc_id", "toxic")
+    chosen = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.MAX_DOCS_PER_CLASS)
+              for label in (0, 1)]
+    labelled = documents.join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")  # bounded by the limit
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    return toxicity.score_toxicity(documents, toxicity.fit(labelled)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The secrets of every document: counts by kind, a digest of the plain ones and all spans."""
+    found = secrets.find_secrets(read(spark, base_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds):
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    plain = of_kinds(*secrets.BASE_KINDS)
+    counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of earlier ones, and a digest of the others."""
+    found = passages.remove_repeated_passages(read(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
