@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import decontaminate, language, lines, packing, passages, secrets, simhash, toxicity
+from tripwright.llm import decontaminate, language, lines, neighbours, packing, passages, secrets, simhash, toxicity
 from tripwright.llm.frames import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,3 +85,8 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document stand in passages of earlier ones, and a digest of the others."""
     found = passages.remove_repeated_passages(read(spark, base_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The links and the class of near copies of every embedding."""
+    return neighbours.near_duplicate_vectors(read(spark, base_dir, "embeddings"))
