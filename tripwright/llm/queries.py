@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import decontaminate, language, lines, neighbours, packing, passages, secrets, simhash, toxicity
+from tripwright.llm import decontaminate, language, lines, neighbours, packing, pages, passages, secrets, simhash, toxicity
 from tripwright.llm.frames import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -90,3 +90,10 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The links and the class of near copies of every embedding."""
     return neighbours.near_duplicate_vectors(read(spark, base_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = read(spark, base_dir, "pages")
+    return pages.extract_main_text(found, pages.fit(found)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
