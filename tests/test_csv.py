@@ -24,3 +24,32 @@ def test_fields_bind_by_header_name_and_lines_are_numbered(spark, tmp_path):
     third = rows[("b.csv", 1)]
     assert (third["region"], third["origin_coord"], third["datetime"], third["datasource"]) == (
         "Prague", "POINT (9 9)", "2018-05-02 10:00:00", "funny_car")
+
+
+def test_round_trip_keeps_quotes_and_line_breaks(spark, tmp_path):
+    """The values are made up to break naive readers."""
+    from tripwright.schemas import TRIP_COLS
+    from tripwright.sources.csv import csv_round_trip
+    values = ['two\nlines', 'say "x", y', "back\\slash", '"', "", None, " edge "]
+    rows = [(v, v, "1", "2", "3", "4") for v in values]
+    trips = spark.createDataFrame(rows, "region string, datasource string, lat_origin string, long_origin string, "
+                                        "lat_destination string, long_destination string").selectExpr("*", "timestamp_ntz'2025-01-02 03:04:05' AS datetime")
+    back = csv_round_trip(spark, trips, str(tmp_path / "out")).select(*TRIP_COLS).collect()
+    assert sorted(map(repr, (r["region"] for r in back))) == sorted(map(repr, values))
+
+
+def test_texts_with_a_line_feed_at_the_end_are_not_times_or_numbers(spark):
+    from tripwright.functions.text import is_plain_decimal
+    from tripwright.functions.time import parse_trip_time
+    row = spark.createDataFrame([("2025-01-02 03:04:05\n", "7.5\n")], "t string, n string").select(
+        parse_trip_time("t").alias("t"), is_plain_decimal("n").alias("n")).first()
+    assert row["t"] is None and row["n"] is False
+
+
+def test_a_synthetic_delivery_is_one_file(spark, tmp_path):
+    from tripwright.schemas import RAW_FIELDS
+    from tripwright.sources.generate import write_delivery
+    lines = spark.range(100).selectExpr("id AS line_no", *[f"string(id) AS {f}" for f in RAW_FIELDS]).repartition(7)
+    write_delivery(lines, str(tmp_path / "delivery"))
+    files = list((tmp_path / "delivery").glob("part-*"))
+    assert len(files) == 1 and files[0].read_text().splitlines()[1] == "0,0,0,0,0"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwright.schemas import NULL_TOKENS
 
-PLAIN_DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

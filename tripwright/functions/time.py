@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted trip-time text: 'yyyy-MM-dd HH:mm:ss', 'T' allowed instead of the
 # space, optional '.' plus 1 to 6 fraction digits; nothing before or after.
-TRIP_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TRIP_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -75,11 +75,10 @@ def replayed_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
             .select("delivery_id", F.col("_orig.delivery_id").alias("original_id"), "lines",
                     (F.col("file_name") == F.col("_orig.file_name")).alias("same_name")))
     # Exact check: every line of the delivery equals the original's line with the same number.
-    # Only candidate deliveries and their originals are read for the check; the
-    # candidate list has at most one row per delivered file, so it is broadcast.
-    pairs = F.broadcast(cand.select("delivery_id", "original_id"))
+    # Only lines of candidate deliveries and their originals take part.
+    pairs = cand.select("delivery_id", "original_id")
     left = lines.select("delivery_id", "line_no", *RAW_FIELDS)
-    right = (lines.join(F.broadcast(cand.select(F.col("original_id").alias("delivery_id")).distinct()),
+    right = (lines.join(cand.select(F.col("original_id").alias("delivery_id")).distinct(),
                         "delivery_id", "left_semi")
              .select(F.col("delivery_id").alias("original_id"), "line_no", F.lit(True).alias("_hit"),
                      *[F.col(c).alias(f"_o_{c}") for c in RAW_FIELDS]))
@@ -189,13 +188,8 @@ def validate_delivery_headers(deliveries: DataFrame) -> DataFrame:
 
 
 def arrival_order(deliveries: DataFrame) -> DataFrame:
-    """Deliveries with their 1-based position in arrival order (arrived_at, delivery_id).
-
-    One row per delivered file: the window runs over the file list, whose
-    size is the number of files, not the number of lines.
-    """
-    w = Window.orderBy("arrived_at", "delivery_id")
-    return deliveries.withColumn("arrival_pos", F.row_number().over(w))
+    """Deliveries with arrival_pos, a value that sorts them by arrival (arrived_at, delivery_id)."""
+    return deliveries.withColumn("arrival_pos", F.struct("arrived_at", "delivery_id"))
 
 
 def quarantine_reason_counts(deduped: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwright.session import scratch_dir
+
 
 def region_trip_counts(trips: DataFrame) -> DataFrame:
     """qty per distinct region value; the NULL region row has qty 0."""
@@ -96,11 +98,12 @@ def sources_by_recency(trips: DataFrame) -> DataFrame:
 def trips_with_region_totals(trips: DataFrame) -> DataFrame:
     """Each trip with a region, plus that region's trip count.
 
-    The per-region counts are aggregated first; the join then attaches a
-    table with one row per region, which Spark broadcasts when its measured
-    size is under the broadcast threshold and shuffles otherwise.
+    The per-region counts are written first, so their size is known when the
+    join is planned and the trips stay where they are.
     """
-    counts = trips.where(F.col("region").isNotNull()).groupBy("region").agg(F.count(F.lit(1)).alias("qty"))
+    path = f"{scratch_dir(trips.sparkSession, 'region-totals')}/totals"
+    trips.where(F.col("region").isNotNull()).groupBy("region").agg(F.count(F.lit(1)).alias("qty")).write.parquet(path)
+    counts = trips.sparkSession.read.parquet(path)
     return (trips.where(F.col("region").isNotNull())
             .join(counts, "region", "inner")
             .select("id", "region", "datasource", "datetime", "qty"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators import clean
 from tripwright.schemas import NULL_TOKENS, RAW_FIELDS
+from tripwright.session import scratch_dir
 from tripwright.sources.tables import trip_rows
 
 
@@ -42,7 +43,10 @@ def clean_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean.quarantine_bad_rows(trip_rows(spark, base_dir))
+    """Write the rejected lines to a quarantine table of their own and return what it holds."""
+    table = f"{scratch_dir(spark, 'quarantine')}/quarantine"
+    clean.quarantine_bad_rows(trip_rows(spark, base_dir)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 # Reference SQL (DuckDB dialect) stating what the cleaning jobs return, over

@@ -35,6 +35,7 @@ from tripwright.operators.ids import max_id, with_surrogate_ids
 from tripwright.operators.quality import arrival_order, validate_delivery_headers
 from tripwright.plans.warehouse import Warehouse
 from tripwright.schemas import TRIP_COLS, TRIP_KEY, WEEKLY_KEY
+from tripwright.sources.files import move
 
 
 @dataclass
@@ -117,13 +118,14 @@ def staged_months(staged: DataFrame) -> list[str | None]:
 
 def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Warehouse,
                     null_safe: bool = False, probe: bool = False, run: str | None = None,
-                    batch_id: int | None = None) -> LoadResult:
+                    batch_id: int | None = None, keep_work: bool = False) -> LoadResult:
     """Load the given deliveries (raw lines + delivery rows) into `wh`, in arrival order.
 
     lines: seq, delivery_id, line_no and the five raw text fields.
     probe=True suits a small load against a large warehouse (see merge.absent_keys).
     run names the load run; running the same run again (a replay) replaces
-    what it wrote before instead of adding to it.
+    what it wrote before instead of adding to it. Its intermediate tables are
+    removed at the end unless keep_work is set.
     """
     run = run or uuid.uuid4().hex
     order = accepted_deliveries(deliveries)
@@ -142,8 +144,8 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
     good = checked.where(F.col("_reason").isNull())
     (good.select("seq", "delivery_id", *clean.to_clean_columns(good))
      .write.mode("overwrite").parquet(wh.path("staging/trips")))
-    staged = spark.read.parquet(wh.path("staging/trips")).join(F.broadcast(ok), "delivery_id")
-    staged_weekly = weekly.staged_weekly_counts(staged).join(F.broadcast(ok), "delivery_id")
+    staged = spark.read.parquet(wh.path("staging/trips")).join(ok, "delivery_id")
+    staged_weekly = weekly.staged_weekly_counts(staged).join(ok, "delivery_id")
     staged_weekly.write.mode("overwrite").parquet(wh.path("staging/weekly"))
     staged_weekly = spark.read.parquet(wh.path("staging/weekly"))
 
@@ -169,6 +171,8 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
     # 5. One audit row per delivery.
     audit = audit_rows(lines, order, checked, staged, staged_weekly, appended, run, batch_id)
     wh.write_run("audit", audit, run)
+    if not keep_work:
+        wh.remove_work(spark, run)
     return LoadResult(appended, appended_weekly, wh.audit(spark).where(F.col("run_tag") == run), run,
                       staged_weekly)
 
@@ -207,16 +211,25 @@ def audit_rows(lines: DataFrame, order: DataFrame, checked: DataFrame, staged: D
                       F.lit(batch_id).cast("bigint").alias("batch_id"))
 
 
-def load_inbox(spark: SparkSession, inbox: str, wh: Warehouse, null_safe: bool = False) -> LoadResult:
+def load_inbox(spark: SparkSession, inbox: str, wh: Warehouse, null_safe: bool = False,
+               archive_dir: str | None = None) -> LoadResult:
     """Load every delivered file in an inbox folder in one run, in arrival (modification time) order.
 
     The same reading and header binding as the ingest stream; the result
-    equals streaming the files one per micro-batch.
+    equals streaming the files one per micro-batch. With archive_dir, the
+    files are moved there once all is written, so the next run finds only new ones.
     """
-    from tripwright.streaming.inbox import bind_by_header, number_lines, read_inbox_once
+    from tripwright.streaming.inbox import bind_by_header, empty_files, number_lines, read_inbox_once
 
     run = uuid.uuid4().hex
     raw_dir = wh.path(f"work/{run}/raw")
     number_lines(read_inbox_once(spark, inbox)).write.mode("overwrite").parquet(raw_dir)
     lines, deliveries = bind_by_header(spark.read.parquet(raw_dir))
-    return load_deliveries(spark, lines, deliveries, wh, null_safe=null_safe, run=run)
+    empty = wh.materialize(spark, empty_files(spark, inbox), run, "empty")
+    deliveries = wh.materialize(spark, deliveries.unionByName(empty), run, "deliveries")
+    names = deliveries.select("delivery_id", "file_name").collect() if archive_dir else []
+    result = load_deliveries(spark, lines, deliveries, wh, null_safe=null_safe, run=run)
+    for delivery_id, name in names:  # one small step per file
+        part = f"delivery_id={delivery_id}/{name}"
+        move(spark, f"{inbox.rstrip('/')}/{part}", f"{archive_dir.rstrip('/')}/{part}")
+    return result

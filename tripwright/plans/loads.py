@@ -72,31 +72,37 @@ def resume_after_stop(spark: SparkSession, base_dir: str, root: str | None = Non
     """Load every delivery without a committed run, in arrival order.
 
     A run row is written for each delivery before the merge ('running') and
-    after it ('success'), so a later resume skips what this one committed.
+    replaced after it, by 'success' or by 'failed' with the error, so a later
+    resume skips what this one committed and repeats what failed.
     """
     wh = warehouse_for(spark, base_dir, root)
     log = wh.runs(spark, seeds=[tables.table_path(base_dir, "load_runs")])
     todo = tables.deliveries(spark, base_dir).join(runs.committed_deliveries(log), "delivery_id", "left_anti")
     lines = tables.trip_rows(spark, base_dir).join(todo.select("delivery_id"), "delivery_id", "left_semi")
-    start_run = max_id(log, "run_id")
-    n_todo = todo.count()
     run = uuid.uuid4().hex
-    _write_runs(todo, wh, start_run, "stage", "running", f"{run}-start")
-    result = load_deliveries(spark, lines, todo, wh, run=run)
-    # The success rows mark the deliveries committed (and their files archivable).
-    _write_runs(todo, wh, start_run + n_todo, "archive", "success", f"{run}-end")
+    attempts = log.groupBy("delivery_id").agg(F.max("attempt").alias("before"))
+    rows = todo.join(attempts, "delivery_id", "left").select(
+        "delivery_id", (F.coalesce("before", F.lit(0)) + 1).cast("int").alias("attempt"), F.current_timestamp().alias("started_at"))
+    begun = wh.materialize(spark, with_surrogate_ids(rows, max_id(log, "run_id"), order=["delivery_id"], id_col="run_id"),
+                           f"{run}-log", "begun")
+    _write_runs(begun, wh, "stage", "running", run)
+    try:
+        result = load_deliveries(spark, lines, todo, wh, run=run)
+    except Exception as error:
+        _write_runs(begun, wh, "merge_trips", "failed", run, str(error))
+        raise
+    _write_runs(begun, wh, "archive", "success", run)
+    wh.remove_work(spark, f"{run}-log")
     return result.appended_trips.select("delivery_id", *TRIP_COLS)
 
 
-def _write_runs(todo: DataFrame, wh: Warehouse, start: int, stage: str, status: str, run: str) -> None:
-    rows = todo.select("delivery_id").withColumn("attempt", F.lit(1))
-    with_ids = with_surrogate_ids(rows, start, order=["delivery_id"], id_col="run_id")
-    wh.write_run("runs", with_ids.select(
+def _write_runs(begun: DataFrame, wh: Warehouse, stage: str, status: str, run: str, message: str | None = None) -> None:
+    """Write the run rows of one load, in place of those it wrote before."""
+    wh.write_run("runs", begun.select(
         "run_id", "delivery_id", "attempt", F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(stage).alias("stage"), F.lit(status).alias("status"),
-        F.current_timestamp().alias("started_at"),
+        F.lit(stage).alias("stage"), F.lit(status).alias("status"), "started_at",
         F.when(F.lit(status) != "running", F.current_timestamp()).alias("finished_at"),
-        F.lit(None).cast("string").alias("message")), run)
+        F.lit(message).cast("string").alias("message")), run)
 
 
 def _staged_all(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwright.operators.reports import latest_per_source, merge_pairs
 from tripwright.schemas import WAREHOUSE_TRIP_SCHEMA, WAREHOUSE_WEEKLY_SCHEMA
+from tripwright.sources.files import remove
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_tag", T.StringType()),
@@ -59,21 +61,15 @@ def trip_month(c: str = "datetime") -> F.Column:
 def in_months(months: list[str | None], c: str = "datetime") -> F.Column:
     """Rows whose time falls in one of `months` ('yyyy-MM'; None stands for a NULL time).
 
-    Written as ranges on the time column, so Parquet scans can skip row groups
-    by their min / max statistics.
+    One list of months, and one range from the first to the last that Parquet
+    scans can use to skip row groups: the filter stays flat for any number of months.
     """
-    conds = []
-    for m in months:
-        if m is None:
-            conds.append(F.col(c).isNull())
-            continue
-        start = F.lit(f"{m}-01 00:00:00").cast("timestamp_ntz")
-        conds.append((F.col(c) >= start) & (F.col(c) < start + F.expr("INTERVAL 1 MONTH")))
-    if not conds:
-        return F.lit(False)
-    out = conds[0]
-    for cond in conds[1:]:
-        out = out | cond
+    named = sorted(m for m in months if m is not None)
+    out = F.col(c).isNull() if None in months else F.lit(False)
+    if named:
+        first, last = (F.lit(f"{m}-01 00:00:00").cast("timestamp_ntz") for m in (named[0], named[-1]))
+        within = (F.col(c) >= first) & (F.col(c) < last + F.expr("INTERVAL 1 MONTH"))
+        out = out | (within & trip_month(c).isin(named))
     return out
 
 
@@ -232,9 +228,36 @@ class Warehouse:
         return int(max(values)) if values else 0
 
     def write_trips(self, rows: DataFrame, run: str) -> None:
-        """Write appended trips as the `run` partition, sub-partitioned by trip month."""
-        (rows.withColumn(MONTH_COL, trip_month()).withColumn(RUN_COL, F.lit(run)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL, MONTH_COL).parquet(self.trips_dir))
+        """Write appended trips as the `run` partition, sub-partitioned by trip month, and their summary.
+
+        Rows are gathered by month first, and large months split by size, so a
+        month gets few files however many tasks made its rows.
+        """
+        (rows.withColumn(MONTH_COL, trip_month()).hint("rebalance", MONTH_COL).withColumn(RUN_COL, F.lit(run))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL, MONTH_COL)
+         .parquet(self.trips_dir))
+        rows = self.appended_trips(rows.sparkSession, run)
+        self.write_run("source_pairs", latest_per_source(rows).coalesce(1), run)
+
+    def source_pairs(self, spark: SparkSession) -> DataFrame:
+        """region, datasource, latest, n of the whole warehouse, from the summary each load run wrote.
+
+        The summary of the seeds is written on first use.
+        """
+        seeds = self.read_path(spark, self.path("state/seed_pairs"))
+        if seeds is None:
+            frames = [_read(spark, p, _nullable(WAREHOUSE_TRIP_SCHEMA)) for p in self.seed_trips]
+            rows = [latest_per_source(f) for f in frames if f is not None]
+            if rows:
+                merge_pairs(*rows).write.mode("overwrite").parquet(self.path("state/seed_pairs"))
+                seeds = self.read_path(spark, self.path("state/seed_pairs"))
+        loaded = self.table_rows(spark, "source_pairs")
+        parts = [f.select("region", "datasource", "latest", "n") for f in (seeds, loaded) if f is not None]
+        return merge_pairs(*parts) if parts else latest_per_source(self.trips(spark))
+
+    def remove_work(self, spark: SparkSession, run: str) -> None:
+        """Remove the intermediate tables that load run `run` wrote."""
+        remove(spark, self.path(f"work/{run}"))
 
     def appended_weekly(self, spark: SparkSession, run: str | None = None) -> DataFrame:
         """Weekly rows the load runs appended, with the delivery that appended each."""

@@ -41,10 +41,13 @@ def write_trips_csv(trips: DataFrame, uri: str, mode: str = "overwrite") -> None
     """Write clean trips as headed CSV (the seven columns, no index column).
 
     NULL is written as an empty field and empty text as "" so that both
-    survive a round trip; leading and trailing spaces are kept.
+    survive a round trip; leading and trailing spaces are kept. Quotes are
+    doubled in quoted fields, which may hold line breaks. As such files are
+    read whole, they are kept to a million rows.
     """
     out = trips.select("region", _time_text("datetime").alias("datetime"), "datasource", *COORD_COLS)
     (out.write.mode(mode).option("header", True).option("nullValue", None)
+     .option("escape", '"').option("maxRecordsPerFile", 1_000_000)
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(uri))
 
@@ -57,7 +60,7 @@ def read_trips_csv(spark: SparkSession, uri: str) -> DataFrame:
     own empty-field rule makes NULLs.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("nullValue", "\u0000").csv(uri))
+           .option("nullValue", "\u0000").option("multiLine", True).option("escape", '"').csv(uri))
     return raw.select("region", parse_trip_time("datetime").alias("datetime"), "datasource", *COORD_COLS)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripwright.operators.ids import with_surrogate_ids
 from tripwright.schemas import RAW_FIELDS
+from tripwright.session import scratch_dir
 
 
 def value_lists(lines: DataFrame) -> dict[str, DataFrame]:
@@ -23,7 +24,9 @@ def value_lists(lines: DataFrame) -> dict[str, DataFrame]:
     out = {}
     for f in RAW_FIELDS:
         values = lines.select(F.col(f).alias("value")).where(F.col("value").isNotNull()).distinct()
-        out[f] = with_surrogate_ids(values, 0, order=["value"], id_col="pos", ordered=True)
+        path = f"{scratch_dir(lines.sparkSession, 'values')}/{f}"
+        with_surrogate_ids(values, 0, order=["value"], id_col="pos", ordered=True).write.parquet(path)
+        out[f] = lines.sparkSession.read.parquet(path)  # of known size: small lists are broadcast
     return out
 
 
@@ -44,7 +47,7 @@ def synthetic_lines(spark: SparkSession, n: int, seed: int, lists: dict[str, Dat
 
 
 def write_delivery(lines: DataFrame, path: str) -> None:
-    """Write synthetic lines as one headed CSV delivery folder (part files in line order)."""
-    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select(*RAW_FIELDS)
+    """Write synthetic lines as one headed CSV file in folder `path`: a delivery is a single file."""
+    (lines.coalesce(1).sortWithinPartitions("line_no").select(*RAW_FIELDS)
      .write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).option("emptyValue", '""').csv(path))
+     .option("ignoreTrailingWhiteSpace", False).option("escape", '"').option("emptyValue", '""').csv(path))
