@@ -71,11 +71,11 @@ def dedup_per_chunk(raw: DataFrame, chunk_size: int = 100_000) -> DataFrame:
 
 
 def reject_reason(region: str = "region", datetime: str = "datetime",
-                  datasource: str = "datasource") -> Column:
+                  datasource: str = "datasource", region_limit: int = REGION_MAX_LEN) -> Column:
     """First failing validation of a normalised line, NULL when it passes."""
     dt = F.col(datetime)
     return (F.when(dt.isNotNull() & parse_trip_time(dt).isNull(), F.lit("bad_datetime"))
-             .when(F.length(region) > REGION_MAX_LEN, F.lit("region_too_long"))
+             .when(F.length(region) > region_limit, F.lit("region_too_long"))
              .when(F.length(datasource) > TEXT_MAX_LEN, F.lit("datasource_too_long")))
 
 

@@ -8,6 +8,9 @@ longitude), so origin longitude = lat_origin and latitude = long_origin.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,3 +86,29 @@ def weekly_average_in_area(trips: DataFrame, areas: DataFrame, cell: float = 0.5
     weeks = F.coalesce(_weeks_between(F.col("_first"), F.col("_last")), F.lit(0)).cast("bigint")
     avg = F.when(weeks > 0, trips_n / weeks)
     return j.select("area_id", "area_name", trips_n.alias("trips"), weeks.alias("weeks"), avg.alias("avg_per_week"))
+
+
+def _areas_of(points: DataFrame, areas: DataFrame, lon: str, lat: str, area: str, cell: float) -> DataFrame:
+    """`points` with the id of each area that holds (lon, lat) as column `area`; one row per such area."""
+    cells = area_cells(areas, cell)
+    inside = F.col(lon).between(F.col("min_lon"), F.col("max_lon")) & F.col(lat).between(F.col("min_lat"), F.col("max_lat"))
+    return (points.withColumn("cx", F.floor(F.col(lon) / cell).cast("bigint")).withColumn("cy", F.floor(F.col(lat) / cell).cast("bigint"))
+            .join(cells, ["cx", "cy"]).where(inside).select(*points.columns, F.col("area_id").alias(area)))
+
+
+def area_flows(trips: DataFrame, areas: DataFrame, cell: float = 0.5) -> DataFrame:
+    """Trips from each named box to each other, and their share of all trips starting in the first.
+
+    Boxes may overlap; a trip counts once for every pair of boxes it links.
+    Trips with a coordinate that is not a plain decimal are left out. Trips
+    between the same two points are counted before the joins.
+    """
+    known = reduce(and_, [F.coalesce(is_plain_decimal(c), F.lit(False)) for c in COORD_COLS])
+    routes = (trips.where(known).select(*[F.col(c).try_cast("double").alias(c) for c in COORD_COLS])
+              .groupBy(*COORD_COLS).agg(F.count(F.lit(1)).alias("n")))
+    starts = _areas_of(routes, areas, "lat_origin", "long_origin", "from_area_id", cell)
+    totals = starts.groupBy("from_area_id").agg(F.sum("n").alias("started"))
+    flows = (_areas_of(starts, areas, "lat_destination", "long_destination", "to_area_id", cell)
+             .groupBy("from_area_id", "to_area_id").agg(F.sum("n").alias("trips")))
+    return flows.join(totals, "from_area_id").select(
+        "from_area_id", "to_area_id", "trips", (F.col("trips") / F.col("started")).alias("share"))

@@ -133,17 +133,19 @@ def null_key_trips(warehouse: DataFrame) -> DataFrame:
 COORD_RANGES = {"lat_origin": 180.0, "long_origin": 90.0, "lat_destination": 180.0, "long_destination": 90.0}
 
 
+def coordinate_problem(c: str) -> Column:
+    """What is wrong with the text of coordinate column `c`: null, not_number, out_of_range, or NULL for nothing."""
+    v, bound = F.col(c), COORD_RANGES[c]
+    num = v.try_cast("double")
+    return (F.when(v.isNull(), F.lit("null"))
+             .when(~is_plain_decimal(v), F.lit("not_number"))
+             .when((num < -bound) | (num > bound), F.lit("out_of_range")))
+
+
 def invalid_coordinates(clean: DataFrame) -> DataFrame:
     """One row per clean trip and coordinate field that is NULL, not a number or out of range."""
-    checks = []
-    for c in COORD_COLS:
-        v = F.col(c)
-        bound = COORD_RANGES[c]
-        num = v.try_cast("double")
-        problem = (F.when(v.isNull(), F.lit("null"))
-                    .when(~is_plain_decimal(v), F.lit("not_number"))
-                    .when((num < -bound) | (num > bound), F.lit("out_of_range")))
-        checks.append(F.struct(F.lit(c).alias("field"), problem.alias("problem"), v.alias("value")))
+    checks = [F.struct(F.lit(c).alias("field"), coordinate_problem(c).alias("problem"), F.col(c).alias("value"))
+              for c in COORD_COLS]
     exploded = clean.select("seq", F.explode(F.array(*checks)).alias("_c"))
     return (exploded.where(F.col("_c.problem").isNotNull())
             .select("seq", F.col("_c.field").alias("field"), F.col("_c.problem").alias("problem"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwright.schemas import TRIP_KEY
 from tripwright.session import scratch_dir
 
 
@@ -164,3 +165,24 @@ def hourly_trip_profile(trips: DataFrame) -> DataFrame:
     hourly = timed.groupBy("region", F.hour("datetime").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy("region"))
     return hourly.select("region", "hour", "trips", share.alias("share"))
+
+
+def dashboard_cube(trips: DataFrame) -> DataFrame:
+    """Trips and distinct trips by month, region and source, with all subtotals.
+
+    A flag (all_months, all_regions, all_sources) marks a column that a row
+    does not group by, so a total differs from a missing value. A trip key
+    belongs to one month, so distinct keys are found for the four groupings of
+    region and source only, and then added up over the months.
+    """
+    pair = ["region", "datasource"]
+    per_key = trips.groupBy(*TRIP_KEY, *pair).agg(F.count(F.lit(1)).alias("n"))
+    keys = per_key.groupingSets([[*TRIP_KEY, *some] for some in (pair, pair[:1], pair[1:], [])], *TRIP_KEY, *pair).agg(
+        F.grouping("region").alias("no_region"), F.grouping("datasource").alias("no_source"), F.sum("n").alias("n"))
+    group = [*pair, "all_regions", "all_sources"]
+    months = keys.groupBy(F.trunc("datetime", "month").alias("month"), *pair, (F.col("no_region") == 1).alias("all_regions"),
+                          (F.col("no_source") == 1).alias("all_sources")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("keys"))
+    return months.groupingSets([["month", *group], group], "month", *group).agg(
+        (F.grouping("month") == 1).alias("all_months"), F.sum("n").alias("trips"), F.sum("keys").alias("distinct_trips")).select(
+        "month", *pair, "all_months", "all_regions", "all_sources", "trips", "distinct_trips")

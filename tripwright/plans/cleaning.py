@@ -91,11 +91,15 @@ def _parsed_time(c: str) -> str:
     return f"CASE WHEN {VALID_TIME_SQL.format(c=c)} THEN CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END"
 
 
-REASON_SQL = f"""CASE WHEN datetime IS NOT NULL AND NOT {VALID_TIME_SQL.format(c='datetime')} THEN 'bad_datetime'
-  WHEN length(region) > 10 THEN 'region_too_long'
+def reason_sql(region_limit: int = 10) -> str:
+    return f"""CASE WHEN datetime IS NOT NULL AND NOT {VALID_TIME_SQL.format(c='datetime')} THEN 'bad_datetime'
+  WHEN length(region) > {region_limit} THEN 'region_too_long'
   WHEN length(datasource) > 100 THEN 'datasource_too_long' END"""
 
 
+REASON_SQL = reason_sql()
+
+
 def _first_part(c: str) -> str:
     return f"CASE WHEN strpos({c}, ' ') > 0 THEN substr({c}, 1, strpos({c}, ' ') - 1) ELSE {c} END"
 
@@ -108,14 +112,14 @@ def _stripped(c: str) -> str:
     return f"replace(replace({c}, 'POINT (', ''), ')', '')"
 
 
-def clean_sql(first_lines_sql: str, extra: str = "") -> str:
+def clean_sql(first_lines_sql: str, extra: str = "", reason: str = REASON_SQL) -> str:
     """Clean trips of the given first-line rows (DuckDB)."""
     return f"""
 SELECT seq, delivery_id, {extra} region, {_parsed_time('datetime')} AS datetime, datasource,
   {_first_part('o')} AS lat_origin, {_rest_part('o')} AS long_origin,
   {_first_part('d')} AS lat_destination, {_rest_part('d')} AS long_destination
 FROM (SELECT *, {_stripped('origin_coord')} AS o, {_stripped('destination_coord')} AS d
-      FROM ({first_lines_sql}) f WHERE ({REASON_SQL}) IS NULL) g
+      FROM ({first_lines_sql}) f WHERE ({reason}) IS NULL) g
 """
 
 

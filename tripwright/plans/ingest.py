@@ -55,7 +55,7 @@ def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
     return arrival_order(deliveries.select("delivery_id", "file_name", "arrived_at")).join(checked, "delivery_id")
 
 
-def _first_holder(staged: DataFrame, key: list[str]) -> DataFrame:
+def first_holder(staged: DataFrame, key: list[str]) -> DataFrame:
     """Rows of `staged` that belong to the earliest delivery holding their key."""
     first = staged.groupBy(*key).agg(F.min("arrival_pos").alias("_first_pos"))
     cond = [*key]
@@ -81,13 +81,13 @@ def trips_in_arrival_order(staged: DataFrame, warehouse: DataFrame, null_safe: b
         return merge.absent_keys(firsts, warehouse, TRIP_KEY, null_safe=True, probe=probe)
     complete = s.where(~_any_null(TRIP_KEY))
     partial = s.where(_any_null(TRIP_KEY))
-    firsts = _first_holder(complete, TRIP_KEY)
+    firsts = first_holder(complete, TRIP_KEY)
     new = merge.absent_keys(firsts, warehouse, TRIP_KEY, probe=probe)
     return new.unionByName(partial)
 
 
 def _first_holder_null_safe(staged: DataFrame) -> DataFrame:
-    """As _first_holder, with NULL equal to NULL in the trip key (NULL-safe join)."""
+    """As first_holder, with NULL equal to NULL in the trip key (NULL-safe join)."""
     first = staged.groupBy(*TRIP_KEY).agg(F.min("arrival_pos").alias("_first_pos"))
     f = first.select(*[F.col(c).alias(f"_f_{c}") for c in TRIP_KEY], "_first_pos")
     cond = reduce(lambda a, b: a & b, [staged[c].eqNullSafe(f[f"_f_{c}"]) for c in TRIP_KEY])
@@ -101,7 +101,7 @@ def weekly_in_arrival_order(staged_weekly: DataFrame, stored_weekly: DataFrame)
     staged_weekly: delivery_id, arrival_pos, region, weekofyear, count.
     A triple is appended by the earliest delivery staging it, unless stored.
     """
-    firsts = _first_holder(staged_weekly, WEEKLY_KEY)
+    firsts = first_holder(staged_weekly, WEEKLY_KEY)
     new = merge.new_weekly_rows(firsts, stored_weekly)
     return new.select("delivery_id", "arrival_pos", *WEEKLY_KEY).distinct()
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwright.operators import reports
-from tripwright.sources.tables import warehouse_trips
+from tripwright.operators import clean, geo, register, reports
+from tripwright.plans.cleaning import CLEAN_TRIPS_SQL
+from tripwright.sources.tables import areas, deliveries, trip_rows, warehouse_trips
 
 
 def latest_datasource(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,6 +72,21 @@ def hourly_trip_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.hourly_trip_profile(warehouse_trips(spark, base_dir))
 
 
+def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse trips by month, region and source, with all subtotals, for dashboards."""
+    return reports.dashboard_cube(warehouse_trips(spark, base_dir))
+
+
+def area_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many warehouse trips go from each named area to each other."""
+    return geo.area_flows(warehouse_trips(spark, base_dir), areas(spark, base_dir))
+
+
+def trip_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per real trip of all deliveries, with every source that reported it."""
+    return register.trip_register(clean.clean_trips(trip_rows(spark, base_dir)), deliveries(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what the report jobs return, over the
 # tables registered as views under their names. Used as tests of the jobs.
 
@@ -149,3 +165,41 @@ SELECT region, hour, trips, trips / sum(trips) OVER (PARTITION BY region) AS sha
   SELECT region, CAST(hour(datetime) AS INTEGER) AS hour, count(*) AS trips
   FROM warehouse_trips WHERE region IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL) h
 """
+
+_KEY_SQL = "datetime, lat_origin, long_origin, lat_destination, long_destination"
+
+DASHBOARD_CUBE_SQL = f"""
+SELECT month, region, datasource, grouping(month) = 1 AS all_months, grouping(region) = 1 AS all_regions,
+  grouping(datasource) = 1 AS all_sources, count(*) AS trips, count(DISTINCT ({_KEY_SQL})) AS distinct_trips
+FROM (SELECT *, CAST(date_trunc('month', datetime) AS DATE) AS month FROM warehouse_trips) w
+GROUP BY CUBE (month, region, datasource) HAVING count(*) > 0
+"""
+
+_COORDS = ["lat_origin", "long_origin", "lat_destination", "long_destination"]
+_NUMBERS = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _COORDS)
+_PLAIN = " AND ".join(f"regexp_full_match({c}, '-?[0-9]+([.][0-9]+)?')" for c in _COORDS)
+
+AREA_FLOWS_SQL = f"""
+WITH t AS (SELECT id, {_NUMBERS} FROM warehouse_trips WHERE {_PLAIN}),
+starts AS (SELECT t.*, a.area_id AS from_area_id FROM t JOIN areas a
+  ON lat_origin BETWEEN min_lon AND max_lon AND long_origin BETWEEN min_lat AND max_lat),
+totals AS (SELECT from_area_id, count(*) AS n FROM starts GROUP BY 1)
+SELECT from_area_id, a.area_id AS to_area_id, count(*) AS trips, count(*) / any_value(n) AS share
+FROM starts JOIN totals USING (from_area_id) JOIN areas a
+  ON lat_destination BETWEEN min_lon AND max_lon AND long_destination BETWEEN min_lat AND max_lat
+GROUP BY 1, 2
+"""
+
+TRIP_REGISTER_SQL = f"""
+SELECT arg_min(seq, pos) AS first_seq, datetime, lat_origin AS origin_lon, long_origin AS origin_lat,
+  lat_destination AS destination_lon, long_destination AS destination_lat,
+  first(region ORDER BY pos) AS region, count(*) AS reports,
+  coalesce(list_sort(list(DISTINCT datasource) FILTER (WHERE datasource IS NOT NULL)), []) AS sources
+FROM (
+  SELECT seq, datetime, region, datasource, {_NUMBERS.replace(" AS DOUBLE)", " AS DOUBLE) + 0")},
+    row_number() OVER (ORDER BY arrived_at ASC NULLS LAST, delivery_id, seq) AS pos
+  FROM ({CLEAN_TRIPS_SQL}) c LEFT JOIN (SELECT delivery_id, arrived_at FROM deliveries) d USING (delivery_id)
+  WHERE datetime IS NOT NULL AND {_PLAIN}) n
+WHERE abs(lat_origin) <= 180 AND abs(long_origin) <= 90 AND abs(lat_destination) <= 180 AND abs(long_destination) <= 90
+GROUP BY ALL
+"""

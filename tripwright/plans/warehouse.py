@@ -115,7 +115,8 @@ def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFr
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        # A table whose rows were all taken out has folders but no files.
+        if not any(m in str(err) for m in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             raise
         return None
 
@@ -239,6 +240,30 @@ class Warehouse:
         rows = self.appended_trips(rows.sparkSession, run)
         self.write_run("source_pairs", latest_per_source(rows).coalesce(1), run)
 
+    def remove_delivery(self, spark: SparkSession, delivery_id: int, work: str) -> None:
+        """Take the trips that a delivery appended out of the load runs that hold them.
+
+        Only those runs are written anew, each from a copy in the work folder of run `work`.
+        """
+        schema = _with_run_month(T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_TRIP_SCHEMA.fields]))
+        stored = _read(spark, self.trips_dir, schema)
+        if stored is None:
+            return
+        held = stored.where(F.col("delivery_id") == delivery_id).select(RUN_COL).distinct().collect()
+        for run in (r[0] for r in held):
+            rows = self.appended_trips(spark, run).where(~F.col("delivery_id").eqNullSafe(F.lit(delivery_id)))
+            kept = self.materialize(spark, rows, work, f"kept-{run}")
+            (kept.withColumn(MONTH_COL, trip_month()).hint("rebalance", MONTH_COL).write.mode("overwrite")
+             .partitionBy(MONTH_COL).parquet(f"{self.trips_dir}/{RUN_COL}={run}"))
+            latest_per_source(kept).coalesce(1).write.mode("overwrite").parquet(self.path(f"source_pairs/{RUN_COL}={run}"))
+
+    def release_quarantined(self, spark: SparkSession, seqs: DataFrame, work: str) -> None:
+        """Take the lines with these seqs out of the quarantine table; the others are written back from a copy."""
+        stored = _read(spark, self.path("quarantine"), _with_run(QUARANTINE_SCHEMA))
+        if stored is not None:
+            kept = self.materialize(spark, stored.join(seqs, "seq", "left_anti"), work, "quarantine")
+            kept.write.mode("overwrite").partitionBy(RUN_COL).parquet(self.path("quarantine"))
+
     def source_pairs(self, spark: SparkSession) -> DataFrame:
         """region, datasource, latest, n of the whole warehouse, from the summary each load run wrote.
 
