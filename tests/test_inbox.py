@@ -9,7 +9,7 @@ import pytest
 
 from tripwright.plans import loads
 from tripwright.plans.ingest import load_deliveries, load_inbox
-from tripwright.plans.warehouse import Warehouse, in_months
+from tripwright.plans.warehouse import RUNS_SCHEMA, Warehouse, in_months
 from tripwright.schemas import RAW_FIELDS
 from tripwright.streaming.ingest import IngestStream, latest_report
 
@@ -133,3 +133,25 @@ def test_a_failed_resume_is_logged_and_tried_again(spark, sf0001, tmp_path, monk
     again = [r for r in Warehouse(root).runs(spark).collect() if r["status"] != "failed"]
     assert {r["delivery_id"]: r["attempt"] for r in again} == {d: r["attempt"] + 1 for d, r in log.items()}
     assert {r["status"] for r in again} == {"success"}
+
+
+def test_outstanding_files_load_once_and_failed_ones_stay(spark, tmp_path):
+    inbox, archive, wh = str(tmp_path / "inbox"), str(tmp_path / "archive"), Warehouse(str(tmp_path / "warehouse"))
+    deliver(inbox, 1, HEADER + "\n" + trip("A", 1) + "\n" + ",,,,app\n", NOW)
+    deliver(inbox, 2, "a,b\n1,2\n", NOW + 1)
+    deliver(inbox, 3, HEADER + "\n" + trip("A", 1) + "\n" + trip("B", 2) + "\n", NOW + 2)
+    start = dt.datetime(2025, 1, 1)
+    log = str(tmp_path / "log")
+    spark.createDataFrame([(7, 3, 4, None, "stage", "running", start, None, None)], RUNS_SCHEMA).write.parquet(log)
+
+    def attempts():
+        rows = loads.load_outstanding(spark, inbox, wh, archive, [log]).collect()
+        assert all(r["finished_at"] >= r["started_at"] for r in rows)
+        return sorted(tuple(r)[:5] for r in rows)
+
+    assert attempts() == [(1, 1, "success", None, 2), (2, 1, "failed", "bad_columns", 0), (3, 5, "success", None, 1)]
+    assert os.path.exists(f"{archive}/delivery_id=1/trips.csv") and os.path.exists(f"{archive}/delivery_id=3/trips.csv")
+    assert os.path.exists(f"{inbox}/delivery_id=2/trips.csv") and not os.path.exists(f"{inbox}/delivery_id=1/trips.csv")
+    assert attempts() == [(2, 2, "failed", "bad_columns", 0)]
+    assert wh.trips(spark).count() == 3
+    assert {r["run_id"]: r["status"] for r in wh.runs(spark, [log]).collect()}[7] == "failed"

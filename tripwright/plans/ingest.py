@@ -23,6 +23,7 @@ and read back, which cuts lineage and makes every step restartable.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -36,6 +37,7 @@ from tripwright.operators.quality import arrival_order, validate_delivery_header
 from tripwright.plans.warehouse import Warehouse
 from tripwright.schemas import TRIP_COLS, TRIP_KEY, WEEKLY_KEY
 from tripwright.sources.files import move
+from tripwright.sources.staging import load_date_stamp
 
 
 @dataclass
@@ -116,6 +118,13 @@ def staged_months(staged: DataFrame) -> list[str | None]:
     return [r[0] for r in staged.select(trip_month().alias("m")).distinct().collect()]
 
 
+def stage(rows: DataFrame, path: str, max_rows: int = 100_000) -> DataFrame:
+    """Replace the staging table at `path` with `rows`, as files of today's date of at most `max_rows` rows; read it back."""
+    (rows.withColumn("load_date", F.lit(load_date_stamp(dt.date.today()))).write.mode("overwrite")
+     .option("maxRecordsPerFile", max_rows).partitionBy("load_date").parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Warehouse,
                     null_safe: bool = False, probe: bool = False, run: str | None = None,
                     batch_id: int | None = None, keep_work: bool = False) -> LoadResult:
@@ -142,12 +151,8 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
 
     # 2. Staging outputs of the run replace the previous staging.
     good = checked.where(F.col("_reason").isNull())
-    (good.select("seq", "delivery_id", *clean.to_clean_columns(good))
-     .write.mode("overwrite").parquet(wh.path("staging/trips")))
-    staged = spark.read.parquet(wh.path("staging/trips")).join(ok, "delivery_id")
-    staged_weekly = weekly.staged_weekly_counts(staged).join(ok, "delivery_id")
-    staged_weekly.write.mode("overwrite").parquet(wh.path("staging/weekly"))
-    staged_weekly = spark.read.parquet(wh.path("staging/weekly"))
+    staged = stage(good.select("seq", "delivery_id", *clean.to_clean_columns(good)), wh.path("staging/trips")).join(ok, "delivery_id")
+    staged_weekly = stage(weekly.staged_weekly_counts(staged).join(ok, "delivery_id"), wh.path("staging/weekly"))
 
     # 3. Trips to append, with ids following the arrival order. Only the
     #    warehouse months that the staged trips fall in can hold their keys.
@@ -219,17 +224,30 @@ def load_inbox(spark: SparkSession, inbox: str, wh: Warehouse, null_safe: bool =
     equals streaming the files one per micro-batch. With archive_dir, the
     files are moved there once all is written, so the next run finds only new ones.
     """
-    from tripwright.streaming.inbox import bind_by_header, empty_files, number_lines, read_inbox_once
-
     run = uuid.uuid4().hex
-    raw_dir = wh.path(f"work/{run}/raw")
-    number_lines(read_inbox_once(spark, inbox)).write.mode("overwrite").parquet(raw_dir)
-    lines, deliveries = bind_by_header(spark.read.parquet(raw_dir))
-    empty = wh.materialize(spark, empty_files(spark, inbox), run, "empty")
-    deliveries = wh.materialize(spark, deliveries.unionByName(empty), run, "deliveries")
+    lines, deliveries = read_delivered(spark, inbox, wh, run)
     names = deliveries.select("delivery_id", "file_name").collect() if archive_dir else []
     result = load_deliveries(spark, lines, deliveries, wh, null_safe=null_safe, run=run)
+    archive_files(spark, inbox, archive_dir, names)
+    return result
+
+
+def read_delivered(spark: SparkSession, inbox: str, wh: Warehouse, run: str,
+                   done: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(lines, deliveries) of the files in an inbox folder, without the deliveries in `done` (delivery_id)."""
+    from tripwright.streaming.inbox import bind_by_header, empty_files, number_lines, read_inbox_once
+
+    def outstanding(df: DataFrame) -> DataFrame:
+        return df if done is None else df.join(done, "delivery_id", "left_anti")
+
+    raw = wh.materialize(spark, outstanding(number_lines(read_inbox_once(spark, inbox))), run, "raw")
+    lines, deliveries = bind_by_header(raw)
+    empty = wh.materialize(spark, outstanding(empty_files(spark, inbox)), run, "empty")
+    return lines, wh.materialize(spark, deliveries.unionByName(empty), run, "deliveries")
+
+
+def archive_files(spark: SparkSession, inbox: str, archive_dir: str | None, names: list[tuple[int, str]]) -> None:
+    """Move delivered files (delivery_id, file_name) to the archive, each into its delivery's folder."""
     for delivery_id, name in names:  # one small step per file
         part = f"delivery_id={delivery_id}/{name}"
         move(spark, f"{inbox.rstrip('/')}/{part}", f"{archive_dir.rstrip('/')}/{part}")
-    return result

@@ -10,16 +10,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.operators import clean, merge, runs, weekly
 from tripwright.operators.ids import max_id, with_surrogate_ids
+from tripwright.operators.quality import validate_delivery_headers
 from tripwright.plans.cleaning import CLEAN_TRIPS_SQL, FIRST_LINES_SQL, QUARANTINE_BAD_ROWS_SQL
-from tripwright.plans.ingest import accepted_deliveries, load_deliveries, staged_months
+from tripwright.plans.ingest import accepted_deliveries, archive_files, load_deliveries, read_delivered, staged_months
 from tripwright.plans.quality import PENDING_DELIVERIES_SQL, VALIDATE_DELIVERY_HEADERS_SQL
 from tripwright.plans.weekly import NEW_WEEKLY_ROWS_SQL, REBUILD_WEEKLY_COUNTS_SQL, STAGED_WEEKLY_COUNTS_SQL
-from tripwright.plans.warehouse import Warehouse
+from tripwright.plans.warehouse import RUNS_SCHEMA, Warehouse
 from tripwright.schemas import TRIP_COLS, WEEKLY_KEY
 from tripwright.session import scratch_dir
 from tripwright.sources import tables
@@ -80,23 +81,63 @@ def resume_after_stop(spark: SparkSession, base_dir: str, root: str | None = Non
     todo = tables.deliveries(spark, base_dir).join(runs.committed_deliveries(log), "delivery_id", "left_anti")
     lines = tables.trip_rows(spark, base_dir).join(todo.select("delivery_id"), "delivery_id", "left_semi")
     run = uuid.uuid4().hex
-    attempts = log.groupBy("delivery_id").agg(F.max("attempt").alias("before"))
-    rows = todo.join(attempts, "delivery_id", "left").select(
-        "delivery_id", (F.coalesce("before", F.lit(0)) + 1).cast("int").alias("attempt"), F.current_timestamp().alias("started_at"))
-    begun = wh.materialize(spark, with_surrogate_ids(rows, max_id(log, "run_id"), order=["delivery_id"], id_col="run_id"),
-                           f"{run}-log", "begun")
-    _write_runs(begun, wh, "stage", "running", run)
+    begun = begin_runs(spark, todo, log, wh, run)
     try:
         result = load_deliveries(spark, lines, todo, wh, run=run)
     except Exception as error:
-        _write_runs(begun, wh, "merge_trips", "failed", run, str(error))
+        write_runs(begun, wh, "merge_trips", "failed", run, str(error))
         raise
-    _write_runs(begun, wh, "archive", "success", run)
+    write_runs(begun, wh, "archive", "success", run)
     wh.remove_work(spark, f"{run}-log")
     return result.appended_trips.select("delivery_id", *TRIP_COLS)
 
 
-def _write_runs(begun: DataFrame, wh: Warehouse, stage: str, status: str, run: str, message: str | None = None) -> None:
+def begin_runs(spark: SparkSession, todo: DataFrame, log: DataFrame, wh: Warehouse, run: str) -> DataFrame:
+    """Log a new attempt, still running, for each delivery of `todo`, in arrival order; return the attempts."""
+    attempts = log.groupBy("delivery_id").agg(F.max("attempt").alias("before"))
+    rows = todo.join(attempts, "delivery_id", "left").select(
+        "delivery_id", "arrived_at", (F.coalesce("before", F.lit(0)) + 1).cast("int").alias("attempt"), F.current_timestamp().alias("started_at"))
+    numbered = with_surrogate_ids(rows, max_id(log, "run_id"), order=["arrived_at", "delivery_id"], id_col="run_id", ordered=True)
+    begun = wh.materialize(spark, numbered, f"{run}-log", "begun")
+    write_runs(begun, wh, "stage", "running", run)
+    return begun
+
+
+def load_outstanding(spark: SparkSession, inbox: str, wh: Warehouse, archive_dir: str,
+                     earlier_logs: list[str] | None = None) -> DataFrame:
+    """Load the files of an inbox that no logged run has committed, and log each attempt; return the attempts.
+
+    A file whose header is not valid fails and stays in the inbox, without
+    stopping the others; a loaded one is archived once all is written. Runs
+    that an earlier stop left open are closed as failed. earlier_logs: run
+    logs that the warehouse's own continues.
+    """
+    run = uuid.uuid4().hex
+    log = wh.materialize(spark, wh.runs(spark, earlier_logs), f"{run}-log", "log")
+    open_runs = log.where("status = 'running'")
+    wh.write_run("runs", open_runs.select(*[c for c in log.columns if c not in ("status", "finished_at", "message")],
+                                          F.lit("failed").alias("status"), F.current_timestamp().alias("finished_at"),
+                                          F.lit("stopped before its end").alias("message")), f"{run}-closed")
+
+    lines, deliveries = read_delivered(spark, inbox, wh, f"{run}-log", runs.committed_deliveries(log))
+    begun = begin_runs(spark, deliveries, log, wh, run)
+    try:
+        result = load_deliveries(spark, lines, deliveries, wh, run=run)
+    except Exception as error:
+        write_runs(begun, wh, "merge_trips", "failed", run, str(error))
+        raise
+    checked = begun.join(validate_delivery_headers(deliveries), "delivery_id")
+    write_runs(checked, wh, "archive", F.when(F.col("header_ok"), "success").otherwise("failed"), run, F.col("reason"))
+    names = deliveries.join(checked.where("header_ok"), "delivery_id", "left_semi").select("delivery_id", "file_name").collect()
+    archive_files(spark, inbox, archive_dir, names)
+    wh.remove_work(spark, f"{run}-log")
+    logged = wh.run_rows(spark, "runs", RUNS_SCHEMA, run)
+    return logged.join(result.audit.select("delivery_id", "trips_appended"), "delivery_id").select(
+        "delivery_id", "attempt", "status", F.col("message").alias("error"), "trips_appended", "started_at", "finished_at")
+
+
+def write_runs(begun: DataFrame, wh: Warehouse, stage: str, status: str | Column, run: str,
+               message: str | Column | None = None) -> None:
     """Write the run rows of one load, in place of those it wrote before."""
     wh.write_run("runs", begun.select(
         "run_id", "delivery_id", "attempt", F.lit(None).cast("bigint").alias("batch_id"),

@@ -295,8 +295,13 @@ class Warehouse:
         return self.table(spark, "audit", AUDIT_SCHEMA, [], None)
 
     def runs(self, spark: SparkSession, seeds: list[str] | None = None) -> DataFrame:
-        """The run log: the given seed logs plus the run rows the loads wrote."""
-        return self.table(spark, "runs", RUNS_SCHEMA, seeds or [], None)
+        """The run log: the given seed logs plus the run rows the loads wrote.
+
+        A run that was closed later has a second row, which replaces its open one.
+        """
+        rows = self.table(spark, "runs", RUNS_SCHEMA, seeds or [], None)
+        last = F.max_by(F.struct(*RUNS_SCHEMA.names), F.coalesce(F.unix_micros("finished_at"), F.lit(-1)))
+        return rows.groupBy("run_id").agg(last.alias("run")).select("run.*")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return self.table(spark, "quarantine", QUARANTINE_SCHEMA, [], None)
