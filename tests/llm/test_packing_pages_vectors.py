@@ -111,3 +111,27 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in bad)
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert neighbours.near_duplicate_vectors(empty).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0.04, 0.09])
+def test_groups_of_near_copies_are_counted_exactly(spark, monkeypatch, spread):
+    monkeypatch.setattr(neighbours, "SHARD", 60)
+    chance = np.random.default_rng(4)
+    centres = chance.normal(size=(3, 16))
+    centres[1] = centres[0] + chance.normal(size=16) * 0.3
+    points = np.concatenate([c + chance.normal(size=(n, 16)) * spread * np.linalg.norm(c) for c, n in zip(centres, (300, 60, 25))]
+                            + [chance.normal(size=(100, 16))])
+    ids = [*range(len(points) - 2), 7, None]  # a repeated and a null id
+    rows = [(i, p.tolist()) for i, p in zip(ids, points)]
+    found = neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    known = np.array([len(points) if i is None else i for i in ids])
+    label = known
+    for _ in range(len(points)):
+        label = np.where(near, label, len(points)).min(axis=1)
+    want = sorted((i, n, c) for i, n, c in zip(known.tolist(), (near.sum(axis=1) - 1).tolist(), label.tolist()))
+    got = sorted(tuple(len(points) if x is None else x for x in (r["vec_id"], r["n_links"], r["component_id"])) for r in found)
+    assert [g[::2] for g in got] == [w[::2] for w in want]
+    assert sum(g[1] for g in got) >= neighbours.MIN_RECALL * sum(w[1] for w in want)
+    assert all(g[1] <= w[1] for g, w in zip(got, want))

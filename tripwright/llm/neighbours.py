@@ -7,6 +7,12 @@ Every vector is then looked up: a greedy walk from the medoids leads near it,
 and from there the search spreads over all neighbours within the range. A
 sample of the lookups is compared with all vectors; if too many links are
 missing, the shards overlap more and the search runs again.
+
+Groups of near copies are gathered into balls first, small enough that all
+their members are linked. A ball takes part as one point with a radius, so a
+third of all vectors being near copies costs no pairs. Two balls are linked as
+a whole where their distance settles it; else their members are compared and
+only the numbers of links are passed on.
 """
 
 from __future__ import annotations
@@ -28,10 +34,17 @@ DEGREE, SLACK = 12, 1.2
 #: Candidates for pruning: nearest ones, and some from anywhere that keep the graph in one piece.
 NEAREST, ANYWHERE = 40, 12
 ENTRIES = 16
+#: Members of a ball, at least; smaller groups are linked pair by pair.
+MIN_BALL = 20
+#: Radians by which angles may be off.
+MARGIN = 1e-6
 #: Lookups compared with all vectors, and the share of links that must be found.
 AUDITED, MIN_RECALL = 200, 0.9
 
 
+BALLS = "id bigint, vector array<double>, radius double"
+
+
 def unit(vectors: pd.Series) -> np.ndarray:
     rows = np.array(vectors.tolist(), dtype=np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -77,10 +90,35 @@ def prune(points: np.ndarray) -> np.ndarray:
     return lists
 
 
-def search(points: np.ndarray, lists: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, found, cosine) of the pairs at or over `threshold`; every point is a query.
+def gather(points: np.ndarray, radii: np.ndarray, threshold: float) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """(members, centre, radius) of disjoint balls whose members are all linked, densest first.
+
+    radii: those of points that are balls themselves.
+    """
+    widest = np.arccos(threshold) / 2 - MARGIN
+    near = points @ points.T >= threshold
+    free = np.ones(len(points), dtype=bool)
+    sizes = near.sum(axis=1)
+    balls = []
+    for i in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes >= MIN_BALL)]:
+        members = np.flatnonzero(near[i] & free) if free[i] else ()
+        if len(members) < MIN_BALL:
+            continue
+        centre = points[members].mean(axis=0)
+        centre /= np.linalg.norm(centre)
+        reach = np.arccos(np.minimum(points[members] @ centre, 1)) + radii[members]
+        members, reach = members[reach <= widest], reach[reach <= widest]
+        if len(members) >= MIN_BALL:
+            free[members] = False
+            balls.append((members, centre, float(reach.max())))
+    return balls
+
+
+def search(points: np.ndarray, lists: np.ndarray, radii: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, found, cosine) of the pairs that may hold links; every point is a query.
 
-    lists: neighbour lists, -1 where there is none.
+    lists: neighbour lists, -1 where there is none. Two points link at a cosine
+    of `threshold`; balls may at an angle wider by their radii.
     """
     n = len(points)
     own = np.arange(n)
@@ -119,14 +157,15 @@ def search(points: np.ndarray, lists: np.ndarray, threshold: float) -> tuple[np.
         seen[query, node] = True
         near = np.concatenate([np.zeros(0), *(np.einsum("pd,pd->p", points[query[i:i + 100_000]], points[node[i:i + 100_000]])
                                               for i in range(0, len(query), 100_000))])
-        close = near >= threshold
+        wider = radii[query] + radii[node]
+        close = near >= np.where(wider > 0, np.cos(np.minimum(np.arccos(threshold) + wider + MARGIN, np.pi)), threshold)
         query, node = query[close], node[close]
         found.append((query, node, near[close]))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _dealt(vectors: DataFrame, pivots: np.ndarray, overlap: int) -> DataFrame:
-    """(id, vector, shard): every vector in the shards of its nearest pivots."""
+def _near_pivots(vectors: DataFrame, pivots: np.ndarray, overlap: int) -> DataFrame:
+    """`vectors` once for each of their nearest pivots, with pivot, blocks (of that pivot) and block."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     @F.pandas_udf("array<int>")
@@ -134,52 +173,107 @@ def _dealt(vectors: DataFrame, pivots: np.ndarray, overlap: int) -> DataFrame:
         near = unit(rows) @ shared.value.T
         return pd.Series(list(np.argsort(-near, axis=1)[:, :overlap].astype(np.int32)))
 
-    dealt = vectors.select("id", "vector", F.explode(nearest("vector")).alias("pivot"))
+    dealt = vectors.withColumn("pivot", F.explode(nearest("vector")))
     sizes = dealt.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / (2 * SHARD)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    groups = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.concat_ws(
-        "-", F.col("pivot"), F.least(other, F.col("block")), F.greatest(other, F.col("block"))))
-    return (dealt.join(F.broadcast(sizes), "pivot").withColumn("block", block)  # one row per pivot
-            .select("id", "vector", F.explode(groups).alias("shard")))
+    return (dealt.join(F.broadcast(sizes), "pivot")  # one row per pivot
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+
+
+def gather_balls(vectors: DataFrame, pivots: np.ndarray, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """(balls, moved): points and balls (id, vector, radius), and (id, ball) of the vectors that went into another's ball.
+
+    Each round gathers within blocks of bounded size, so the balls of a large
+    group meet again in the next; it ends when none is left to gather.
+    """
+    def gathered(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, radii = rows["id"].to_numpy(), rows["radius"].to_numpy().copy()
+        balls, centres = ids.copy(), rows["vector"].tolist()
+        for members, centre, radius in gather(unit(rows["vector"]), radii, threshold):
+            first = members[ids[members].argmin()]
+            balls[members] = ids[first]
+            centres[first], radii[first] = centre, radius
+        return pd.DataFrame({"id": ids, "vector": centres, "radius": radii, "ball": balls})
 
+    balls = vectors.select("id", "vector", F.lit(0.0).alias("radius"))
+    moved = vectors.sparkSession.createDataFrame([], "id bigint, ball bigint")
+    while True:
+        found = saved(_near_pivots(balls, pivots, 1).select("id", "vector", "radius", "pivot", "block")
+                      .groupBy("pivot", "block").applyInPandas(gathered, f"{BALLS}, ball bigint"), "balls")
+        balls, changes = found.where("id = ball").drop("ball"), found.where("id <> ball").select("id", "ball")
+        if changes.isEmpty():
+            return balls, moved
+        later = changes.select(F.col("id").alias("ball"), F.col("ball").alias("later"))
+        moved = saved(moved.join(later, "ball", "left").select("id", F.coalesce("later", "ball").alias("ball")).unionAll(changes), "moved")
 
-def find_links(vectors: DataFrame, pivots: np.ndarray, overlap: int, threshold: float) -> DataFrame:
-    """(a, b): links between different vectors, in both directions."""
+
+def find_links(balls: DataFrame, pivots: np.ndarray, overlap: int, threshold: float) -> DataFrame:
+    """(a, b, whole): pairs of different balls that may hold links, in both directions; whole: all members are linked."""
     def built(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"id": ids, "near": list(ids[prune(unit(rows["vector"]))])})
 
     def searched(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = np.sort(rows["id"].to_numpy())
         rows = rows.sort_values("id")
+        ids, radii = rows["id"].to_numpy(), rows["radius"].to_numpy()
         width = rows["near"].str.len().max()
         lists = np.full((len(ids), width), -1)
         for i, near in enumerate(rows["near"]):
             place = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
             lists[i, :len(near)] = np.where(ids[place] == near, place, -1)  # others are in other shards
-        query, found, _ = search(unit(rows["vector"]), lists, threshold)
-        return pd.DataFrame({"a": ids[query], "b": ids[found]})
+        query, found, near = search(unit(rows["vector"]), lists, radii, threshold)
+        wider = radii[query] + radii[found]
+        whole = (wider == 0) | (np.arccos(np.clip(near, -1, 1)) + wider + MARGIN <= np.arccos(threshold))
+        return pd.DataFrame({"a": ids[query], "b": ids[found], "whole": whole})
 
-    shards = saved(_dealt(vectors, pivots, overlap), "shards")
+    groups = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.concat_ws(
+        "-", F.col("pivot"), F.least(other, F.col("block")), F.greatest(other, F.col("block"))))
+    shards = saved(_near_pivots(balls, pivots, overlap).select("id", "vector", "radius", F.explode(groups).alias("shard")), "shards")
     graph = (shards.groupBy("shard").applyInPandas(built, "id bigint, near array<bigint>")
              .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    found = shards.join(graph, "id").groupBy("shard").applyInPandas(searched, "a bigint, b bigint")
-    return found.unionAll(found.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    found = shards.join(graph, "id").groupBy("shard").applyInPandas(searched, "a bigint, b bigint, whole boolean")
+    return (found.unionAll(found.select(F.col("b").alias("a"), F.col("a").alias("b"), "whole"))
+            .groupBy("a", "b").agg(F.bool_and("whole").alias("whole")))
+
+
+def _compare_members(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """(id, a, b, n): how many vectors of ball b each member of ball a links with, for the given pairs (a, b).
+
+    Members are compared block by block. Rows without a link are left out.
+    """
+    blocks = members.groupBy("ball").agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("blocks"))
+    pairs = (pairs.select("a", "b").join(blocks.select(F.col("ball").alias("a"), F.col("blocks").alias("a_blocks")), "a")
+             .join(blocks.select(F.col("ball").alias("b"), F.col("blocks").alias("b_blocks")), "b"))
+
+    def side(own: str, other: str) -> DataFrame:
+        return members.join(pairs, F.col("ball") == F.col(own)).select(
+            "id", "vector", "copies", "a", "b", F.lit(own == "a").alias("asks"), F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"))
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        asking, asked = rows[rows["asks"]], rows[~rows["asks"]]
+        n = np.zeros(len(asking), dtype=np.int64)
+        if len(asking) and len(asked):
+            n = (unit(asking["vector"]) @ unit(asked["vector"]).T >= threshold) @ asked["copies"].to_numpy()
+        return asking[["id", "a", "b"]].assign(n=n)[n > 0]
 
+    return (side("a", "b").unionByName(side("b", "a")).groupBy("a", "b", "a_block", "b_block")
+            .applyInPandas(compared, "id bigint, a bigint, b bigint, n bigint").groupBy("id", "a", "b").agg(F.sum("n").alias("n")))
 
-def _recall(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """The share of a sample's links, by comparison with all vectors, that `links` holds."""
-    asked = vectors.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).toPandas()
-    queries, ids = unit(asked["vector"]), asked["id"].to_numpy()
+
+def _recall(members: DataFrame, links: DataFrame, threshold: float) -> float:
+    """The share of a sample's links, by comparison with all vectors, that lie in one ball or in a pair of `links`."""
+    asked = members.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).select("id", "vector", "ball").toPandas()
+    queries, ids, balls = unit(asked["vector"]), asked["id"].to_numpy(), asked["ball"].to_numpy()
 
     def compared(batches):
         for batch in batches:
-            row, query = np.nonzero(unit(batch["vector"]) @ queries.T >= threshold)
-            yield pd.DataFrame({"a": ids[query], "b": batch["id"].to_numpy()[row]})
+            row, query = np.nonzero((unit(batch["vector"]) @ queries.T >= threshold) & (batch["id"].to_numpy()[:, None] != ids))
+            yield pd.DataFrame({"a": balls[query], "b": batch["ball"].to_numpy()[row]}).value_counts().rename("n").reset_index()
 
-    true = vectors.mapInPandas(compared, "a bigint, b bigint").where("a <> b")
-    n, found = true.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").agg(F.count(F.lit(1)), F.count("found")).first()
-    return found / n if n else 1.0
+    true = members.select("id", "vector", "ball").mapInPandas(compared, "a bigint, b bigint, n bigint")
+    found = F.when((F.col("a") == F.col("b")) | F.col("whole").isNotNull(), F.col("n"))
+    n, found = true.join(links, ["a", "b"], "left").agg(F.sum("n"), F.sum(found)).first()
+    return (found or 0) / n if n else 1.0
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -188,33 +282,46 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     n_links: other rows at a cosine of `threshold` or more; component_id: the
     smallest vec_id reachable over such links (nulls last); kept: whether that
     is the row itself; recall: the audited share of links found. Equal vectors
-    are searched for once and counted as often as they come. Vectors that are
-    null or zero, hold null or non-finite components, or have another length
-    than most, link with nothing.
+    are searched for once and counted as often as they come, and told apart by
+    a 64-bit hash, as a vec_id may repeat. Vectors that are null or zero, hold
+    null or non-finite components, or have another length than most, link with
+    nothing.
     """
-    rows = embeddings.select(known_id("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select(known_id("vec_id").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     usable = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                         & F.exists("vector", lambda x: x != 0), F.lit(False))
     sized = rows.where(usable).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = sized["size"] if sized else 0
     usable = usable & (F.size("vector") == size)
-    vectors = saved(rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    alone = rows.where(~usable).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component"))
+    vectors = saved(rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                    .withColumn("id", F.xxhash64("vector")), "vectors")
     n = vectors.count()
-    links, recall = rows.sparkSession.createDataFrame([], "a bigint, b bigint"), 1.0
-    if n:
-        sample = unit(vectors.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()["vector"])
-        pivots = choose_pivots(sample, min(MAX_PIVOTS, len(sample), -(-n // SHARD)))
-        for overlap in (2, 4, 8):
-            links = saved(find_links(vectors, pivots, overlap, threshold), "vector-links")
-            recall = _recall(vectors, links, threshold)
-            if recall >= MIN_RECALL or overlap >= len(pivots):
-                break
-    linked = (links.join(vectors.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id"))
-              .agg(F.sum("copies").alias("others")))
-    labels = connected_components(links).select(F.col("node").alias("id"), "label")
-    classes = vectors.join(linked, "id", "left").join(labels, "id", "left").select(
-        "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("label", "id").alias("component"))
-    found = rows.where(usable).join(classes, "vector").select("id", "n_links", "component").unionAll(
-        rows.where(~usable).select("id", F.lit(0).cast("bigint"), "id"))
-    return found.select(original_id(F.col("id")).alias("vec_id"), "n_links", original_id(F.col("component")).alias("component_id"),
-                        (F.col("id") == F.col("component")).alias("kept"), F.lit(recall).alias("recall"))
+    if not n:
+        return _named(alone, 1.0)
+    sample = unit(vectors.orderBy("id").limit(SAMPLE).select("vector").toPandas()["vector"])
+    pivots = choose_pivots(sample, min(MAX_PIVOTS, len(sample), -(-n // SHARD)))
+    balls, moved = gather_balls(vectors, pivots, threshold)
+    members = saved(vectors.join(moved, "id", "left").withColumn("ball", F.coalesce("ball", "id")), "members")
+    for overlap in (2, 4, 8):
+        pairs = saved(find_links(balls, pivots, overlap, threshold), "vector-links")
+        recall = _recall(members, pairs, threshold)
+        if recall >= MIN_RECALL or overlap >= len(pivots):
+            break
+    single = saved(_compare_members(members, pairs.where("NOT whole"), threshold), "member-links")
+    labels = connected_components(pairs.where("whole").select("a", "b").unionAll(single.select("a", "b").distinct()))
+    sizes = members.groupBy("ball").agg(F.sum("copies").alias("size"), F.min("first").alias("first"))
+    linked = (pairs.where("whole").join(sizes.select(F.col("ball").alias("b"), "size"), "b")
+              .groupBy(F.col("a").alias("ball")).agg(F.sum("size").alias("others")))
+    classes = (sizes.join(linked, "ball", "left").join(labels.withColumnRenamed("node", "ball"), "ball", "left")
+               .select("ball", (F.col("size") - 1 + F.coalesce("others", F.lit(0))).alias("links"), "first", F.coalesce("label", "ball").alias("label")))
+    smallest = classes.groupBy("label").agg(F.min("first").alias("component"))
+    found = (members.select("id", "vector", "ball").join(classes.join(smallest, "label").select("ball", "links", "component"), "ball")
+             .join(single.groupBy("id").agg(F.sum("n").alias("more")), "id", "left")
+             .select("vector", (F.col("links") + F.coalesce("more", F.lit(0))).alias("n_links"), "component"))
+    return _named(rows.where(usable).join(found, "vector").select("vec_id", "n_links", "component").unionAll(alone), recall)
+
+
+def _named(found: DataFrame, recall: float) -> DataFrame:
+    return found.select(original_id(F.col("vec_id")).alias("vec_id"), "n_links", original_id(F.col("component")).alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"), F.lit(recall).alias("recall"))
