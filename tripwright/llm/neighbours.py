@@ -36,6 +36,8 @@ NEAREST, ANYWHERE = 40, 12
 ENTRIES = 16
 #: Members of a ball, at least; smaller groups are linked pair by pair.
 MIN_BALL = 20
+#: Joins deal the members of a ball to this many groups.
+SPLITS = 64
 #: Radians by which angles may be off.
 MARGIN = 1e-6
 #: Lookups compared with all vectors, and the share of links that must be found.
@@ -235,19 +237,31 @@ def find_links(balls: DataFrame, pivots: np.ndarray, overlap: int, threshold: fl
             .groupBy("a", "b").agg(F.bool_and("whole").alias("whole")))
 
 
+def _at_members(members: DataFrame, balls: DataFrame) -> DataFrame:
+    """Join the rows of `balls` (ball, n_members, ...) to the members of each ball, which are split over many tasks."""
+    splits = F.when(F.col("n_members") > 1, F.sequence(F.lit(0), F.lit(SPLITS - 1))).otherwise(F.array(F.lit(0)))
+    split = F.when(F.col("id") == F.col("ball"), F.lit(0)).otherwise(F.pmod(F.xxhash64("id"), F.lit(SPLITS)).cast("int"))
+    return (members.withColumn("split", split).join(balls.withColumn("split", F.explode(splits)).drop("n_members"), ["ball", "split"])
+            .drop("split"))
+
+
 def _compare_members(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """(id, a, b, n): how many vectors of ball b each member of ball a links with, for the given pairs (a, b).
 
     Members are compared block by block. Rows without a link are left out.
     """
-    blocks = members.groupBy("ball").agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("blocks"))
-    pairs = (pairs.select("a", "b").join(blocks.select(F.col("ball").alias("a"), F.col("blocks").alias("a_blocks")), "a")
-             .join(blocks.select(F.col("ball").alias("b"), F.col("blocks").alias("b_blocks")), "b"))
+    sizes = members.groupBy("ball").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (pairs.select("a", "b").join(sizes.select(F.col("ball").alias("a"), F.col("n").alias("a_members")), "a")
+             .join(sizes.select(F.col("ball").alias("b"), F.col("n").alias("b_members")), "b"))
 
     def side(own: str, other: str) -> DataFrame:
-        return members.join(pairs, F.col("ball") == F.col(own)).select(
-            "id", "vector", "copies", "a", "b", F.lit(own == "a").alias("asks"), F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"))
+        blocks = {ball: F.ceil(F.col(f"{ball}_members") / SHARD).cast("int") for ball in (own, other)}
+        balls = pairs.select(F.col(own).alias("ball"), F.col(f"{own}_members").alias("n_members"), "a", "b",
+                             blocks[own].alias("own_blocks"), blocks[other].alias("other_blocks"))
+        return _at_members(members, balls).select(
+            "id", "vector", "copies", "a", "b", F.lit(own == "a").alias("asks"),
+            F.pmod(F.xxhash64("id"), F.col("own_blocks")).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias(f"{other}_block"))
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         asking, asked = rows[rows["asks"]], rows[~rows["asks"]]
@@ -310,13 +324,13 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
             break
     single = saved(_compare_members(members, pairs.where("NOT whole"), threshold), "member-links")
     labels = connected_components(pairs.where("whole").select("a", "b").unionAll(single.select("a", "b").distinct()))
-    sizes = members.groupBy("ball").agg(F.sum("copies").alias("size"), F.min("first").alias("first"))
+    sizes = members.groupBy("ball").agg(F.sum("copies").alias("size"), F.count(F.lit(1)).alias("n_members"), F.min("first").alias("first"))
     linked = (pairs.where("whole").join(sizes.select(F.col("ball").alias("b"), "size"), "b")
               .groupBy(F.col("a").alias("ball")).agg(F.sum("size").alias("others")))
     classes = (sizes.join(linked, "ball", "left").join(labels.withColumnRenamed("node", "ball"), "ball", "left")
-               .select("ball", (F.col("size") - 1 + F.coalesce("others", F.lit(0))).alias("links"), "first", F.coalesce("label", "ball").alias("label")))
+               .select("ball", "n_members", (F.col("size") - 1 + F.coalesce("others", F.lit(0))).alias("links"), "first", F.coalesce("label", "ball").alias("label")))
     smallest = classes.groupBy("label").agg(F.min("first").alias("component"))
-    found = (members.select("id", "vector", "ball").join(classes.join(smallest, "label").select("ball", "links", "component"), "ball")
+    found = (_at_members(members.select("id", "vector", "ball"), classes.join(smallest, "label").select("ball", "n_members", "links", "component"))
              .join(single.groupBy("id").agg(F.sum("n").alias("more")), "id", "left")
              .select("vector", (F.col("links") + F.coalesce("more", F.lit(0))).alias("n_links"), "component"))
     return _named(rows.where(usable).join(found, "vector").select("vec_id", "n_links", "component").unionAll(alone), recall)
