@@ -27,7 +27,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KEY = re.compile(r"(?<![A-Za-z0-9+/=])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
-ENDPOINT = re.compile(r"(?:https?|s3|wss?)://[^\s\"'<>]+|\b[a-z0-9.-]+\.amazonaws\.com\b")
+ENDPOINT = re.compile(r"(?:https?|s3|wss?)://[^\s\"'<>]+|(?<![a-z0-9.-])[a-z0-9.-]+\.amazonaws\.com\b")
 
 Span = tuple[int, int, str]
 
@@ -51,9 +51,9 @@ def find_spans(text: str | None) -> list[Span]:
     spans = assign + access + [(*m.span(), "hex") for m in HEX.finditer(text)]
     if access:
         scopes = [(start - SCOPE, end + SCOPE) for start, end, _ in access]
-        known = [(start, end) for start, end, _ in spans]
-        keys = [(*m.span(), "key") for m in KEY.finditer(text) if not any(a < m.end() and m.start() < b for a, b in known)]
-        keys = overlapping(keys, scopes)
+        keys = overlapping([(*m.span(), "key") for m in KEY.finditer(text)], scopes)
+        taken = {key for kind in BASE_KINDS for key in overlapping(keys, [(a, b) for a, b, k in spans if k == kind])}
+        keys = [key for key in keys if key not in taken]
         spans += keys
         complete = [(start - SCOPE, end + SCOPE) for start, end, _ in overlapping(sorted(access), [
             (start - SCOPE, end + SCOPE) for start, end, _ in sorted(keys + assign)])]
