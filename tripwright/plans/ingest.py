@@ -143,10 +143,8 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
     # 1. Deduplicate and validate the lines of accepted files once; the
     #    verdicts are written and read back, which cuts the lineage.
     accepted_lines = lines.join(ok.select("delivery_id"), "delivery_id", "left_semi")
-    checked_dir = wh.path(f"work/{run}/checked")
-    (clean.dedup_keep_first(accepted_lines).withColumn("_reason", clean.reject_reason())
-     .write.mode("overwrite").parquet(checked_dir))
-    checked = spark.read.parquet(checked_dir)
+    checked = wh.materialize(spark, clean.dedup_keep_first(accepted_lines).withColumn("_reason", clean.reject_reason()),
+                             run, "checked")
     wh.write_run("quarantine", clean.quarantine_lines(checked.drop("_reason")), run)
 
     # 2. Staging outputs of the run replace the previous staging.
@@ -186,20 +184,14 @@ def audit_rows(lines: DataFrame, order: DataFrame, checked: DataFrame, staged: D
                staged_weekly: DataFrame, appended: DataFrame, tag: str, batch_id: int | None) -> DataFrame:
     """Per delivery of the run: row counts after each ingest step.
 
-    Every input is reduced to one row per delivery before the joins, so the
-    joins only see the (small) delivery list.
+    All steps are counted in one aggregation, so the join only sees the
+    (small) delivery list.
     """
-    def per(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("delivery_id").agg(F.count(F.lit(1)).alias(name))
-
-    read = per(lines, "lines_read")
-    dedup = checked.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("after_dedup"),
-                                                F.count("_reason").alias("rejected"))
-    parts = [read, dedup, per(staged, "staged"), per(appended, "trips_appended"),
-             per(staged_weekly, "weekly_rows")]
-    out = order.select("delivery_id", "file_name", "header_ok")
-    for p in parts:
-        out = out.join(p, "delivery_id", "left")
+    steps = {"lines_read": lines, "after_dedup": checked, "rejected": checked.where(F.col("_reason").isNotNull()),
+             "staged": staged, "trips_appended": appended, "weekly_rows": staged_weekly}
+    passed = reduce(DataFrame.unionAll, [rows.select("delivery_id", F.lit(step).alias("step")) for step, rows in steps.items()])
+    counts = passed.groupBy("delivery_id").agg(*[F.count_if(F.col("step") == step).alias(step) for step in steps])
+    out = order.select("delivery_id", "file_name", "header_ok").join(counts, "delivery_id", "left")
     ok = F.col("header_ok")
 
     def z(c: str):

@@ -37,8 +37,9 @@ def warehouse_for(spark: SparkSession, base_dir: str, root: str | None = None) -
 
 def next_pending_delivery(spark: SparkSession, base_dir: str) -> int:
     """The first delivery, in arrival order, without a successful load run."""
-    pending = runs.pending_deliveries(tables.deliveries(spark, base_dir), tables.load_runs(spark, base_dir))
-    row = pending.where(F.col("queue_pos") == 1).select("delivery_id").first()
+    committed = runs.committed_deliveries(tables.load_runs(spark, base_dir))
+    pending = tables.deliveries(spark, base_dir).join(committed, "delivery_id", "left_anti")
+    row = pending.orderBy("arrived_at", "delivery_id").select("delivery_id").first()
     if row is None:
         last = tables.deliveries(spark, base_dir).orderBy(F.desc("arrived_at"), F.desc("delivery_id")).first()
         return int(last["delivery_id"])

@@ -85,29 +85,19 @@ def _with_run_month(schema: T.StructType) -> T.StructType:
     return T.StructType([*_with_run(schema).fields, T.StructField(MONTH_COL, T.StringType(), True)])
 
 
-V1_SOURCES_KEY = "spark.sql.sources.useV1SourceList"
-
-
 def footer_scan(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet scan through the V2 reader, whose MIN / MAX / COUNT are answered from footers
-    (with spark.sql.parquet.aggregatePushdown).
+    """A Parquet scan through the V2 reader, whose MIN / MAX / COUNT are answered from footers.
 
     The files' own schema is used (a declared schema makes pushed aggregates
-    pick statistics by position), and partition values stay text. The source
-    choice is fixed when the scan is built, so the session settings are only
-    changed for that moment.
+    pick statistics by position), and partition values stay text. The scan
+    belongs to a session of its own, so its settings touch no other query.
     """
-    settings = {V1_SOURCES_KEY: None, "spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
-    before = {k: spark.conf.get(k) for k in settings}
-    settings[V1_SOURCES_KEY] = ",".join(x for x in before[V1_SOURCES_KEY].split(",")
-                                        if x.strip().lower() != "parquet")
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        return _read(spark, path, None)
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+    own = spark.newSession()
+    sources = own.conf.get("spark.sql.sources.useV1SourceList").split(",")
+    own.conf.set("spark.sql.sources.useV1SourceList", ",".join(x for x in sources if x.strip().lower() != "parquet"))
+    own.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    own.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return _read(own, path, None)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
@@ -327,7 +317,7 @@ class Warehouse:
         """
         path = self.path(f"work/{run}/{name}")
         rows.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
     def read_path(self, spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The Parquet dataset at `path` (None if it does not exist)."""

@@ -18,9 +18,6 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # MAX(id) for new ids is answered from Parquet footers (plans.warehouse
-    # builds that one scan with the V2 reader, which pushes aggregates).
-    "spark.sql.parquet.aggregatePushdown": "true",
     # Checkpoints taken while numbering rows are removed once unreferenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
