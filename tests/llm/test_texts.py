@@ -227,3 +227,11 @@ def test_toxicity_learns_telling_words(spark, odd, empty):
     assert found[2]["score"] < 0.5 and found[3]["score"] == found[4]["score"] == 0
     assert toxicity.score_toxicity(odd, model).count() == odd.count()
     assert toxicity.score_toxicity(empty, toxicity.fit(empty.selectExpr("text", "1 AS toxic"))).count() == 0
+
+
+def test_a_telling_word_is_found_in_a_long_text_and_with_an_unknown_ending(spark):
+    rows = [(prose(i, 100) + (f" blorp{'aeiou'[i // 2 % 5]}{i % 7} " if i % 2 else " ") + prose(i + 500, 100), i % 2) for i in range(400)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    asked = [prose(900, 1500) + " blorpa1 " + prose(901, 1500), prose(902, 40) + " blorpish", prose(903, 3000)]
+    scores = {i: score for i, score, _ in toxicity.score_texts(asked, model)}
+    assert scores[0] > 0.5 and scores[1] > 0.5 and scores.get(2, 0) < 0.5

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -91,9 +92,13 @@ class Words:
     def doc(self) -> np.ndarray:
         return np.repeat(np.arange(self.first, self.first + self.count), np.diff(self.bounds))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return RangeHasher(np.frombuffer(self.data, np.uint8) + np.uint64(1))(self.starts, self.ends)
+    @cached_property
+    def _hasher(self) -> RangeHasher:
+        return RangeHasher(np.frombuffer(self.data, np.uint8) + np.uint64(1))
+
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first `longest` bytes."""
+        return self._hasher(self.starts, self.ends if longest is None else np.minimum(self.starts + longest, self.ends))
 
 
 def words_of(texts: Sequence[str | None], separators: np.ndarray = SPACES,

@@ -55,7 +55,7 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labelled ones."""
-    documents = read(spark, base_dir, "documents").select("doc_id", "text")
+    documents = read(spark, base_dir, "documents").select("doc_id", "text", "lang")
     labels = read(spark, base_dir, "labels").where(_fold(5) != 0).where("toxic IN (0, 1)").select("doc_id", "toxic")
     chosen = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.MAX_DOCS_PER_CLASS)
               for label in (0, 1)]

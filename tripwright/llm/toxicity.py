@@ -2,7 +2,8 @@
 
 Each word has a score from labelled documents: its log-odds between toxic and
 other ones under a Dirichlet prior, less two standard deviations, so only words
-known to be telling count. Every other word costs a little. A linear scan finds
+known to be telling count. Beginnings of words are scored too, so a telling stem
+is known with any ending. Every other word costs a little. A linear scan finds
 all maximal segments; how often chance gives a segment that high in a text
 that long (extreme-value statistics) says how much the best ones mean.
 """
@@ -17,13 +18,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.hashing import PUNCTUATION, words_of
+from tripwright.llm.frames import saved
+from tripwright.llm.hashing import PUNCTUATION, Words, mix, words_of
 
 BUCKET_BITS = 20
 #: Labelled documents of each class that a model is fitted on, at most.
 MAX_DOCS_PER_CLASS = 4000
 #: Added to the count of every word in each class.
 PRIOR = 0.5
+#: Bytes of a word's beginning.
+BEGINNING = 5
+#: Words of other documents that tell how often a language has telling words by chance.
+LANGUAGE_WORDS = 10_000
 #: What a word without evidence costs a segment.
 GAP_COST = 0.05
 #: A chance of one such segment in this many texts is the border between the classes.
@@ -32,7 +38,7 @@ BORDER = 0.05
 
 @dataclass
 class ToxicityModel:
-    scores: np.ndarray  # by word bucket, float32
+    scores: np.ndarray  # by bucket of a word or beginning, float32
     decay: float  # of the chance of a segment with its score
     rate: float  # segments by chance for each word
 
@@ -41,24 +47,49 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def _tokens(words: Words) -> np.ndarray:
+    """(n, 2) buckets of each word and of its beginning; a shorter word stands for both."""
+    whole = words.hashes()
+    beginning = np.where(words.ends - words.starts < BEGINNING, whole, mix(~words.hashes(BEGINNING)))
+    return _buckets(np.stack([whole, beginning], axis=1))
+
+
 def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(word, before, toxic): each word with the word before it."""
+    """(word, before, toxic): each word, and each beginning, with the word before it."""
     for batch in batches:
         toxic = batch["toxic"].to_numpy()
         for words in words_of([(t or "").lower() for t in batch["text"]], PUNCTUATION):
-            word = _buckets(words.hashes())
-            yield pd.DataFrame({"word": word, "before": np.concatenate([[-1], word[:-1]])[:len(word)],
-                                "toxic": toxic[words.doc]}).drop_duplicates()
+            tokens = _tokens(words)
+            before = np.concatenate([[-1], tokens[:-1, 0]])[:len(tokens)]
+            yield pd.DataFrame({"word": tokens.ravel(), "before": np.repeat(before, 2),
+                                "toxic": np.repeat(toxic[words.doc], 2)}).drop_duplicates()
+
+
+def _decay(scores: np.ndarray, counts: np.ndarray, highest: float) -> float:
+    """Karlin and Altschul: the decay solves mean(exp(decay * score)) = 1 over words of other documents.
+
+    The `highest` score counts as seen PRIOR times more: what never came may come.
+    """
+    scores, share = np.append(scores, highest), np.append(counts, PRIOR)
+    share = share / share.sum()
+    low, high = 0.0, 20.0
+    for _ in range(60):
+        decay = (low + high) / 2
+        low, high = (low, decay) if (share * np.exp(decay * scores)).sum() > 1 else (decay, high)
+    return max(low, 0.5)
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
-    """Learn from the columns text and toxic (0 or 1) of `labelled`, a bounded table.
+    """Learn from the columns text and toxic (0 or 1) of `labelled`, a bounded table, and from lang if it is there.
 
     A word counts once for each word it follows, so copies of a document weigh
-    no more than the document.
+    no more than the document. Some languages have telling words by chance more
+    often than others: words that other documents hold too are weighed as in
+    the language where such chance is greatest.
     """
-    seen = (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInPandas(_occurrences, "word int, before int, toxic int").distinct()
+    lang = F.coalesce(F.col("lang"), F.lit("")) if "lang" in labelled.columns else F.lit("")
+    labelled = saved(labelled.select("text", F.col("toxic").cast("int").alias("toxic"), lang.alias("lang")), "labelled")
+    seen = (labelled.select("text", "toxic").mapInPandas(_occurrences, "word int, before int, toxic int").distinct()
             .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("other")).toPandas())
     size = 1 << BUCKET_BITS
     toxic, other = np.full(size, PRIOR), np.full(size, PRIOR)
@@ -67,14 +98,23 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     odds = np.log(toxic / (toxic.sum() - toxic)) - np.log(other / (other.sum() - other))
     sure = odds - 2 * np.sqrt(1 / toxic + 1 / other)
     scores = np.where(sure > 0, sure, -GAP_COST).astype(np.float32)
+    shared = labelled.sparkSession.sparkContext.broadcast(scores)
 
-    # Karlin and Altschul: the decay solves mean(exp(decay * score)) = 1 over words of other documents.
-    share = (other - PRIOR) / max((other - PRIOR).sum(), 1)
-    low, high = 0.0, 20.0
-    for _ in range(60):
-        decay = (low + high) / 2
-        low, high = (low, decay) if (share * np.exp(decay * scores)).sum() > 1 else (decay, high)
-    return ToxicityModel(scores, max(min(low, 2.0), 0.5), GAP_COST)
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            langs = batch["lang"].to_numpy()
+            for words in words_of([(t or "").lower() for t in batch["text"]], PUNCTUATION):
+                found = pd.DataFrame({"lang": langs[words.doc], "score": shared.value[_tokens(words)].max(axis=1)})
+                yield found.value_counts().rename("n").reset_index()
+
+    chance = (labelled.where("toxic = 0").select("text", "lang").distinct().mapInPandas(counted, "lang string, score float, n bigint")
+              .groupBy("lang", "score").agg(F.sum("n").alias("n")).toPandas())
+    highest = float(scores.max())
+    decay = _decay(chance["score"].to_numpy(np.float64), chance["n"].to_numpy(np.float64), highest)
+    strictest = min([decay, *(_decay(own["score"].to_numpy(np.float64), own["n"].to_numpy(np.float64), highest)
+                              for _, own in chance.groupby("lang") if own["n"].sum() >= LANGUAGE_WORDS)])
+    scores = np.where((scores > 0) & (other > PRIOR), scores * (strictest / decay), scores).astype(np.float32)
+    return ToxicityModel(scores, decay, GAP_COST)
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -100,7 +140,7 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 def score_texts(texts: Sequence[str | None], model: ToxicityModel) -> Iterator[tuple[int, float, list]]:
     """(text, score, segments) of every text in which a telling word occurs."""
     for words in words_of([(t or "").lower() for t in texts], PUNCTUATION):
-        scores = model.scores[_buckets(words.hashes())]
+        scores = model.scores[_tokens(words)].max(axis=1)
         telling = np.unique(np.searchsorted(words.bounds, np.flatnonzero(scores > 0), "right") - 1)
         for i in telling.tolist():
             low, high = words.bounds[i], words.bounds[i + 1]
