@@ -235,3 +235,10 @@ def test_a_telling_word_is_found_in_a_long_text_and_with_an_unknown_ending(spark
     asked = [prose(900, 1500) + " blorpa1 " + prose(901, 1500), prose(902, 40) + " blorpish", prose(903, 3000)]
     scores = {i: score for i, score, _ in toxicity.score_texts(asked, model)}
     assert scores[0] > 0.5 and scores[1] > 0.5 and scores.get(2, 0) < 0.5
+
+
+def test_clean_documents_stay_beside_a_contaminated_one_with_their_id(spark):
+    item = prose(7, 40)
+    docs = [(None, item, "en"), (None, prose(8, 50), "en"), (3, item + " more", "en"), (3, prose(9, 50), "en"), (None, None, None)]
+    kept = decontaminate.drop_contaminated(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([docs[1], docs[3], docs[4]], SCHEMA).collect()))

@@ -117,16 +117,9 @@ def match_texts(texts: list[str | None], items: TestItems, min_coverage: float)
                 yield doc, item, coverage, tiles
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """One row per document and test item where the document covers enough of the item.
-
-    Columns: doc_id, item_id, coverage (share of the item's words), n_tiles and
-    tiles (first word in the document and in the item, words). Words are
-    lower-cased runs of letters and digits. Items of fewer than five words are
-    never found: they are too short to tell a copy from chance. Null texts have
-    no words. Benchmarks over BLOCK_CHARS are searched block by block.
-    """
-    spark = documents.sparkSession
+def _find(documents: DataFrame, benchmark: DataFrame, min_coverage: float) -> DataFrame:
+    """The rows of find_contamination with version, a hash of the document's text, as ids may repeat."""
+    spark, columns = documents.sparkSession, f"version bigint, {MATCHES}"
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text IS NOT NULL").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS)
@@ -139,21 +132,38 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, min_coverage:
             index = shared.value
             for batch in batches if len(index.seeds) else ():
                 ids = batch["doc_id"]
-                found = [(None if pd.isna(ids.iloc[doc]) else int(ids.iloc[doc]), index.ids[item], coverage, len(tiles),
+                versions = batch["version"]
+                found = [(int(versions.iloc[doc]), None if pd.isna(ids.iloc[doc]) else int(ids.iloc[doc]), index.ids[item], coverage, len(tiles),
                           [dict(zip(("word", "item_word", "length"), t)) for t in tiles])
                          for doc, item, coverage, tiles in match_texts(batch["text"].tolist(), index, min_coverage)]
-                yield pd.DataFrame(found, columns=["doc_id", "item_id", "coverage", "n_tiles", "tiles"]).astype(
+                yield pd.DataFrame(found, columns=["version", "doc_id", "item_id", "coverage", "n_tiles", "tiles"]).astype(
                     {"doc_id": "Int64", "item_id": "Int64"})
 
-        return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(scan, MATCHES)
+        return documents.select(F.xxhash64("text").alias("version"), F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(scan, columns)
 
-    result = spark.createDataFrame([], MATCHES)
+    result = spark.createDataFrame([], columns)
     for block in range(blocks):
         result = result.unionAll(search(block)) if block else search(block)
     return result
 
 
+def find_contamination(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """One row per document and test item where the document covers enough of the item.
+
+    Columns: doc_id, item_id, coverage (share of the item's words), n_tiles and
+    tiles (first word in the document and in the item, words). Words are
+    lower-cased runs of letters and digits. Items of fewer than five words are
+    never found: they are too short to tell a copy from chance. Null texts have
+    no words. Benchmarks over BLOCK_CHARS are searched block by block.
+    """
+    return _find(documents, benchmark, min_coverage).drop("version")
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`documents` without those that hold a test item (see find_contamination)."""
-    found = find_contamination(documents, benchmark).select(known_id().alias("found_id")).distinct()
-    return documents.join(found, known_id() == F.col("found_id"), "left_anti")
+    """`documents` without those that hold a test item (see find_contamination).
+
+    Other documents with the same id, or also without one, stay.
+    """
+    found = (_find(documents, benchmark, MIN_COVERAGE)
+             .select(known_id().alias("found_id"), F.col("version").alias("found_version")).distinct())
+    return documents.join(found, (known_id() == F.col("found_id")) & (F.xxhash64("text") == F.col("found_version")), "left_anti")
