@@ -135,3 +135,12 @@ def test_groups_of_near_copies_are_counted_exactly(spark, monkeypatch, spread):
     assert [g[::2] for g in got] == [w[::2] for w in want]
     assert sum(g[1] for g in got) >= neighbours.MIN_RECALL * sum(w[1] for w in want)
     assert all(g[1] <= w[1] for g, w in zip(got, want))
+
+
+def test_audit_sees_missed_pairs_beside_a_large_group(spark):
+    chance = np.random.default_rng(5)
+    base = chance.normal(size=(100, 64))
+    points = np.concatenate([base, base + chance.normal(size=(100, 64)) * 0.1, chance.normal(size=64) + chance.normal(size=(600, 64)) * 0.01])
+    members = spark.createDataFrame([(i, p.tolist(), min(i, 200)) for i, p in enumerate(points)], "id bigint, vector array<double>, ball bigint")
+    links = [(a, b, True) for i in range(50) for a, b in ((i, i + 100), (i + 100, i))]  # half of the pairs
+    assert neighbours._recall(members, spark.createDataFrame(links, "a bigint, b bigint, whole boolean"), 0.9) == pytest.approx(0.5)

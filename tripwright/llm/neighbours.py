@@ -1,6 +1,6 @@
 """Near-duplicate vectors, found by searching a flat graph of pruned neighbour lists.
 
-Vectors are dealt to the shards of their nearest pivots, two or more each, so
+Vectors are dealt to the shards of their nearest pivots, four or more each, so
 neighbours meet in at least one. Each shard links its vectors by robust
 pruning, and the lists that a vector got in different shards are united.
 Every vector is then looked up: a greedy walk from the medoids leads near it,
@@ -40,8 +40,10 @@ MIN_BALL = 20
 SPLITS = 64
 #: Radians by which angles may be off.
 MARGIN = 1e-6
+#: Shards of each vector, at first.
+OVERLAP = 4
 #: Lookups compared with all vectors, and the share of links that must be found.
-AUDITED, MIN_RECALL = 200, 0.9
+AUDITED, MIN_RECALL = 1000, 0.9
 
 
 BALLS = "id bigint, vector array<double>, radius double"
@@ -275,19 +277,34 @@ def _compare_members(members: DataFrame, pairs: DataFrame, threshold: float) ->
 
 
 def _recall(members: DataFrame, links: DataFrame, threshold: float) -> float:
-    """The share of a sample's links, by comparison with all vectors, that lie in one ball or in a pair of `links`."""
-    asked = members.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).select("id", "vector", "ball").toPandas()
+    """The share of a sample's links, by comparison with all vectors, that lie in one ball or in a pair of `links`.
+
+    The smaller of two shares: one of all links, which large groups decide, and
+    one of the links between balls, where a vector weighs less the more it has,
+    so that small groups count as much as large ones.
+    """
+    def sample(rows: DataFrame) -> pd.DataFrame:
+        return rows.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).select("id", "vector", "ball").toPandas()
+
+    anywhere = sample(members)
+    asked, n_any = pd.concat([anywhere, sample(members.where("id = ball"))], ignore_index=True), len(anywhere)
     queries, ids, balls = unit(asked["vector"]), asked["id"].to_numpy(), asked["ball"].to_numpy()
 
     def compared(batches):
         for batch in batches:
             row, query = np.nonzero((unit(batch["vector"]) @ queries.T >= threshold) & (batch["id"].to_numpy()[:, None] != ids))
-            yield pd.DataFrame({"a": balls[query], "b": batch["ball"].to_numpy()[row]}).value_counts().rename("n").reset_index()
+            yield pd.DataFrame({"query": query, "a": balls[query], "b": batch["ball"].to_numpy()[row]}).value_counts().rename("n").reset_index()
 
-    true = members.select("id", "vector", "ball").mapInPandas(compared, "a bigint, b bigint, n bigint")
-    found = F.when((F.col("a") == F.col("b")) | F.col("whole").isNotNull(), F.col("n"))
-    n, found = true.join(links, ["a", "b"], "left").agg(F.sum("n"), F.sum(found)).first()
-    return (found or 0) / n if n else 1.0
+    true = members.select("id", "vector", "ball").mapInPandas(compared, "query int, a bigint, b bigint, n bigint")
+    between = F.when(F.col("a") != F.col("b"), F.col("n")).otherwise(0)
+    missed = F.when((F.col("a") != F.col("b")) & F.col("whole").isNull(), F.col("n")).otherwise(0)
+    counts = (true.join(links, ["a", "b"], "left").groupBy("query")
+              .agg(F.sum("n").alias("n"), F.sum(between).alias("between"), F.sum(missed).alias("missed")).toPandas())
+    pooled = counts[counts["query"] < n_any]
+    single = counts[(counts["query"] >= n_any) & (counts["between"] > 0)]
+    weights = 1 / single["between"]
+    return float(min(1 - pooled["missed"].sum() / max(pooled["n"].sum(), 1),
+                     1 - (weights * single["missed"] / single["between"]).sum() / weights.sum() if len(single) else 1.0))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -295,7 +312,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
 
     n_links: other rows at a cosine of `threshold` or more; component_id: the
     smallest vec_id reachable over such links (nulls last); kept: whether that
-    is the row itself; recall: the audited share of links found. Equal vectors
+    is the row itself; recall: the audited share of links found, over all
+    links or with small groups counting as much as large ones, whichever is less. Equal vectors
     are searched for once and counted as often as they come, and told apart by
     a 64-bit hash, as a vec_id may repeat. Vectors that are null or zero, hold
     null or non-finite components, or have another length than most, link with
@@ -317,11 +335,13 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     pivots = choose_pivots(sample, min(MAX_PIVOTS, len(sample), -(-n // SHARD)))
     balls, moved = gather_balls(vectors, pivots, threshold)
     members = saved(vectors.join(moved, "id", "left").withColumn("ball", F.coalesce("ball", "id")), "members")
-    for overlap in (2, 4, 8):
+    overlap = OVERLAP
+    while True:
         pairs = saved(find_links(balls, pivots, overlap, threshold), "vector-links")
         recall = _recall(members, pairs, threshold)
         if recall >= MIN_RECALL or overlap >= len(pivots):
             break
+        overlap *= 2
     single = saved(_compare_members(members, pairs.where("NOT whole"), threshold), "member-links")
     labels = connected_components(pairs.where("whole").select("a", "b").unionAll(single.select("a", "b").distinct()))
     sizes = members.groupBy("ball").agg(F.sum("copies").alias("size"), F.count(F.lit(1)).alias("n_members"), F.min("first").alias("first"))
