@@ -242,3 +242,10 @@ def test_clean_documents_stay_beside_a_contaminated_one_with_their_id(spark):
     docs = [(None, item, "en"), (None, prose(8, 50), "en"), (3, item + " more", "en"), (3, prose(9, 50), "en"), (None, None, None)]
     kept = decontaminate.drop_contaminated(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
     assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([docs[1], docs[3], docs[4]], SCHEMA).collect()))
+
+
+def test_test_items_in_scripts_without_spaces_are_found():
+    items = ["河流的长度是多少公里？", "この橋は何年に建てられましたか", "แม่น้ำสายนี้ยาวเท่าไร", "one—two…three\u00a0four\u3000five «six»"]
+    index = decontaminate.index_items([1, 2, 3, 4], items)
+    texts = [f"前文{items[0]}后文", f"前の文。{items[1]}。", f"ก่อน{items[2]}หลัง", "so: one two three four five six, über", "河流很长"]
+    assert [(text, item, coverage) for text, item, coverage, _ in decontaminate.match_texts(texts, index, 0.8)] == [(i, i, 1.0) for i in range(4)]

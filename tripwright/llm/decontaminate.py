@@ -152,7 +152,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, min_coverage:
 
     Columns: doc_id, item_id, coverage (share of the item's words), n_tiles and
     tiles (first word in the document and in the item, words). Words are
-    lower-cased runs of letters and digits. Items of fewer than five words are
+    lower-cased runs of letters and digits; in scripts written without spaces
+    every character is one. Items of fewer than five words are
     never found: they are too short to tell a copy from chance. Null texts have
     no words. Benchmarks over BLOCK_CHARS are searched block by block.
     """

@@ -9,9 +9,10 @@ hashes wherever they stand. All arithmetic is modulo 2**64.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -67,10 +68,37 @@ def separator_table(separators: bytes) -> np.ndarray:
 
 #: Words split at white space only.
 SPACES = separator_table(b" \t\n\v\f\r")
-#: Words of letters and digits; every other ASCII character separates.
+#: Words of letters and digits; all other characters separate, and those of scripts without spaces are words of their own.
 PUNCTUATION = separator_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
+#: Scripts written without spaces: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF),
+            (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+SEPARATES, ALONE = 1, 2
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """SEPARATES, ALONE or 0 for every character that isn't ASCII."""
+    kinds = np.zeros(0x200000, dtype=np.uint8)
+    for low, high in UNSPACED:
+        kinds[low:high + 1] = ALONE
+    kinds[[c for c in range(0x80, 0x20000) if unicodedata.category(chr(c))[0] in "PSZ" or c in (0x85, 0x200B, 0xFEFF)]] = SEPARATES
+    return kinds
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, bytes, kind) of every character of UTF-8 text that isn't ASCII."""
+    at = np.flatnonzero(data >= 0xC0)
+    first = data[at].astype(np.int64)
+    width = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x7F >> width)
+    for k in (1, 2, 3):
+        code = np.where(k < width, code << 6 | data[np.minimum(at + k, len(data) - 1)] & 0x3F, code)
+    return at, width, _kinds()[code]
+
+
 @dataclass
 class Words:
     """Words of the texts first .. first + count - 1 of a batch.
@@ -120,8 +148,16 @@ def _split(first: int, parts: list[bytes], separators: np.ndarray) -> Words:
     data = b"\n".join(parts)
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = ~separators[np.frombuffer(data, np.uint8)]
+    cuts = np.zeros(0, dtype=np.int64)
+    if separators[ord(".")]:  # not only white space
+        at, width, kind = _wide_characters(np.frombuffer(data, np.uint8))
+        for k in range(4):
+            inside[1 + at[(kind == SEPARATES) & (k < width)] + k] = 0
+        alone = kind == ALONE
+        cuts = np.unique(np.concatenate([at[alone], (at + width)[alone]]))
+        cuts = cuts[(inside[cuts] == 1) & (inside[cuts + 1] == 1)]
     edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = np.sort(np.concatenate([edges[::2], cuts])), np.sort(np.concatenate([edges[1::2], cuts]))
     begins = np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts])])
     return Words(first, len(parts), data, starts, ends, np.searchsorted(starts, begins), begins[:-1])
 
