@@ -249,3 +249,8 @@ def test_test_items_in_scripts_without_spaces_are_found():
     index = decontaminate.index_items([1, 2, 3, 4], items)
     texts = [f"前文{items[0]}后文", f"前の文。{items[1]}。", f"ก่อน{items[2]}หลัง", "so: one two three four five six, über", "河流很长"]
     assert [(text, item, coverage) for text, item, coverage, _ in decontaminate.match_texts(texts, index, 0.8)] == [(i, i, 1.0) for i in range(4)]
+
+
+def test_texts_stay_if_no_document_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "the hill", None), (2, "über", None), (3, "12 !?", None), (4, None, None)], SCHEMA)
+    assert sorted(r["doc_id"] for r in language.keep_identified(docs, language.fit(docs)).collect()) == [1, 2]

@@ -156,7 +156,12 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of `documents` whose language is recognised with at least `min_score`."""
+    """The rows of `documents` whose language is recognised with at least `min_score`.
+
+    A model without languages can't tell texts apart: all that hold letters stay.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = free_name(documents, "found")
     return (documents.withColumn(found, scorer(documents.sparkSession, model)("text"))
             .where(f"{found}.score >= {min_score}").drop(found))
