@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import decontaminate, language, lines, neighbours, packing, pages, passages, secrets, simhash, toxicity
+from tripwright.llm import (centroids, decontaminate, fill_middle, language, lines, neighbours, packing, pages, passages, secrets, simhash,
+                            toxicity, url_filter)
 from tripwright.llm.frames import read
 
 TOKENIZER = "byte_bpe_50k.json"
 
+#: Which addresses to read, by host and beginning of the path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def tokenizer_file() -> str:
     """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -97,3 +101,24 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     found = read(spark, base_dir, "pages")
     return pages.extract_main_text(found, pages.fit(found)).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def page_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the address of every page is allowed, by rule or by its words."""
+    return url_filter.filter_urls(read(spark, base_dir, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "score", "words")
+
+
+def documents_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the result and of the text restored from it."""
+    found = fill_middle.fill_in_middle(read(spark, base_dir, "documents"))
+    restored = fill_middle.restore(F.col("text"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding, with its distance and a digest of the centroid."""
+    found = centroids.cluster_vectors(read(spark, base_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
