@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -211,6 +213,19 @@ def slow_segments(scores):
     return slow_segments(scores[:i]) + [(i, j)] + [(a + j, b + j) for a, b in slow_segments(scores[j:])]
 
 
+def test_segments_take_linear_time():
+    def seconds(n):
+        scores = np.where(np.arange(2 * n) % 2, -1.0 - np.arange(2 * n) / n, 1.0)  # each sum before a word is below all earlier ones
+        times = []
+        for _ in range(3):
+            began = time.perf_counter()
+            assert len(toxicity.segments(scores)) == n
+            times.append(time.perf_counter() - began)
+        return min(times)
+
+    assert seconds(80_000) < 8 * seconds(20_000)  # 16 times if each word looked at all earlier ones
+
+
 def test_segments_are_the_maximal_ones():
     import numpy as np
     for seed in range(50):

@@ -118,23 +118,24 @@ def fit(labelled: DataFrame) -> ToxicityModel:
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal segments (start, end, score) of a sequence, in one pass (Ruzzo and Tompa)."""
+    """All maximal segments (start, end, score) of a sequence, in linear time (Ruzzo and Tompa)."""
     # Words between two positive ones only matter by their sum.
     places = np.flatnonzero(scores > 0)
     sums = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-    stack: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
-    for place in places.tolist():
-        start, end, left, right = place, place + 1, sums[place], sums[place + 1]
+    # start, end, sum before, sum after, and the place in the stack of the last one below with a smaller sum before (or -1)
+    stack: list[tuple[int, int, float, float, int]] = []
+    for place, left, right in zip(places.tolist(), sums[places].tolist(), sums[places + 1].tolist()):
+        start, below = place, len(stack) - 1
         while True:
-            j = len(stack) - 1
-            while j >= 0 and stack[j][2] >= left:
-                j -= 1
-            if j < 0 or stack[j][3] >= right:
+            while below >= 0 and stack[below][2] >= left:
+                below = stack[below][4]
+            if below < 0 or stack[below][3] >= right:
                 break
-            start, left = stack[j][0], stack[j][2]
-            del stack[j:]
-        stack.append((start, end, left, right))
-    return [(start, end, float(right - left)) for start, end, left, right in stack]
+            start, _, left, _, lower = stack[below]  # joins that one, and all above it
+            del stack[below:]
+            below = lower
+        stack.append((start, place + 1, left, right, below))
+    return [(start, end, right - left) for start, end, left, right, _ in stack]
 
 
 def score_texts(texts: Sequence[str | None], model: ToxicityModel) -> Iterator[tuple[int, float, list]]:
