@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,7 +22,6 @@ needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="
 @needs_tokenizer
 def test_word_ids_are_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     with open(tokenizer_file(), encoding="utf-8") as file:
         words = packing.WordIds(packing.load_encoding(file.read()))
     chance = random.Random(3)
@@ -109,6 +110,10 @@ def test_vector_links_match_brute_force(spark):
         label = np.where(near, label, len(points)).min(axis=1)
     assert [found[i]["component_id"] for i in range(len(points))] == label.tolist()
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in bad)
+    mixed = [*rows[:50], (30, [1.0, 0.0]), (40, [2.0, 0.1]), (41, [0.0, 1.0])]  # two lengths in one table
+    got = neighbours.near_duplicate_vectors(spark.createDataFrame(mixed, "vec_id bigint, embedding array<double>")).collect()
+    assert len(got) == 53
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in got} >= {(30, 1, 30), (40, 1, 30), (41, 0, 41)}
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert neighbours.near_duplicate_vectors(empty).count() == 0
 
@@ -144,3 +149,13 @@ def test_audit_sees_missed_pairs_beside_a_large_group(spark):
     members = spark.createDataFrame([(i, p.tolist(), min(i, 200)) for i, p in enumerate(points)], "id bigint, vector array<double>, ball bigint")
     links = [(a, b, True) for i in range(50) for a, b in ((i, i + 100), (i + 100, i))]  # half of the pairs
     assert neighbours._recall(members, spark.createDataFrame(links, "a bigint, b bigint, whole boolean"), 0.9) == pytest.approx(0.5)
+
+
+def test_memory_of_a_shard_grows_with_its_rows_only():
+    points = neighbours.unit(pd.Series(list(np.random.default_rng(6).normal(size=(6000, 64)))))
+    tracemalloc.start()
+    lists = neighbours.prune(points)
+    neighbours.search(points, lists, np.zeros(len(points)), 0.9)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 150e6  # one full similarity matrix has 288 MB

@@ -17,6 +17,8 @@ only the numbers of links are passed on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,6 +40,8 @@ ENTRIES = 16
 MIN_BALL = 20
 #: Joins deal the members of a ball to this many groups.
 SPLITS = 64
+#: Rows of a similarity matrix, and pairs of a search, that are held at a time.
+ROWS, PAIRS = 256, 50_000
 #: Radians by which angles may be off.
 MARGIN = 1e-6
 #: Shards of each vector, at first.
@@ -70,27 +74,32 @@ def prune(points: np.ndarray) -> np.ndarray:
     """(n, DEGREE) neighbour lists by robust pruning, filled up with the point itself.
 
     The nearest candidate is kept, and rules out those that it is much closer
-    to than the point is; then the nearest one left, and so on.
+    to than the point is; then the nearest one left, and so on. Only a few rows
+    of the similarity matrix exist at a time.
     """
     n = len(points)
-    near = points @ points.T
-    own = np.arange(n)
-    near[own, own] = -2
+    anywhere = np.random.default_rng(0).integers(0, n, (n, ANYWHERE))
     k = min(NEAREST, n - 1)
-    candidates = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.zeros((n, 0), dtype=np.int64)
-    candidates = np.concatenate([candidates, np.random.default_rng(0).integers(0, n, (n, ANYWHERE))], axis=1)
-    far = 1 - near[own[:, None], candidates]
-    order = np.argsort(far, axis=1, kind="stable")
-    candidates, far = np.take_along_axis(candidates, order, 1), np.take_along_axis(far, order, 1)
-    alive = candidates != own[:, None]
-    lists = np.repeat(own[:, None], DEGREE, axis=1)
-    for i in range(DEGREE):
-        first = alive.argmax(axis=1)
-        some = alive[own, first]
-        kept = np.where(some, candidates[own, first], own)
-        lists[:, i] = kept
-        alive &= (SLACK * (1 - near[kept[:, None], candidates]) > far) | ~some[:, None]
-        alive[own, first] = False
+    lists = np.repeat(np.arange(n)[:, None], DEGREE, axis=1)
+    for low in range(0, n, ROWS):
+        own = np.arange(low, min(low + ROWS, n))
+        here = np.arange(len(own))
+        near = points[own] @ points.T
+        near[here, own] = -2
+        candidates = np.argpartition(near, n - k, axis=1)[:, n - k:] if k else np.zeros((len(own), 0), dtype=np.int64)
+        candidates = np.concatenate([candidates, anywhere[own]], axis=1)
+        far = 1 - np.take_along_axis(near, candidates, 1)
+        order = np.argsort(far, axis=1, kind="stable")
+        candidates, far = np.take_along_axis(candidates, order, 1), np.take_along_axis(far, order, 1)
+        alive = candidates != own[:, None]
+        for i in range(DEGREE):
+            first = alive.argmax(axis=1)
+            some = alive[here, first]
+            kept = np.where(some, candidates[here, first], own)
+            lists[own, i] = kept
+            to_kept = np.einsum("rd,rcd->rc", points[kept], points[candidates])
+            alive &= (SLACK * (1 - to_kept) > far) | ~some[:, None]
+            alive[here, first] = False
     return lists
 
 
@@ -100,7 +109,7 @@ def gather(points: np.ndarray, radii: np.ndarray, threshold: float) -> list[tupl
     radii: those of points that are balls themselves.
     """
     widest = np.arccos(threshold) / 2 - MARGIN
-    near = points @ points.T >= threshold
+    near = np.concatenate([points[i:i + ROWS] @ points.T >= threshold for i in range(0, len(points), ROWS)])
     free = np.ones(len(points), dtype=bool)
     sizes = near.sum(axis=1)
     balls = []
@@ -142,29 +151,33 @@ def search(points: np.ndarray, lists: np.ndarray, radii: np.ndarray, threshold:
         moving, choice, near, steps = moving[better], choice[better], near[better], steps[better]
         at[moving], best[moving] = steps[np.arange(len(moving)), choice], near[np.arange(len(moving)), choice]
 
-    seen = np.zeros((n, n), dtype=bool)
-    seen[own, own] = True
-    query, node = np.concatenate([own, own]), np.concatenate([at, own])
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    first = True
-    while len(query):
-        if first:  # where the walks ended, and the neighbours of each query's own place
-            pairs = np.unique(np.concatenate([query * n + node, (own[:, None] * n + np.where(
-                lists >= 0, lists, own[:, None])).ravel()]))
-            first = False
-        else:
-            steps = lists[node]
-            pairs = np.unique((query[:, None] * n + np.where(steps >= 0, steps, node[:, None])).ravel())
-        query, node = np.divmod(pairs, n)
-        new = ~seen[query, node]
-        query, node = query[new], node[new]
-        seen[query, node] = True
-        near = np.concatenate([np.zeros(0), *(np.einsum("pd,pd->p", points[query[i:i + 100_000]], points[node[i:i + 100_000]])
-                                              for i in range(0, len(query), 100_000))])
-        wider = radii[query] + radii[node]
-        close = near >= np.where(wider > 0, np.cos(np.minimum(np.arccos(threshold) + wider + MARGIN, np.pi)), threshold)
-        query, node = query[close], node[close]
-        found.append((query, node, near[close]))
+    for low in range(0, n, ROWS):
+        queries = own[low:low + ROWS]
+        seen = np.zeros(len(queries) * n, dtype=bool)  # by query and point
+        seen[(queries - low) * n + queries] = True
+        # From where the walks ended and from each query's own place, over all points within the range.
+        query, node = np.concatenate([queries, queries]), np.concatenate([at[queries], queries])
+        new = [np.unique((at[queries] + (queries - low) * n)[at[queries] != queries])]
+        seen[new[0]] = True
+        while len(query):
+            for i in range(0, len(query), PAIRS):
+                steps = lists[node[i:i + PAIRS]]
+                pairs = ((query[i:i + PAIRS, None] - low) * n + np.where(steps >= 0, steps, query[i:i + PAIRS, None])).ravel()
+                new.append(np.unique(pairs[~seen[pairs]]))
+                seen[new[-1]] = True
+            wave = []
+            for pairs in new:
+                for i in range(0, len(pairs), PAIRS):
+                    query, node = np.divmod(pairs[i:i + PAIRS], n)
+                    query += low
+                    near = np.einsum("pd,pd->p", points[query], points[node])
+                    wider = radii[query] + radii[node]
+                    close = near >= np.where(wider > 0, np.cos(np.minimum(np.arccos(threshold) + wider + MARGIN, np.pi)), threshold)
+                    wave.append((query[close], node[close], near[close]))
+            found += wave
+            query, node = (np.concatenate([np.zeros(0, np.int64), *(w[i] for w in wave)]) for i in range(2))
+            new = []
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -315,22 +328,26 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     is the row itself; recall: the audited share of links found, over all
     links or with small groups counting as much as large ones, whichever is less. Equal vectors
     are searched for once and counted as often as they come, and told apart by
-    a 64-bit hash, as a vec_id may repeat. Vectors that are null or zero, hold
-    null or non-finite components, or have another length than most, link with
-    nothing.
+    a 64-bit hash, as a vec_id may repeat. Vectors of different lengths don't link, so each
+    length that occurs is searched by itself. Vectors that are null or zero, or hold
+    null or non-finite components, link with nothing.
     """
     rows = embeddings.select(known_id("vec_id").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     usable = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                         & F.exists("vector", lambda x: x != 0), F.lit(False))
-    sized = rows.where(usable).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sized["size"] if sized else 0
-    usable = usable & (F.size("vector") == size)
-    alone = rows.where(~usable).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component"))
-    vectors = saved(rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    sizes = rows.where(usable).groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
+    sizes = [r["size"] for r in sizes]  # a table holds the vectors of a few models
+    searched = usable & F.size("vector").isin(sizes)
+    alone = rows.where(~searched).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component"))
+    return reduce(DataFrame.unionAll, [_links_of_length(rows.where(usable & (F.size("vector") == size)), threshold) for size in sizes],
+                  _named(alone, 1.0))
+
+
+def _links_of_length(rows: DataFrame, threshold: float) -> DataFrame:
+    """near_duplicate_vectors of rows (vec_id, vector) whose vectors are usable and equally long."""
+    vectors = saved(rows.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
                     .withColumn("id", F.xxhash64("vector")), "vectors")
     n = vectors.count()
-    if not n:
-        return _named(alone, 1.0)
     sample = unit(vectors.orderBy("id").limit(SAMPLE).select("vector").toPandas()["vector"])
     pivots = choose_pivots(sample, min(MAX_PIVOTS, len(sample), -(-n // SHARD)))
     balls, moved = gather_balls(vectors, pivots, threshold)
@@ -353,7 +370,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     found = (_at_members(members.select("id", "vector", "ball"), classes.join(smallest, "label").select("ball", "n_members", "links", "component"))
              .join(single.groupBy("id").agg(F.sum("n").alias("more")), "id", "left")
              .select("vector", (F.col("links") + F.coalesce("more", F.lit(0))).alias("n_links"), "component"))
-    return _named(rows.where(usable).join(found, "vector").select("vec_id", "n_links", "component").unionAll(alone), recall)
+    return _named(rows.join(found, "vector").select("vec_id", "n_links", "component"), recall)
 
 
 def _named(found: DataFrame, recall: float) -> DataFrame:

@@ -38,27 +38,29 @@ PIECES = ("doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint,
 
 
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE encoding of a tokenizer file's JSON text; special tokens are ordinary text."""
+    """The byte-level BPE encoding of a tokenizer file's JSON text, with its special tokens."""
     config = json.loads(vocabulary)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
-    special = {token["content"] for token in config.get("added_tokens", ())}
+    special = {token["content"]: token["id"] for token in config.get("added_tokens", ())}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in config["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class WordIds(dict):
     """Token ids (little-endian 32-bit) of a space and a word without spaces, by word.
 
     A single space before another character starts a token, so the ids of a
-    text are those of its words in turn.
+    text are those of its words in turn. Special tokens written out in a text
+    have their own ids, and part it.
     """
 
     def __init__(self, encoding: tiktoken.Encoding):
         super().__init__()
         self.encoding = encoding
+        self.special = re.compile("|".join(sorted(map(re.escape, encoding.special_tokens_set), key=len, reverse=True)) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -70,6 +72,14 @@ class WordIds(dict):
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def of_text(self, text: str) -> bytes:
+        parts, at = [], 0
+        for found in self.special.finditer(text):
+            parts += [self.of_plain(text[at:found.start()]), array("I", [self.encoding.encode_single_token(found[0])]).tobytes()]
+            at = found.end()
+        return b"".join([*parts, self.of_plain(text[at:])]) if parts else self.of_plain(text)
+
+    def of_plain(self, text: str) -> bytes:
+        """The ids of a text without special tokens."""
         if SPACE_RUN.search(text):
             return self.ids(text)
         words = text.split(" ")
