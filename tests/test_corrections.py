@@ -56,7 +56,7 @@ def test_a_retracted_delivery_leaves_no_trace(spark, sf001):
     assert spark_rows(wh.trips(spark), TRIP_COLS) == spark_rows(without.trips(spark), TRIP_COLS)
     ids = wh.trips(spark).select("id")
     assert ids.count() == ids.distinct().count()
-    weeks = spark.read.parquet(wh.weekly_dir)
+    weeks = wh.weekly(spark)
     from tripwright.operators.weekly import rebuild_weekly_counts
     assert spark_rows(weeks, WEEKLY_KEY) == spark_rows(rebuild_weekly_counts(without.trips(spark)), WEEKLY_KEY)
     assert spark_rows(wh.source_pairs(spark)) == spark_rows(without.source_pairs(spark))

@@ -130,9 +130,9 @@ def test_a_failed_resume_is_logged_and_tried_again(spark, sf0001, tmp_path, monk
     log = {r["delivery_id"]: r for r in Warehouse(root).runs(spark).collect()}
     assert log and all(r["status"] == "failed" and "division" in r["message"] and r["finished_at"] >= r["started_at"] for r in log.values())
     loads.resume_after_stop(spark, sf0001, root)
-    again = [r for r in Warehouse(root).runs(spark).collect() if r["status"] != "failed"]
+    again = [r for r in Warehouse(root).runs(spark).collect() if r["attempt"] > log[r["delivery_id"]]["attempt"]]
     assert {r["delivery_id"]: r["attempt"] for r in again} == {d: r["attempt"] + 1 for d, r in log.items()}
-    assert {r["status"] for r in again} == {"success"}
+    assert {(r["status"], r["message"]) for r in again} == {("success", None), ("failed", "bad_columns")}
 
 
 def test_outstanding_files_load_once_and_failed_ones_stay(spark, tmp_path):

@@ -113,16 +113,17 @@ def test_staging_files_are_bounded_and_dated(spark, sf001, tmp_path):
     assert_same(out, sf001, sql)
 
 
-def test_max_trip_id_from_footers_equals_a_scan(spark, sf001):
+def test_reserved_ids_continue_the_stored_ones(spark, sf001):
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import functions as F
 
     from tripwright.session import scratch_dir
-    wh = loads.warehouse_for(spark, sf001, scratch_dir(spark, "maxid"))
-    seed_max = tables.warehouse_trips(spark, sf001).agg(F.max("id")).first()[0]
-    assert wh.max_trip_id(spark) == seed_max
-    ingest.load_deliveries(spark, tables.trip_rows(spark, sf001), tables.deliveries(spark, sf001), wh, run="r1")
-    assert wh.max_trip_id(spark) == wh.trips(spark).agg(F.max("id")).first()[0]
-    assert wh.max_trip_id(spark, exclude_run="r1") == seed_max
+    wh = loads.warehouse_for(spark, sf001, scratch_dir(spark, "ids"))
+    top = tables.warehouse_trips(spark, sf001).agg(F.max("id")).first()[0]
+    with ThreadPoolExecutor(4) as pool:  # writers at the same time
+        firsts = list(pool.map(lambda _: wh.reserve_ids(spark, "trips", 10), range(8)))
+    assert sorted(firsts) == [top + 10 * i for i in range(8)]
 
 
 def test_warehouse_tables_can_be_queried_with_sql(spark, sf001):

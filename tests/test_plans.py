@@ -60,7 +60,8 @@ def test_a_load_reads_only_the_months_it_touches(spark, sf001):
     from tripwright.session import scratch_dir
     wh = loads.warehouse_for(spark, sf001, scratch_dir(spark, "months"))
     load_deliveries(spark, tables.trip_rows(spark, sf001), tables.deliveries(spark, sf001), wh)
-    df = wh.trips(spark, exclude_run="next", months=["2025-02"])
+    df = wh.trips(spark, months=["2025-02"])
     plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert "PartitionFilters: [isnotnull(load_run" in plan and "trip_month" in plan
+    files = [f for f in df.inputFiles() if "load_run=" in f]
+    assert files and all("trip_month=2025-02" in f for f in files)
     assert "GreaterThanOrEqual(datetime,2025-02-01T00:00)" in plan

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.operators import clean, merge, runs, weekly
-from tripwright.operators.ids import max_id, with_surrogate_ids
+from tripwright.operators.ids import with_surrogate_ids
 from tripwright.plans.cleaning import CLEAN_TRIPS_SQL, FIRST_LINES_SQL, clean_sql, reason_sql
 from tripwright.plans.ingest import accepted_deliveries, first_holder, load_deliveries, staged_months
-from tripwright.plans.loads import ACCEPTED_SQL, BACKFILL_DELIVERIES_SQL, backfill_sql, warehouse_for
-from tripwright.plans.warehouse import Warehouse
+from tripwright.plans.loads import ACCEPTED_SQL, BACKFILL_DELIVERIES_SQL, backfill_sql, commit_or_fail, warehouse_for
+from tripwright.plans.warehouse import SEEDS, Warehouse
 from tripwright.schemas import TEXT_MAX_LEN, TRIP_COLS, TRIP_KEY, WEEKLY_KEY
 from tripwright.sources import tables
 
@@ -46,24 +46,26 @@ def reload_quarantined(spark: SparkSession, lines: DataFrame, wh: Warehouse, reg
     lines: the raw lines that the quarantined ones came from. Recovered lines
     leave the quarantine, the others stay.
     """
-    run = uuid.uuid4().hex
-    held = wh.quarantine(spark).select("seq")
-    checked = clean.normalize_null_tokens(lines.join(held, "seq", "left_semi")).withColumn(
+    run, base = uuid.uuid4().hex, wh.begin(spark)
+    held = wh.quarantine(spark, base)
+    checked = clean.normalize_null_tokens(lines.join(held.select("seq"), "seq", "left_semi")).withColumn(
         "_reason", clean.reject_reason(region_limit=region_limit))
     good = checked.where(F.col("_reason").isNull())
     staged = wh.materialize(spark, good.select("seq", "delivery_id", *clean.to_clean_columns(good)), run, "recovered")
 
-    stored = wh.trips(spark, months=staged_months(staged))
-    new = wh.materialize(spark, merge.trips_to_append(staged, stored, probe=True), run, "new_trips")
-    numbered = with_surrogate_ids(new, wh.max_trip_id(spark), order=["first_seq"], ordered=True)
-    wh.write_trips(numbered.select(F.lit(None).cast("bigint").alias("delivery_id"), "id", *TRIP_COLS), run)
+    stored = wh.trips(spark, staged_months(staged), base)
+    # A trip belongs to the delivery of its first line.
+    carriers = staged.select(F.col("seq").alias("first_seq"), "delivery_id")
+    new = wh.materialize(spark, merge.trips_to_append(staged, stored, probe=True).join(carriers, "first_seq"), run, "new_trips")
+    numbered = with_surrogate_ids(new, wh.reserve_ids(spark, "trips", new.count()), order=["first_seq"], ordered=True)
+    wh.write_trips(numbered.select("delivery_id", "id", *TRIP_COLS), run)
 
-    stored_weekly = wh.weekly(spark)
-    partial = merge.new_weekly_rows(weekly.staged_weekly_counts(staged), stored_weekly).select(*WEEKLY_KEY).distinct()
+    partial = merge.new_weekly_rows(weekly.staged_weekly_counts(staged), wh.weekly(spark, base)).select(*WEEKLY_KEY).distinct()
     partial = wh.materialize(spark, partial, run, "new_weekly")
-    wh.write_run("weekly", with_surrogate_ids(partial, max_id(stored_weekly), order=WEEKLY_KEY, ordered=True), run)
+    wh.write_run("weekly", with_surrogate_ids(partial, wh.reserve_ids(spark, "weekly", partial.count()), order=WEEKLY_KEY, ordered=True), run)
 
-    wh.release_quarantined(spark, staged.select("seq"), run)
+    wh.write_run("quarantine", held.join(staged.select("seq"), "seq", "left_anti").select(*held.columns), run)
+    commit_or_fail(spark, wh, run, base, {"quarantine": list(base.of("quarantine"))})
     appended = wh.appended_trips(spark, run).select(*TRIP_COLS)
     wh.remove_work(spark, run)
     return appended
@@ -77,9 +79,10 @@ def reload_quarantined_trips(spark: SparkSession, base_dir: str, region_limit: i
     """
     wh = warehouse_for(spark, base_dir, root)
     lines = tables.trip_rows(spark, base_dir)
-    if wh.table_rows(spark, "quarantine") is None:
-        ok = accepted_deliveries(tables.deliveries(spark, base_dir)).where("header_ok").select("delivery_id")
-        wh.write_run("quarantine", clean.quarantine_bad_rows(lines.join(ok, "delivery_id", "left_semi")), uuid.uuid4().hex)
+    if not wh.begin(spark).of("quarantine"):
+        ok, run = accepted_deliveries(tables.deliveries(spark, base_dir)).where("header_ok").select("delivery_id"), uuid.uuid4().hex
+        wh.write_run("quarantine", clean.quarantine_bad_rows(lines.join(ok, "delivery_id", "left_semi")), run)
+        wh.commit(spark, run)
     return reload_quarantined(spark, lines, wh, region_limit)
 
 
@@ -91,18 +94,23 @@ def retract(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Wa
     a NULL in their key never kept another out, so nothing takes their place.
     The weekly table is replaced by true totals of the corrected warehouse.
     """
-    run = uuid.uuid4().hex
-    removed = wh.materialize(spark, wh.appended_trips(spark).where(F.col("delivery_id") == delivery_id), run, "removed")
+    run, base = uuid.uuid4().hex, wh.begin(spark)
+    removed = wh.materialize(spark, wh.all_trips(spark, at=base).where(F.col("delivery_id") == delivery_id), run, "removed")
+    months = staged_months(removed)
     ok = accepted_deliveries(deliveries.where(F.col("delivery_id") != delivery_id)).where("header_ok").select("delivery_id", "arrival_pos")
     others = (clean.clean_trips(lines.join(ok, "delivery_id", "left_semi"))
               .join(removed.select(*TRIP_KEY).distinct(), TRIP_KEY, "left_semi").join(ok, "delivery_id"))
     heirs = others.groupBy("delivery_id", "arrival_pos", *TRIP_COLS).agg(F.min("seq").alias("first_seq"))
     added = wh.materialize(spark, first_holder(heirs, TRIP_KEY), run, "added")
-
-    numbered = with_surrogate_ids(added, wh.max_trip_id(spark), order=["arrival_pos", "first_seq"], ordered=True)
-    wh.write_trips(numbered.select("delivery_id", "id", *TRIP_COLS), run)
-    wh.remove_delivery(spark, delivery_id, run)
-    wh.overwrite_weekly(with_surrogate_ids(weekly.rebuild_weekly_counts(wh.trips(spark)), 0, order=WEEKLY_KEY))
+    numbered = with_surrogate_ids(added, wh.reserve_ids(spark, "trips", added.count()), order=["arrival_pos", "first_seq"], ordered=True)
+
+    # Only the folders that hold trips of the delivery are written anew.
+    held = wh.parts_with(spark, base, months, F.col("delivery_id") == delivery_id)
+    kept = wh.all_trips(spark, at=base, parts=held, with_seeds=False).where(~F.col("delivery_id").eqNullSafe(F.lit(delivery_id)))
+    wh.write_trips(kept.unionByName(numbered.select("delivery_id", "id", *TRIP_COLS)), run)
+    others = wh.all_trips(spark, at=base, parts=[p for p in base.of("trips") if p not in held]).unionByName(wh.appended_trips(spark, run))
+    wh.write_run("weekly", with_surrogate_ids(weekly.rebuild_weekly_counts(others), 0, order=WEEKLY_KEY), run)
+    commit_or_fail(spark, wh, run, base, {"trips": held, "source_pairs": held, "weekly": [*base.of("weekly"), SEEDS]})
     columns = ["delivery_id", *TRIP_COLS]
     return (removed.select(F.lit("removed").alias("change"), *columns)
             .unionAll(added.select(F.lit("added").alias("change"), *columns)))

@@ -14,6 +14,10 @@ result equals loading them one after another:
 * weekly partial counts follow the same rule on (region, week, count);
 * one audit row per delivery records the row counts of every step.
 
+All of it becomes visible at once, by a commit after the last write. If another
+load committed in the meantime, what it added is taken into account first, so
+loads may run at the same time.
+
 "Earliest delivery per key" is an aggregation (min of the arrival position
 per key, partially aggregated map-side), joined back to the staged rows; no
 delivery is processed in a driver loop, and no key group is gathered in one
@@ -24,7 +28,10 @@ and read back, which cuts lineage and makes every step restartable.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,11 +39,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.operators import clean, merge, weekly
-from tripwright.operators.ids import max_id, with_surrogate_ids
+from tripwright.operators.ids import with_surrogate_ids
 from tripwright.operators.quality import arrival_order, validate_delivery_headers
-from tripwright.plans.warehouse import Warehouse
+from tripwright.plans.warehouse import AUDIT_SCHEMA, STAGED_WEEKLY_SCHEMA, Warehouse
 from tripwright.schemas import TRIP_COLS, TRIP_KEY, WEEKLY_KEY
-from tripwright.sources.files import move
+from tripwright.sources.files import exists, list_names, move, read_text, write_new
 from tripwright.sources.staging import load_date_stamp
 
 
@@ -48,7 +55,7 @@ class LoadResult:
     appended_weekly: DataFrame   # delivery_id, id, region, weekofyear, count
     audit: DataFrame             # one row per delivery of the run
     run_tag: str
-    staged_weekly: DataFrame | None = None  # delivery_id, arrival_pos, region, weekofyear, count
+    staged_weekly: DataFrame     # delivery_id, region, weekofyear, count
 
 
 def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -127,16 +134,24 @@ def stage(rows: DataFrame, path: str, max_rows: int = 100_000) -> DataFrame:
 
 def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Warehouse,
                     null_safe: bool = False, probe: bool = False, run: str | None = None,
-                    batch_id: int | None = None, keep_work: bool = False) -> LoadResult:
+                    batch_id: int | None = None, keep_work: bool = False, staging: str = "staging",
+                    moves: list[tuple[str, str]] | None = None, on_stage: Callable[[str], None] = lambda stage: None) -> LoadResult:
     """Load the given deliveries (raw lines + delivery rows) into `wh`, in arrival order.
 
     lines: seq, delivery_id, line_no and the five raw text fields.
     probe=True suits a small load against a large warehouse (see merge.absent_keys).
-    run names the load run; running the same run again (a replay) replaces
-    what it wrote before instead of adding to it. Its intermediate tables are
-    removed at the end unless keep_work is set.
+    run names the load run; a run that committed is not done again when it is repeated.
+    Its intermediate tables are removed at the end unless keep_work is set.
+    staging: folder of the staging tables, which the load replaces. Loads that
+    run at the same time need one each.
+    moves: files to move, as (from, to), once the load has committed.
+    on_stage is called after each stage: stage, merge_trips, merge_weekly, archive (after every few files).
     """
+    if run is not None and wh.audit(spark).where(F.col("run_tag") == run).limit(1).count():
+        finish_moves(spark, wh, on_stage)
+        return _result(spark, wh, run)
     run = run or uuid.uuid4().hex
+    base = wh.begin(spark)
     order = accepted_deliveries(deliveries)
     ok = order.where(F.col("header_ok")).select("delivery_id", "arrival_pos")
 
@@ -149,35 +164,80 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
 
     # 2. Staging outputs of the run replace the previous staging.
     good = checked.where(F.col("_reason").isNull())
-    staged = stage(good.select("seq", "delivery_id", *clean.to_clean_columns(good)), wh.path("staging/trips")).join(ok, "delivery_id")
-    staged_weekly = stage(weekly.staged_weekly_counts(staged).join(ok, "delivery_id"), wh.path("staging/weekly"))
+    staged = stage(good.select("seq", "delivery_id", *clean.to_clean_columns(good)), wh.path(f"{staging}/trips")).join(ok, "delivery_id")
+    staged_weekly = stage(weekly.staged_weekly_counts(staged).join(ok, "delivery_id"), wh.path(f"{staging}/weekly"))
+    wh.write_run("staged_weekly", staged_weekly.drop("arrival_pos"), run)
+    on_stage("stage")
 
-    # 3. Trips to append, with ids following the arrival order. Only the
-    #    warehouse months that the staged trips fall in can hold their keys.
+    # 3. Trips and weekly rows to append. Only the warehouse months that the
+    #    staged trips fall in can hold their keys.
     months = staged_months(staged)
-    trips_now = wh.trips(spark, exclude_run=run, months=months)
-    new_trips = wh.materialize(spark, trips_in_arrival_order(staged, trips_now, null_safe=null_safe, probe=probe),
-                               run, "new_trips")
-    start = wh.max_trip_id(spark, exclude_run=run)
+    new_trips = wh.materialize(spark, trips_in_arrival_order(staged, wh.trips(spark, months, base), null_safe, probe), run, "new_trips")
+    new_weekly = wh.materialize(spark, weekly_in_arrival_order(staged_weekly, wh.weekly(spark, base)), run, "new_weekly")
     # Ids follow the order of arrival, then of the lines that carried the trips.
-    with_ids = with_surrogate_ids(new_trips, start, order=["arrival_pos", "first_seq"], ordered=True)
-    wh.write_trips(with_ids.select("delivery_id", "id", *TRIP_COLS), run)
-    appended = wh.appended_trips(spark, run)
-
-    # 4. Weekly rows to append.
-    weekly_now = wh.weekly(spark, exclude_run=run)
-    new_weekly = wh.materialize(spark, weekly_in_arrival_order(staged_weekly, weekly_now), run, "new_weekly")
-    wids = with_surrogate_ids(new_weekly, max_id(weekly_now), order=["arrival_pos", *WEEKLY_KEY], ordered=True)
-    wh.write_run("weekly", wids.select("delivery_id", "id", *WEEKLY_KEY), run)
-    appended_weekly = wh.appended_weekly(spark, run)
-
-    # 5. One audit row per delivery.
-    audit = audit_rows(lines, order, checked, staged, staged_weekly, appended, run, batch_id)
-    wh.write_run("audit", audit, run)
+    first_id = wh.reserve_ids(spark, "trips", new_trips.count())
+    first_weekly_id = wh.reserve_ids(spark, "weekly", new_weekly.count())
+    if moves:
+        plan_moves(spark, wh, run, moves)
+    tries = 0
+    while True:
+        with_ids = with_surrogate_ids(new_trips, first_id, order=["arrival_pos", "first_seq"], ordered=True)
+        wh.write_trips(with_ids.select("delivery_id", "id", *TRIP_COLS), run)
+        on_stage("merge_trips")
+        wids = with_surrogate_ids(new_weekly, first_weekly_id, order=["arrival_pos", *WEEKLY_KEY], ordered=True)
+        wh.write_run("weekly", wids.select("delivery_id", "id", *WEEKLY_KEY), run)
+        on_stage("merge_weekly")
+        audit = audit_rows(lines, order, checked, staged, staged_weekly, wh.appended_trips(spark, run), run, batch_id)
+        wh.write_run("audit", audit, run)
+        if wh.commit(spark, run, base):
+            break
+        # Another load committed. Only what it added is compared, unless it took something away.
+        tries, now = tries + 1, wh.snapshot(spark)
+        added = now.later_than(base)
+        if added is None:
+            trips, counts = trips_in_arrival_order(staged, wh.trips(spark, months, now), null_safe, probe), weekly_in_arrival_order(
+                staged_weekly, wh.weekly(spark, now))
+        else:
+            trips = merge.absent_keys(new_trips, wh.trips(spark, months, added), TRIP_KEY, null_safe=null_safe, probe=probe)
+            counts = merge.new_weekly_rows(new_weekly, wh.weekly(spark, added))
+        new_trips, new_weekly = wh.materialize(spark, trips, run, f"new_trips_{tries}"), wh.materialize(spark, counts, run, f"new_weekly_{tries}")
+        base = now
+
+    finish_moves(spark, wh, on_stage)
     if not keep_work:
         wh.remove_work(spark, run)
-    return LoadResult(appended, appended_weekly, wh.audit(spark).where(F.col("run_tag") == run), run,
-                      staged_weekly)
+    return _result(spark, wh, run)
+
+
+def _result(spark: SparkSession, wh: Warehouse, run: str) -> LoadResult:
+    return LoadResult(wh.appended_trips(spark, run), wh.appended_weekly(spark, run), wh.run_rows(spark, "audit", AUDIT_SCHEMA, run), run,
+                      wh.run_rows(spark, "staged_weekly", STAGED_WEEKLY_SCHEMA, run))
+
+
+#: Files moved at a time.
+MOVED_AT_ONCE = 4
+
+
+def plan_moves(spark: SparkSession, wh: Warehouse, run: str, moves: list[tuple[str, str]]) -> None:
+    """Write down which files move once `run` has committed, so that a stop in between leaves none behind."""
+    write_new(spark, wh.path(f"moves/{run}.json"), json.dumps(moves))
+
+
+def finish_moves(spark: SparkSession, wh: Warehouse, on_stage: Callable[[str], None] = lambda stage: None) -> None:
+    """Move the files of all runs that committed; a list of moves is emptied when all are made."""
+    waiting = {name: moves for name in list_names(spark, wh.path("moves"))
+               if not exists(spark, wh.path(f"moves-done/{name}")) and (moves := json.loads(read_text(spark, wh.path(f"moves/{name}"))))}
+    if not waiting:
+        return
+    runs = [name.removesuffix(".json") for name in waiting]
+    committed = {r[0] for r in wh.audit(spark).where(F.col("run_tag").isin(runs)).select("run_tag").distinct().collect()}
+    with ThreadPoolExecutor(MOVED_AT_ONCE) as pool:
+        for name, run in zip(waiting, runs):
+            if run in committed:
+                for i in range(0, len(waiting[name]), MOVED_AT_ONCE):
+                    list(pool.map(lambda pair: exists(spark, pair[0]) and move(spark, *pair), waiting[name][i:i + MOVED_AT_ONCE]))
+                    on_stage("archive")
+                write_new(spark, wh.path(f"moves-done/{name}"), "")
 
 
 def audit_rows(lines: DataFrame, order: DataFrame, checked: DataFrame, staged: DataFrame,
@@ -214,14 +274,13 @@ def load_inbox(spark: SparkSession, inbox: str, wh: Warehouse, null_safe: bool =
 
     The same reading and header binding as the ingest stream; the result
     equals streaming the files one per micro-batch. With archive_dir, the
-    files are moved there once all is written, so the next run finds only new ones.
+    files are moved there once all is committed, so the next run finds only new ones.
     """
+    finish_moves(spark, wh)
     run = uuid.uuid4().hex
     lines, deliveries = read_delivered(spark, inbox, wh, run)
-    names = deliveries.select("delivery_id", "file_name").collect() if archive_dir else []
-    result = load_deliveries(spark, lines, deliveries, wh, null_safe=null_safe, run=run)
-    archive_files(spark, inbox, archive_dir, names)
-    return result
+    moves = archive_moves(inbox, archive_dir, deliveries) if archive_dir else None
+    return load_deliveries(spark, lines, deliveries, wh, null_safe=null_safe, run=run, moves=moves)
 
 
 def read_delivered(spark: SparkSession, inbox: str, wh: Warehouse, run: str,
@@ -238,8 +297,7 @@ def read_delivered(spark: SparkSession, inbox: str, wh: Warehouse, run: str,
     return lines, wh.materialize(spark, deliveries.unionByName(empty), run, "deliveries")
 
 
-def archive_files(spark: SparkSession, inbox: str, archive_dir: str | None, names: list[tuple[int, str]]) -> None:
-    """Move delivered files (delivery_id, file_name) to the archive, each into its delivery's folder."""
-    for delivery_id, name in names:  # one small step per file
-        part = f"delivery_id={delivery_id}/{name}"
-        move(spark, f"{inbox.rstrip('/')}/{part}", f"{archive_dir.rstrip('/')}/{part}")
+def archive_moves(inbox: str, archive_dir: str, deliveries: DataFrame) -> list[tuple[str, str]]:
+    """From where to where the files of `deliveries` move: each into its delivery's folder of the archive."""
+    parts = [f"delivery_id={r['delivery_id']}/{r['file_name']}" for r in deliveries.select("delivery_id", "file_name").collect()]
+    return [(f"{inbox.rstrip('/')}/{part}", f"{archive_dir.rstrip('/')}/{part}") for part in parts]

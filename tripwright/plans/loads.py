@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from tripwright.operators import clean, merge, runs, weekly
 from tripwright.operators.ids import max_id, with_surrogate_ids
 from tripwright.operators.quality import validate_delivery_headers
 from tripwright.plans.cleaning import CLEAN_TRIPS_SQL, FIRST_LINES_SQL, QUARANTINE_BAD_ROWS_SQL
-from tripwright.plans.ingest import accepted_deliveries, archive_files, load_deliveries, read_delivered, staged_months
+from tripwright.plans.ingest import LoadResult, accepted_deliveries, archive_moves, finish_moves, load_deliveries, read_delivered, staged_months
 from tripwright.plans.quality import PENDING_DELIVERIES_SQL, VALIDATE_DELIVERY_HEADERS_SQL
 from tripwright.plans.weekly import NEW_WEEKLY_ROWS_SQL, REBUILD_WEEKLY_COUNTS_SQL, STAGED_WEEKLY_COUNTS_SQL
-from tripwright.plans.warehouse import RUNS_SCHEMA, Warehouse
+from tripwright.plans.warehouse import RUNS_SCHEMA, SEEDS, Snapshot, Warehouse
 from tripwright.schemas import TRIP_COLS, WEEKLY_KEY
 from tripwright.session import scratch_dir
 from tripwright.sources import tables
@@ -82,17 +83,38 @@ def resume_after_stop(spark: SparkSession, base_dir: str, root: str | None = Non
     todo = tables.deliveries(spark, base_dir).join(runs.committed_deliveries(log), "delivery_id", "left_anti")
     lines = tables.trip_rows(spark, base_dir).join(todo.select("delivery_id"), "delivery_id", "left_semi")
     run = uuid.uuid4().hex
-    begun = begin_runs(spark, todo, log, wh, run)
-    try:
-        result = load_deliveries(spark, lines, todo, wh, run=run)
-    except Exception as error:
-        write_runs(begun, wh, "merge_trips", "failed", run, str(error))
-        raise
-    write_runs(begun, wh, "archive", "success", run)
+    result = load_and_log(spark, lines, todo, log, wh, run)
     wh.remove_work(spark, f"{run}-log")
     return result.appended_trips.select("delivery_id", *TRIP_COLS)
 
 
+def load_and_log(spark: SparkSession, lines: DataFrame, todo: DataFrame, log: DataFrame, wh: Warehouse, run: str,
+                 moves: list[tuple[str, str]] | None = None, on_stage: Callable[[str], None] = lambda stage: None) -> LoadResult:
+    """load_deliveries with a new attempt in the run log for each delivery: how far it came, and how it ended.
+
+    A delivery whose header is not valid fails, without stopping the others. If
+    the load stops, all fail with its error, unless it had committed by then.
+    """
+    begun, reached = begin_runs(spark, todo, log, wh, run), ["stage"]
+
+    def passed(stage: str) -> None:
+        reached.append(stage)
+        on_stage(stage)
+
+    checked = begun.join(validate_delivery_headers(todo), "delivery_id")
+    done = F.when(F.col("header_ok"), "success").otherwise("failed")
+    try:
+        result = load_deliveries(spark, lines, todo, wh, run=run, moves=moves, on_stage=passed)
+    except BaseException as error:
+        if wh.audit(spark).where(F.col("run_tag") == run).limit(1).count():
+            write_runs(checked, wh, reached[-1], done, run, F.col("reason"))
+        else:
+            write_runs(begun, wh, reached[-1], "failed", run, str(error) or type(error).__name__)
+        raise
+    write_runs(checked, wh, reached[-1], done, run, F.col("reason"))
+    return result
+
+
 def begin_runs(spark: SparkSession, todo: DataFrame, log: DataFrame, wh: Warehouse, run: str) -> DataFrame:
     """Log a new attempt, still running, for each delivery of `todo`, in arrival order; return the attempts."""
     attempts = log.groupBy("delivery_id").agg(F.max("attempt").alias("before"))
@@ -105,15 +127,17 @@ def begin_runs(spark: SparkSession, todo: DataFrame, log: DataFrame, wh: Warehou
 
 
 def load_outstanding(spark: SparkSession, inbox: str, wh: Warehouse, archive_dir: str,
-                     earlier_logs: list[str] | None = None) -> DataFrame:
+                     earlier_logs: list[str] | None = None, on_stage: Callable[[str], None] = lambda stage: None) -> DataFrame:
     """Load the files of an inbox that no logged run has committed, and log each attempt; return the attempts.
 
     A file whose header is not valid fails and stays in the inbox, without
     stopping the others; a loaded one is archived once all is written. Runs
-    that an earlier stop left open are closed as failed. earlier_logs: run
-    logs that the warehouse's own continues.
+    that an earlier stop left open are closed as failed, and files that one had
+    loaded but not archived yet are archived first. earlier_logs: run
+    logs that the warehouse's own continues. on_stage: see load_deliveries.
     """
     run = uuid.uuid4().hex
+    finish_moves(spark, wh)
     log = wh.materialize(spark, wh.runs(spark, earlier_logs), f"{run}-log", "log")
     open_runs = log.where("status = 'running'")
     wh.write_run("runs", open_runs.select(*[c for c in log.columns if c not in ("status", "finished_at", "message")],
@@ -121,16 +145,8 @@ def load_outstanding(spark: SparkSession, inbox: str, wh: Warehouse, archive_dir
                                           F.lit("stopped before its end").alias("message")), f"{run}-closed")
 
     lines, deliveries = read_delivered(spark, inbox, wh, f"{run}-log", runs.committed_deliveries(log))
-    begun = begin_runs(spark, deliveries, log, wh, run)
-    try:
-        result = load_deliveries(spark, lines, deliveries, wh, run=run)
-    except Exception as error:
-        write_runs(begun, wh, "merge_trips", "failed", run, str(error))
-        raise
-    checked = begun.join(validate_delivery_headers(deliveries), "delivery_id")
-    write_runs(checked, wh, "archive", F.when(F.col("header_ok"), "success").otherwise("failed"), run, F.col("reason"))
-    names = deliveries.join(checked.where("header_ok"), "delivery_id", "left_semi").select("delivery_id", "file_name").collect()
-    archive_files(spark, inbox, archive_dir, names)
+    valid = deliveries.join(validate_delivery_headers(deliveries).where("header_ok"), "delivery_id", "left_semi")
+    result = load_and_log(spark, lines, deliveries, log, wh, run, archive_moves(inbox, archive_dir, valid), on_stage)
     wh.remove_work(spark, f"{run}-log")
     logged = wh.run_rows(spark, "runs", RUNS_SCHEMA, run)
     return logged.join(result.audit.select("delivery_id", "trips_appended"), "delivery_id").select(
@@ -154,14 +170,22 @@ def _staged_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaned.join(ok.select("delivery_id"), "delivery_id", "left_semi")
 
 
+def commit_or_fail(spark: SparkSession, wh: Warehouse, run: str, base: Snapshot, drop: dict[str, list[str]] | None = None) -> None:
+    """Commit a run that has to start anew if the warehouse changed after `base`."""
+    if not wh.commit(spark, run, base, drop):
+        raise RuntimeError("another load changed the warehouse; nothing was written, run this again")
+
+
 def _merge_once(spark: SparkSession, base_dir: str, null_safe: bool) -> DataFrame:
     wh = warehouse_for(spark, base_dir)
     run = uuid.uuid4().hex
+    base = wh.begin(spark)
     staged = wh.materialize(spark, _staged_all(spark, base_dir), run, "staged")
-    trips_now = wh.trips(spark, exclude_run=run, months=staged_months(staged))
+    trips_now = wh.trips(spark, staged_months(staged), base)
     new = wh.materialize(spark, merge.trips_to_append(staged, trips_now, null_safe=null_safe), run, "new_trips")
-    appended = with_surrogate_ids(new, wh.max_trip_id(spark, exclude_run=run), order=["first_seq"], ordered=True)
+    appended = with_surrogate_ids(new, wh.reserve_ids(spark, "trips", new.count()), order=["first_seq"], ordered=True)
     wh.write_trips(appended.select(F.lit(None).cast("bigint").alias("delivery_id"), "id", *TRIP_COLS), run)
+    commit_or_fail(spark, wh, run, base)
     return wh.appended_trips(spark, run).select("id", *TRIP_COLS)
 
 
@@ -180,18 +204,21 @@ def merge_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = warehouse_for(spark, base_dir)
     run = uuid.uuid4().hex
     staged = weekly.staged_weekly_counts(clean.clean_trips(tables.trip_rows(spark, base_dir)))
-    stored = wh.weekly(spark, exclude_run=run)
+    base = wh.begin(spark)
+    stored = wh.weekly(spark, base)
     new = wh.materialize(spark, merge.new_weekly_rows(staged, stored).select(*WEEKLY_KEY).distinct(), run, "new")
-    appended = with_surrogate_ids(new, max_id(stored), order=WEEKLY_KEY, ordered=True)
+    appended = with_surrogate_ids(new, wh.reserve_ids(spark, "weekly", new.count()), order=WEEKLY_KEY, ordered=True)
     wh.write_run("weekly", appended.select("id", *WEEKLY_KEY), run)
+    commit_or_fail(spark, wh, run, base)
     return wh.appended_weekly(spark, run).select("id", *WEEKLY_KEY)
 
 
 def rebuild_weekly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overwrite the weekly table with true totals of warehouse trips; return them."""
     wh = warehouse_for(spark, base_dir)
-    rebuilt = weekly.rebuild_weekly_counts(wh.trips(spark))
-    wh.overwrite_weekly(with_surrogate_ids(rebuilt, 0, order=WEEKLY_KEY))
+    base, run = wh.begin(spark), uuid.uuid4().hex
+    wh.write_run("weekly", with_surrogate_ids(weekly.rebuild_weekly_counts(wh.trips(spark, at=base)), 0, order=WEEKLY_KEY), run)
+    commit_or_fail(spark, wh, run, base, {"weekly": [*base.of("weekly"), SEEDS]})
     return wh.weekly(spark).select(*WEEKLY_KEY)
 
 

@@ -1,14 +1,19 @@
-"""Folder layout of the warehouse and staging tables a load writes.
-
-The warehouse tables are append-only Parquet datasets. A table may also
-include read-only seed datasets (an existing warehouse the load continues),
-so a load never copies what is already there: readers union the seeds with
-the folder the loads append to.
+"""The warehouse and staging tables that loads write, and what readers see of them.
+
+The warehouse tables are Parquet datasets. A load run writes folders of its
+own, and a last small file, the next version of the commit log, makes all of
+them part of the tables at once. Readers take the folders that the newest
+version names, so a load that stops half-way shows nothing, and one that
+replaces folders (a correction, a compaction) never disturbs readers that
+began before. A table may also include read-only seed datasets (an existing
+warehouse that the loads continue).
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +22,7 @@ from pyspark.sql import types as T
 
 from tripwright.operators.reports import latest_per_source, merge_pairs
 from tripwright.schemas import WAREHOUSE_TRIP_SCHEMA, WAREHOUSE_WEEKLY_SCHEMA
-from tripwright.sources.files import remove
+from tripwright.sources.files import list_files, list_names, read_text, remove, write_new
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_tag", T.StringType()),
@@ -53,11 +58,29 @@ RUN_COL = "load_run"
 MONTH_COL = "trip_month"
 
 
+#: Trips with the delivery that appended each.
+DELIVERED_TRIPS = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_TRIP_SCHEMA.fields])
+#: Weekly counts of each delivery, as staged.
+STAGED_WEEKLY_SCHEMA = T.StructType([T.StructField("delivery_id", T.LongType()), T.StructField("region", T.StringType()),
+                                     T.StructField("weekofyear", T.IntegerType()), T.StructField("count", T.LongType())])
+#: Latest trip time and number of trips by region and source.
+PAIRS = T.StructType([T.StructField("region", T.StringType()), T.StructField("datasource", T.StringType()),
+                      T.StructField("latest", T.TimestampNTZType()), T.StructField("n", T.LongType())])
+#: How a folder names the month of trips without a time.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
 def trip_month(c: str = "datetime") -> F.Column:
     """'yyyy-MM' of a trip time (NULL for a NULL time): the warehouse's second partition key."""
     return F.date_format(F.col(c), "yyyy-MM")
 
 
+def month_of(part: str) -> str | None:
+    """The trip month of a folder of the trips table."""
+    month = part.rpartition(f"{MONTH_COL}=")[2]
+    return None if month == NO_MONTH else month
+
+
 def in_months(months: list[str | None], c: str = "datetime") -> F.Column:
     """Rows whose time falls in one of `months` ('yyyy-MM'; None stands for a NULL time).
 
@@ -111,22 +134,50 @@ def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFr
         return None
 
 
+#: Tables whose folders count once a version of the commit log names them. The others are visible as written.
+COMMITTED = ("trips", "source_pairs", "weekly", "audit", "quarantine")
+#: Stands for a table's seed datasets among the folders that a version leaves out.
+SEEDS = "seeds"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of the commit log.
+
+    parts: by table, the folders it consists of, each with its numbers of files and rows (-1: not counted).
+    dropped: by table, whether its seeds were replaced.
+    """
+
+    version: int
+    parts: dict[str, dict[str, list[int]]]
+    without_seeds: list[str]
+
+    def of(self, table: str) -> dict[str, list[int]]:
+        return self.parts.get(table, {})
+
+    def later_than(self, other: Snapshot) -> Snapshot | None:
+        """Only what this version has and `other` lacks; None if anything of `other` is gone."""
+        if self.without_seeds != other.without_seeds or any(not other.of(t).keys() <= self.of(t).keys() for t in other.parts):
+            return None
+        new = {t: {p: n for p, n in found.items() if p not in other.of(t)} for t, found in self.parts.items()}
+        return Snapshot(self.version, new, list(COMMITTED))
+
+
 @dataclass
 class Warehouse:
     """Warehouse, staging, quarantine and audit tables under one root folder.
 
-    The trips, weekly, audit and quarantine tables are partitioned by
-    `load_run`: every load run writes only its own partition and replaces it
-    when it runs again. A replayed run (a stream batch re-executed after a
-    crash) reads the warehouse without its own partition, computes the same
-    rows and the same ids, and overwrites them, so a replay never appends a
-    second copy. Seeds are read-only datasets of an existing warehouse that
-    the tables continue.
+    The tables in COMMITTED change only by `commit`. Every load run writes into
+    folders named after it, `load_run=<run>`, trips also by trip month. A run
+    that is repeated before it committed replaces its own folders. Seeds are
+    read-only datasets of an existing warehouse that the tables continue.
     """
 
     root: str
     seed_trips: list[str] = field(default_factory=list)
     seed_weekly: list[str] = field(default_factory=list)
+    _made: set[str] = field(default_factory=set, repr=False)  # folders that this object wrote
+    _replaced: list[str] = field(default_factory=list, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -135,178 +186,235 @@ class Warehouse:
     def trips_dir(self) -> str:
         return self.path("trips")
 
-    @property
-    def weekly_dir(self) -> str:
-        return self.path("weekly")
+    # The commit log.
 
-    def table(self, spark: SparkSession, name: str, schema: T.StructType, seeds: list[str],
-               exclude_run: str | None) -> DataFrame:
-        own = _read(spark, self.path(name), _with_run(schema))
+    def snapshot(self, spark: SparkSession) -> Snapshot:
+        """The newest version of the tables. A warehouse without a commit log holds all folders that lie there."""
+        names = list_names(spark, self.path("versions"))
+        if names:
+            found = json.loads(read_text(spark, self.path(f"versions/{names[-1]}")))
+            return Snapshot(int(names[-1].partition(".")[0]), found["parts"], found["without_seeds"])
+        return Snapshot(0, {table: self._written(spark, table) for table in COMMITTED}, [])
+
+    def begin(self, spark: SparkSession) -> Snapshot:
+        """The newest version; makes the first one, so that what is written from now on waits for its commit."""
+        now = self.snapshot(spark)
+        if now.version == 0:
+            self._publish(spark, Snapshot(1, now.parts, now.without_seeds))
+            now = self.snapshot(spark)
+        return now
+
+    def _publish(self, spark: SparkSession, new: Snapshot) -> bool:
+        text = json.dumps({"parts": new.parts, "without_seeds": new.without_seeds})
+        return write_new(spark, self.path(f"versions/{new.version:012d}.json"), text)
+
+    def commit(self, spark: SparkSession, run: str, base: Snapshot | None = None, drop: dict[str, list[str]] | None = None) -> bool:
+        """Make what `run` wrote part of the tables, in place of the parts in `drop`; all at once.
+
+        False, and nothing changes, if another commit came after `base`, or took away a part to be dropped.
+        """
+        written, drop = {table: self._written(spark, table, run) for table in COMMITTED}, drop or {}
+        while True:
+            now = self.snapshot(spark)
+            gone = [p for table, parts in drop.items() for p in parts if p != SEEDS and p not in now.of(table)]
+            if gone or (base is not None and now.version != base.version):
+                return False
+            parts = {t: {p: n for p, n in now.of(t).items() if p not in drop.get(t, ())} | written[t] for t in COMMITTED}
+            seedless = sorted({*now.without_seeds, *(t for t, dropped in drop.items() if SEEDS in dropped)})
+            if self._publish(spark, Snapshot(now.version + 1, parts, seedless)):
+                self._replaced += [f"{self.path(t)}/{p}" for t, dropped in drop.items() for p in dropped if p != SEEDS]
+                return True
+
+    def _written(self, spark: SparkSession, table: str, run: str = "*") -> dict[str, list[int]]:
+        """The folders that a run (or any) wrote to a table, with their numbers of files and rows."""
+        by_month = table in ("trips", "source_pairs")
+        depth = f"{RUN_COL}={run}/*/*" if by_month else f"{RUN_COL}={run}/*"
+        files: dict[str, int] = {}
+        for path in list_files(spark, f"{self.path(table)}/{depth}", whole=True):
+            folder = "/".join(path.split("/")[-3 if by_month else -2:-1])
+            files[folder] = files.get(folder, 0) + 1
+        rows: dict[str, int] = {}
+        if table == "trips" and files:  # the summary has a few rows for each folder
+            pairs = self._read_parts(spark, "source_pairs", list(files), _with_run_month(PAIRS))
+            rows = {f"{RUN_COL}={r[0]}/{MONTH_COL}={r[1] or NO_MONTH}": r[2] for r in
+                    pairs.groupBy(RUN_COL, MONTH_COL).agg(F.sum("n")).collect()}
+        return {folder: [n, rows.get(folder, -1)] for folder, n in files.items()}
+
+    def remove_replaced(self, spark: SparkSession) -> list[str]:
+        """Remove the folders that commits of this object replaced and that it wrote itself; return the others.
+
+        Call it once no reader that began before those commits is left.
+        """
+        for folder in [f for f in self._replaced if f in self._made or f.rpartition("/")[0] in self._made]:
+            remove(spark, folder)
+            self._replaced.remove(folder)
+        return list(self._replaced)
+
+    def reserve_ids(self, spark: SparkSession, table: str, n: int) -> int:
+        """Set n ids aside for the caller alone; return the id before the first. No two writers get the same ones."""
+        folder = self.path(f"ids/{table}")
+        while True:
+            names = list_names(spark, folder)
+            last = int(read_text(spark, f"{folder}/{names[-1]}")) if names else self.max_id(spark, table)
+            if write_new(spark, f"{folder}/{len(names) + 1:012d}.txt", str(last + n)):
+                return last
+
+    def max_id(self, spark: SparkSession, table: str) -> int:
+        """Largest id in `trips` or `weekly` (0 when empty), from Parquet footers.
+
+        The scans are built with the V2 Parquet reader, which answers MAX
+        from each file's column statistics instead of reading the id column.
+        """
+        seeds = {"trips": self.seed_trips, "weekly": self.seed_weekly}[table]
+        scans = [footer_scan(spark, path) for path in [*seeds, self.path(table)]]
+        values = [df.agg(F.max("id")).first()[0] for df in scans if df is not None]
+        return int(max((v for v in values if v is not None), default=0))
+
+    # Reading.
+
+    def _read_parts(self, spark: SparkSession, name: str, parts: list[str], schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).option("basePath", self.path(name)).parquet(*[f"{self.path(name)}/{p}" for p in sorted(parts)])
+
+    def table(self, spark: SparkSession, name: str, schema: T.StructType, seeds: list[str], at: Snapshot | None = None) -> DataFrame:
+        """The rows of a table with its seeds; committed tables as of the version `at` (default: the newest)."""
+        own = None
+        if name in COMMITTED:
+            at = at or self.snapshot(spark)
+            seeds = [] if name in at.without_seeds else seeds
+            own = self._read_parts(spark, name, list(at.of(name)), _with_run(schema)) if at.of(name) else None
+        else:
+            own = _read(spark, self.path(name), _with_run(schema))
         frames = [f for f in (_read(spark, p, _nullable(schema)) for p in seeds) if f is not None]
         if own is not None:
-            if exclude_run is not None:
-                own = own.where(F.col(RUN_COL) != F.lit(exclude_run))
             frames.append(own.drop(RUN_COL))
-        if not frames:
-            return spark.createDataFrame([], _nullable(schema))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def trips(self, spark: SparkSession, exclude_run: str | None = None,
-              months: list[str | None] | None = None) -> DataFrame:
+        return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], _nullable(schema))
+
+    def trips(self, spark: SparkSession, months: list[str | None] | None = None, at: Snapshot | None = None) -> DataFrame:
         """Warehouse trips (seeds and loaded runs), optionally only those of some trip months.
 
-        The loaded runs are partitioned by load run and trip month, so a
-        month restriction prunes whole folders; on the seeds it becomes
-        time-range filters pushed to the Parquet scan.
+        A month restriction leaves out whole folders of the loaded runs; on the seeds it
+        becomes time-range filters pushed to the Parquet scan.
         """
-        return self.appended_trips(spark, exclude_run=exclude_run, months=months, with_seeds=True).drop(
-            "delivery_id")
+        return self.all_trips(spark, months, at).drop("delivery_id")
 
-    def weekly(self, spark: SparkSession, exclude_run: str | None = None) -> DataFrame:
-        return self.table(spark, "weekly", WAREHOUSE_WEEKLY_SCHEMA, self.seed_weekly, exclude_run)
+    def weekly(self, spark: SparkSession, at: Snapshot | None = None) -> DataFrame:
+        return self.table(spark, "weekly", WAREHOUSE_WEEKLY_SCHEMA, self.seed_weekly, at)
 
-    def appended_trips(self, spark: SparkSession, run: str | None = None, exclude_run: str | None = None,
-                       months: list[str | None] | None = None, with_seeds: bool = False) -> DataFrame:
-        """Trips the load runs appended (all runs, or one), with the delivery that appended each."""
-        schema = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_TRIP_SCHEMA.fields])
-        stored = _with_run_month(schema)
+    def all_trips(self, spark: SparkSession, months: list[str | None] | None = None, at: Snapshot | None = None,
+                  parts: list[str] | None = None, with_seeds: bool = True) -> DataFrame:
+        """Warehouse trips with the delivery that appended each (NULL for the seeds); parts: only these folders."""
+        at = at or self.snapshot(spark)
         frames = []
-        if with_seeds:
+        if with_seeds and "trips" not in at.without_seeds:
             for p in self.seed_trips:
                 seed = _read(spark, p, _nullable(WAREHOUSE_TRIP_SCHEMA))
                 if seed is not None:
                     if months is not None:
                         seed = seed.where(in_months(months))
                     frames.append(seed.withColumn("delivery_id", F.lit(None).cast("bigint")))
-        own = _read(spark, self.trips_dir, stored)
-        if own is not None:
-            if run is not None:
-                own = own.where(F.col(RUN_COL) == F.lit(run))
-            if exclude_run is not None:
-                own = own.where(F.col(RUN_COL) != F.lit(exclude_run))
-            if months is not None:
-                named = [m for m in months if m is not None]
-                keep = F.col(MONTH_COL).isin(named) if named else F.lit(False)
-                if None in months:
-                    keep = keep | F.col(MONTH_COL).isNull()
-                own = own.where(keep)
-            frames.append(own.drop(RUN_COL, MONTH_COL))
+        chosen = [p for p in (at.of("trips") if parts is None else parts) if months is None or month_of(p) in months]
+        if chosen:
+            frames.append(self._read_parts(spark, "trips", chosen, _with_run_month(DELIVERED_TRIPS)))
         if not frames:
-            return spark.createDataFrame([], _nullable(schema))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*schema.names)
-
-    def max_trip_id(self, spark: SparkSession, exclude_run: str | None = None) -> int:
-        """Largest trip id in the warehouse (0 when empty), from Parquet footers.
-
-        The scans are built with the V2 Parquet reader, which answers MAX
-        from each file's column statistics instead of reading the id column.
-        """
-        values = []
-        for path in [*self.seed_trips, self.trips_dir]:
-            df = footer_scan(spark, path)
-            if df is None:
-                continue
-            if path == self.trips_dir and exclude_run is not None:
-                df = df.where(F.col(RUN_COL) != F.lit(exclude_run))
-            values.append(df.agg(F.max("id")).first()[0])
-        values = [v for v in values if v is not None]
-        return int(max(values)) if values else 0
-
-    def write_trips(self, rows: DataFrame, run: str) -> None:
-        """Write appended trips as the `run` partition, sub-partitioned by trip month, and their summary.
-
-        Rows are gathered by month first, and large months split by size, so a
-        month gets few files however many tasks made its rows.
-        """
-        (rows.withColumn(MONTH_COL, trip_month()).hint("rebalance", MONTH_COL).withColumn(RUN_COL, F.lit(run))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL, MONTH_COL)
-         .parquet(self.trips_dir))
-        rows = self.appended_trips(rows.sparkSession, run)
-        self.write_run("source_pairs", latest_per_source(rows).coalesce(1), run)
-
-    def remove_delivery(self, spark: SparkSession, delivery_id: int, work: str) -> None:
-        """Take the trips that a delivery appended out of the load runs that hold them.
-
-        Only those runs are written anew, each from a copy in the work folder of run `work`.
-        """
-        schema = _with_run_month(T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_TRIP_SCHEMA.fields]))
-        stored = _read(spark, self.trips_dir, schema)
-        if stored is None:
-            return
-        held = stored.where(F.col("delivery_id") == delivery_id).select(RUN_COL).distinct().collect()
-        for run in (r[0] for r in held):
-            rows = self.appended_trips(spark, run).where(~F.col("delivery_id").eqNullSafe(F.lit(delivery_id)))
-            kept = self.materialize(spark, rows, work, f"kept-{run}")
-            (kept.withColumn(MONTH_COL, trip_month()).hint("rebalance", MONTH_COL).write.mode("overwrite")
-             .partitionBy(MONTH_COL).parquet(f"{self.trips_dir}/{RUN_COL}={run}"))
-            latest_per_source(kept).coalesce(1).write.mode("overwrite").parquet(self.path(f"source_pairs/{RUN_COL}={run}"))
-
-    def release_quarantined(self, spark: SparkSession, seqs: DataFrame, work: str) -> None:
-        """Take the lines with these seqs out of the quarantine table; the others are written back from a copy."""
-        stored = _read(spark, self.path("quarantine"), _with_run(QUARANTINE_SCHEMA))
-        if stored is not None:
-            kept = self.materialize(spark, stored.join(seqs, "seq", "left_anti"), work, "quarantine")
-            kept.write.mode("overwrite").partitionBy(RUN_COL).parquet(self.path("quarantine"))
+            return spark.createDataFrame([], _nullable(DELIVERED_TRIPS))
+        return reduce(DataFrame.unionByName, [f.select(*DELIVERED_TRIPS.names) for f in frames])
+
+    def parts_with(self, spark: SparkSession, at: Snapshot, months: list[str | None], condition: F.Column) -> list[str]:
+        """The folders of the trips table, among those of some months, that hold a row for which the condition is true."""
+        parts = [p for p in at.of("trips") if month_of(p) in months]
+        if not parts:
+            return []
+        rows = self._read_parts(spark, "trips", parts, _with_run_month(DELIVERED_TRIPS)).where(condition)
+        return [f"{RUN_COL}={r[0]}/{MONTH_COL}={r[1] or NO_MONTH}" for r in rows.select(RUN_COL, MONTH_COL).distinct().collect()]
+
+    def appended_trips(self, spark: SparkSession, run: str | None = None) -> DataFrame:
+        """Trips the load runs appended (all runs, or what one wrote), with the delivery that appended each."""
+        if run is None:
+            return self.all_trips(spark, with_seeds=False)
+        own = _read(spark, f"{self.trips_dir}/{RUN_COL}={run}", _nullable(DELIVERED_TRIPS))
+        return spark.createDataFrame([], _nullable(DELIVERED_TRIPS)) if own is None else own.select(*DELIVERED_TRIPS.names)
 
     def source_pairs(self, spark: SparkSession) -> DataFrame:
         """region, datasource, latest, n of the whole warehouse, from the summary each load run wrote.
 
         The summary of the seeds is written on first use.
         """
-        seeds = self.read_path(spark, self.path("state/seed_pairs"))
-        if seeds is None:
-            frames = [_read(spark, p, _nullable(WAREHOUSE_TRIP_SCHEMA)) for p in self.seed_trips]
-            rows = [latest_per_source(f) for f in frames if f is not None]
-            if rows:
-                merge_pairs(*rows).write.mode("overwrite").parquet(self.path("state/seed_pairs"))
-                seeds = self.read_path(spark, self.path("state/seed_pairs"))
-        loaded = self.table_rows(spark, "source_pairs")
-        parts = [f.select("region", "datasource", "latest", "n") for f in (seeds, loaded) if f is not None]
+        at, parts = self.snapshot(spark), []
+        if "trips" not in at.without_seeds:
+            seeds = self.read_path(spark, self.path("state/seed_pairs"))
+            if seeds is None:
+                frames = [_read(spark, p, _nullable(WAREHOUSE_TRIP_SCHEMA)) for p in self.seed_trips]
+                rows = [latest_per_source(f) for f in frames if f is not None]
+                if rows:
+                    merge_pairs(*rows).write.mode("overwrite").parquet(self.path("state/seed_pairs"))
+                    seeds = self.read_path(spark, self.path("state/seed_pairs"))
+            parts += [seeds] if seeds is not None else []
+        if at.of("source_pairs"):
+            parts.append(self._read_parts(spark, "source_pairs", list(at.of("source_pairs")), _with_run_month(PAIRS)))
+        parts = [f.select("region", "datasource", "latest", "n") for f in parts]
         return merge_pairs(*parts) if parts else latest_per_source(self.trips(spark))
 
-    def remove_work(self, spark: SparkSession, run: str) -> None:
-        """Remove the intermediate tables that load run `run` wrote."""
-        remove(spark, self.path(f"work/{run}"))
-
     def appended_weekly(self, spark: SparkSession, run: str | None = None) -> DataFrame:
         """Weekly rows the load runs appended, with the delivery that appended each."""
         schema = T.StructType([T.StructField("delivery_id", T.LongType()), *WAREHOUSE_WEEKLY_SCHEMA.fields])
-        if run is not None:
-            return self.run_rows(spark, "weekly", schema, run)
-        return self.table(spark, "weekly", schema, [], None)
+        return self.table(spark, "weekly", schema, []) if run is None else self.run_rows(spark, "weekly", schema, run)
 
     def audit(self, spark: SparkSession) -> DataFrame:
-        return self.table(spark, "audit", AUDIT_SCHEMA, [], None)
+        return self.table(spark, "audit", AUDIT_SCHEMA, [])
 
     def runs(self, spark: SparkSession, seeds: list[str] | None = None) -> DataFrame:
         """The run log: the given seed logs plus the run rows the loads wrote.
 
         A run that was closed later has a second row, which replaces its open one.
         """
-        rows = self.table(spark, "runs", RUNS_SCHEMA, seeds or [], None)
+        rows = self.table(spark, "runs", RUNS_SCHEMA, seeds or [])
         last = F.max_by(F.struct(*RUNS_SCHEMA.names), F.coalesce(F.unix_micros("finished_at"), F.lit(-1)))
         return rows.groupBy("run_id").agg(last.alias("run")).select("run.*")
 
-    def quarantine(self, spark: SparkSession) -> DataFrame:
-        return self.table(spark, "quarantine", QUARANTINE_SCHEMA, [], None)
-
-    def write_run(self, name: str, rows: DataFrame, run: str) -> None:
-        """Write `rows` as the `run` partition of table `name`, replacing that partition only."""
-        (rows.withColumn(RUN_COL, F.lit(run)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL).parquet(self.path(name)))
+    def quarantine(self, spark: SparkSession, at: Snapshot | None = None) -> DataFrame:
+        return self.table(spark, "quarantine", QUARANTINE_SCHEMA, [], at)
 
     def run_rows(self, spark: SparkSession, name: str, schema: T.StructType, run: str) -> DataFrame:
         """The rows run `run` wrote to table `name` (empty if none)."""
+        own = _read(spark, f"{self.path(name)}/{RUN_COL}={run}", _nullable(schema))
+        return spark.createDataFrame([], _nullable(schema)) if own is None else own
+
+    def rows_of_others(self, spark: SparkSession, name: str, schema: T.StructType, run: str) -> DataFrame:
+        """The rows that all runs but `run` wrote to a table outside COMMITTED."""
         own = _read(spark, self.path(name), _with_run(schema))
-        if own is None:
-            return spark.createDataFrame([], _nullable(schema))
-        return own.where(F.col(RUN_COL) == F.lit(run)).drop(RUN_COL)
+        return spark.createDataFrame([], _nullable(schema)) if own is None else own.where(F.col(RUN_COL) != run).drop(RUN_COL)
+
+    def read_path(self, spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The Parquet dataset at `path` (None if it does not exist)."""
+        return _read(spark, path, schema)
+
+    def table_rows(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """Every row of a table outside COMMITTED with its stored schema (None if never written)."""
+        return _read(spark, self.path(name), None)
+
+    # Writing.
+
+    def write_trips(self, rows: DataFrame, run: str) -> None:
+        """Write trips (delivery_id, id and the trip columns) into the folders of `run`, by trip month, and their summary.
+
+        Rows are gathered by month first, and large months split by size, so a
+        month gets few files however many tasks made its rows.
+        """
+        self._write_trips(rows.withColumn(MONTH_COL, trip_month()).hint("rebalance", MONTH_COL), run)
+
+    def _write_trips(self, rows: DataFrame, run: str) -> None:
+        for name in ("trips", "source_pairs"):
+            self._made.add(f"{self.path(name)}/{RUN_COL}={run}")
+        rows.write.mode("overwrite").partitionBy(MONTH_COL).parquet(f"{self.trips_dir}/{RUN_COL}={run}")
+        stored = _read(rows.sparkSession, f"{self.trips_dir}/{RUN_COL}={run}", T.StructType(
+            [*_nullable(DELIVERED_TRIPS).fields, T.StructField(MONTH_COL, T.StringType())]))
+        pairs = stored.groupBy(MONTH_COL, "region", "datasource").agg(F.max("datetime").alias("latest"), F.count(F.lit(1)).alias("n"))
+        pairs.coalesce(1).write.mode("overwrite").partitionBy(MONTH_COL).parquet(f"{self.path('source_pairs')}/{RUN_COL}={run}")
+
+    def write_run(self, name: str, rows: DataFrame, run: str) -> None:
+        """Write `rows` into the folder of `run` in table `name`, in place of what is there."""
+        self._made.add(f"{self.path(name)}/{RUN_COL}={run}")
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{RUN_COL}={run}")
 
     def materialize(self, spark: SparkSession, rows: DataFrame, run: str, name: str) -> DataFrame:
         """Write `rows` to the run's work folder and read them back.
@@ -319,22 +427,36 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    def read_path(self, spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The Parquet dataset at `path` (None if it does not exist)."""
-        return _read(spark, path, schema)
-
-    def table_rows(self, spark: SparkSession, name: str) -> DataFrame | None:
-        """Every row of table `name` with its stored schema (None if never written)."""
-        return _read(spark, self.path(name), None)
+    def remove_work(self, spark: SparkSession, run: str) -> None:
+        """Remove the intermediate tables that load run `run` wrote."""
+        remove(spark, self.path(f"work/{run}"))
 
-    def overwrite_weekly(self, weekly_rows: DataFrame) -> None:
-        """Replace the weekly table's contents (seeds included) with `weekly_rows`.
+    def compact(self, spark: SparkSession, run: str, rows_per_file: int = 100_000) -> bool:
+        """Merge small files of the trips table, so that a month has at most 1 + 2 * rows / rows_per_file of them.
 
-        The rows must not be read from the weekly table itself.
+        Only months with more files take part, and of those only folders whose
+        files are less than half full on average: what is merged once stays until much is added.
+        Seeds are taken over the first time. Readers see the same rows before and after.
+        False if a correction came in between; then nothing changed.
         """
-        (weekly_rows.select("id", "region", "weekofyear", "count").withColumn(RUN_COL, F.lit("rebuild"))
-         .write.mode("overwrite").partitionBy(RUN_COL).parquet(self.weekly_dir))
-        self.seed_weekly = []
+        at = self.begin(spark)
+        months: dict[str | None, list[str]] = {}
+        for part in at.of("trips"):
+            months.setdefault(month_of(part), []).append(part)
+        with_seeds = "trips" not in at.without_seeds and bool(self.seed_trips)
+        small = []
+        for parts in months.values():
+            files, rows = (sum(at.of("trips")[p][i] for p in parts) for i in range(2))
+            if with_seeds or files > 1 + 2 * rows / rows_per_file:
+                small += [p for p in parts if at.of("trips")[p][1] < at.of("trips")[p][0] * rows_per_file / 2]
+        if not small and not with_seeds:
+            return True
+        trips = self.all_trips(spark, at=at, parts=small, with_seeds=with_seeds).withColumn(MONTH_COL, trip_month())
+        files = trips.groupBy(F.col(MONTH_COL).alias("_month")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+        dealt = (trips.join(F.broadcast(files), F.col(MONTH_COL).eqNullSafe(F.col("_month")))  # a row for each month
+                 .repartition(MONTH_COL, F.pmod(F.xxhash64("id"), F.col("_files"))).sortWithinPartitions(MONTH_COL, "datetime", "id"))
+        self._write_trips(dealt.drop("_month", "_files"), run)
+        return self.commit(spark, run, drop={"trips": [*small, *([SEEDS] if with_seeds else [])], "source_pairs": small})
 
     def register_views(self, spark: SparkSession, suffix: str = "") -> None:
         """Name the tables for SQL: trips_ldw, trips_by_area_ldw, trips_stg, trips_by_area_stg,
