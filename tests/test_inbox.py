@@ -58,6 +58,15 @@ def test_files_of_any_form_load(spark, tmp_path, load):
     assert audit == {1: ("loaded", 1), 2: ("rejected", 1), 3: ("loaded", 3), 4: ("loaded", 1), 5: ("rejected", 0)}
 
 
+def test_stray_quotes_lose_no_lines(spark, tmp_path):
+    inbox, wh = str(tmp_path / "inbox"), Warehouse(str(tmp_path / "warehouse"))
+    deliver(inbox, 1, "\n".join([HEADER, trip("A", 1), trip('T5" x', 2), trip("B", 3), trip("C", 4, '"a"b')]))
+    deliver(inbox, 2, HEADER + "\n" + trip("D", 5) + '\n"E,' + trip("F", 6), NOW + 1)
+    load_inbox(spark, inbox, wh)
+    assert {r["region"]: r["datasource"] for r in wh.trips(spark).collect()} == {"A": "app", 'T5" x': "app", "B": "app", "C": "ab"}
+    assert {r["delivery_id"]: r["status"] for r in wh.audit(spark).collect()} == {1: "loaded", 2: "rejected"}
+
+
 def test_two_files_in_one_folder_are_an_error(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     deliver(inbox, 1, HEADER + "\n" + trip("A", 1), name="a.csv")
