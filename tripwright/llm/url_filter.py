@@ -128,7 +128,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], unwanted: tuple[str, ..
     # Words of each host, once for each host.
     hosts = addresses.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
     parts = saved(hosts.select("host", "n_pages", F.posexplode_outer(F.regexp_extract_all("host", F.lit(LETTERS), 0)).alias("place", "name")), "host-names")
-    names = segment_names(parts.where("name IS NOT NULL").select("name").distinct(), word_counts(pages))
+    names = segment_names(parts.where("name IS NOT NULL").select("name").distinct(), saved(word_counts(pages), "word-counts"))
     words = F.transform(F.array_sort(F.collect_list(F.when(F.col("words").isNotNull(), F.struct("place", "words")))), lambda x: x["words"])
     split = saved(parts.join(names, "name", "left").groupBy("host").agg(F.first("n_pages").alias("n_pages"), F.flatten(words).alias("host_words")),
                   "host-words")

@@ -97,18 +97,19 @@ def to_clean_columns(lines: DataFrame, fix_axes: bool = False) -> list[Column]:
     return [F.col("region"), parse_trip_time("datetime").alias("datetime"), F.col("datasource"), *coords]
 
 
-def _checked(deduped: DataFrame) -> DataFrame:
-    return deduped.withColumn("_reason", reject_reason())
+def _checked(deduped: DataFrame, region_limit: int = REGION_MAX_LEN) -> DataFrame:
+    return deduped.withColumn("_reason", reject_reason(region_limit=region_limit))
 
 
-def clean_lines(deduped: DataFrame, on_error: str = "drop", keep: list[str] | None = None) -> DataFrame:
+def clean_lines(deduped: DataFrame, on_error: str = "drop", keep: list[str] | None = None,
+                region_limit: int = REGION_MAX_LEN) -> DataFrame:
     """Validate, parse and split already deduplicated lines.
 
     on_error: 'drop' leaves rejected lines out (see quarantine_lines),
     'fail' raises an error at the first rejected line.
     """
     keep = ["seq", "delivery_id"] if keep is None else keep
-    checked = _checked(deduped)
+    checked = _checked(deduped, region_limit)
     if on_error == "fail":
         checked = checked.where(F.when(F.col("_reason").isNotNull(),
                                        F.raise_error(F.concat(F.lit("rejected line: "), F.col("_reason"))))

@@ -88,7 +88,7 @@ def weekly_average_in_area(trips: DataFrame, areas: DataFrame, cell: float = 0.5
     return j.select("area_id", "area_name", trips_n.alias("trips"), weeks.alias("weeks"), avg.alias("avg_per_week"))
 
 
-def _areas_of(points: DataFrame, areas: DataFrame, lon: str, lat: str, area: str, cell: float) -> DataFrame:
+def areas_of(points: DataFrame, areas: DataFrame, lon: str, lat: str, area: str, cell: float) -> DataFrame:
     """`points` with the id of each area that holds (lon, lat) as column `area`; one row per such area."""
     cells = area_cells(areas, cell)
     inside = F.col(lon).between(F.col("min_lon"), F.col("max_lon")) & F.col(lat).between(F.col("min_lat"), F.col("max_lat"))
@@ -106,9 +106,9 @@ def area_flows(trips: DataFrame, areas: DataFrame, cell: float = 0.5) -> DataFra
     known = reduce(and_, [F.coalesce(is_plain_decimal(c), F.lit(False)) for c in COORD_COLS])
     routes = (trips.where(known).select(*[F.col(c).try_cast("double").alias(c) for c in COORD_COLS])
               .groupBy(*COORD_COLS).agg(F.count(F.lit(1)).alias("n")))
-    starts = _areas_of(routes, areas, "lat_origin", "long_origin", "from_area_id", cell)
+    starts = areas_of(routes, areas, "lat_origin", "long_origin", "from_area_id", cell)
     totals = starts.groupBy("from_area_id").agg(F.sum("n").alias("started"))
-    flows = (_areas_of(starts, areas, "lat_destination", "long_destination", "to_area_id", cell)
+    flows = (areas_of(starts, areas, "lat_destination", "long_destination", "to_area_id", cell)
              .groupBy("from_area_id", "to_area_id").agg(F.sum("n").alias("trips")))
     return flows.join(totals, "from_area_id").select(
         "from_area_id", "to_area_id", "trips", (F.col("trips") / F.col("started")).alias("share"))

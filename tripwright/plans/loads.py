@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tripwright.plans.ingest import LoadResult, accepted_deliveries, archive_mov
 from tripwright.plans.quality import PENDING_DELIVERIES_SQL, VALIDATE_DELIVERY_HEADERS_SQL
 from tripwright.plans.weekly import NEW_WEEKLY_ROWS_SQL, REBUILD_WEEKLY_COUNTS_SQL, STAGED_WEEKLY_COUNTS_SQL
 from tripwright.plans.warehouse import RUNS_SCHEMA, SEEDS, Snapshot, Warehouse
-from tripwright.schemas import TRIP_COLS, WEEKLY_KEY
+from tripwright.schemas import TRIP_COLS, TRIP_KEY, WEEKLY_KEY
 from tripwright.session import scratch_dir
 from tripwright.sources import tables
 from tripwright.sources.csv import csv_round_trip
@@ -273,6 +274,46 @@ def stage_delivery_files(spark: SparkSession, base_dir: str, delivery_id: int |
     return read_staging_trips(spark, target)
 
 
+def parallel_inbox_loads(spark: SparkSession, base_dir: str, at_once: int = 4) -> DataFrame:
+    """Load the deliveries of every inbox folder, one job each, at the same time; return the distinct keys of the trips appended.
+
+    deliveries: how many deliveries appended trips with the key; first_id: the lowest id of these trips.
+    """
+    wh, lines, deliveries = warehouse_for(spark, base_dir), tables.trip_rows(spark, base_dir), tables.deliveries(spark, base_dir)
+    wh.begin(spark)
+
+    def load(inbox: str) -> None:
+        own = deliveries.where(F.col("inbox") == inbox)
+        load_deliveries(spark, lines.join(own.select("delivery_id"), "delivery_id", "left_semi"), own, wh, staging=f"staging/{uuid.uuid4().hex}")
+
+    inboxes = [r["inbox"] for r in deliveries.select("inbox").distinct().orderBy("inbox").collect()]
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(load, inboxes))
+    return wh.appended_trips(spark).groupBy(*TRIP_KEY).agg(
+        F.count_distinct("delivery_id").alias("deliveries"), F.min("id").alias("first_id"))
+
+
+def compact_warehouse(spark: SparkSession, base_dir: str, rows_per_file: int = 100_000, root: str | None = None) -> DataFrame:
+    """Load the deliveries month by month as they arrived, then merge small files; return what each trip month consists of."""
+    wh, lines, deliveries = warehouse_for(spark, base_dir, root), tables.trip_rows(spark, base_dir), tables.deliveries(spark, base_dir)
+    arrived = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("arrived_at").cast("timestamp_ntz")), "yyyy-MM")
+    months = [r[0] for r in deliveries.select(arrived).distinct().orderBy(arrived).collect()]
+    for month in months:
+        own = deliveries.where(arrived == month)
+        load_deliveries(spark, lines.join(own.select("delivery_id"), "delivery_id", "left_semi"), own, wh)
+    if not wh.compact(spark, uuid.uuid4().hex, rows_per_file):
+        raise RuntimeError("a correction changed the warehouse; run this again")
+    wh.remove_replaced(spark)  # no other reader knows this warehouse yet
+    return month_contents(wh.all_trips(spark))
+
+
+def month_contents(stored: DataFrame) -> DataFrame:
+    """Per month of trips read from files: trips, deliveries that appended any, and files that hold any."""
+    month = F.trunc("datetime", "month").alias("month")
+    return stored.select(month, "delivery_id", F.input_file_name().alias("file")).groupBy("month").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("delivery_id").alias("deliveries"), F.count_distinct("file").alias("files"))
+
+
 # Reference SQL (DuckDB dialect) stating what the load jobs return, over the
 # tables registered as views under their names. Ids follow the order the
 # jobs give them: arrival order of the deliveries, then the first line that
@@ -403,3 +444,12 @@ SELECT strftime(CAST(d.arrived_at AS DATE), '%m_%d_%Y') AS load_date, {', '.join
 FROM ({CLEAN_TRIPS_SQL}) c JOIN deliveries d USING (delivery_id)
 WHERE c.delivery_id = ({NEXT_PENDING_SQL})
 """
+
+#: The keys that parallel loads append. How many deliveries hold one, and which ids they get, depends on the jobs' order.
+PARALLEL_KEYS_SQL = f"SELECT DISTINCT {', '.join(_KEY)} FROM ({BACKFILL_DELIVERIES_SQL}) b"
+
+COMPACT_WAREHOUSE_SQL = f"""
+SELECT CAST(date_trunc('month', datetime) AS DATE) AS month, count(*) AS trips, count(DISTINCT delivery_id) AS deliveries FROM (
+  SELECT datetime, NULL AS delivery_id FROM warehouse_trips UNION ALL SELECT datetime, delivery_id FROM ({BACKFILL_DELIVERIES_SQL}) b) t
+GROUP BY 1
+"""
