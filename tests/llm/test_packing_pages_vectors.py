@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import itertools
 import random
 import tracemalloc
 import zlib
@@ -13,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.test_texts import SCHEMA, odd_rows, prose
-from tripwright.llm import neighbours, packing, pages
+from tripwright.llm import dom, neighbours, packing, pages
 from tripwright.llm.queries import tokenizer_file
 
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -94,6 +95,49 @@ def test_main_text_of_known_and_unknown_layouts(spark):
     assert pages.extract_main_text(none, pages.fit(none)).count() == 0
 
 
+def test_articles_come_out_whole(spark, sf001):
+    chance = random.Random(7)
+
+    def text(n: int) -> str:
+        return prose(chance.randrange(10**6), n) + "."
+
+    marked = spark.read.parquet(f"{sf001}/pages.parquet").where("html LIKE '%<article%'").orderBy("page_id").select("html")
+    model = pages.learn([r["html"] for r in marked.collect()])
+    for article in (f"<article><h1>Head</h1><p>{text(30)}</p><ul><li>{text(5)}</li><li>{text(6)}</li></ul><p>{text(30)}</p></article>",
+                    f"<article><h1>Head</h1><p>{text(30)}</p><table><tr><td>a<td>{text(2)}</table><figure><figcaption>{text(6)}</figcaption></figure></article>",
+                    f"<article><h1>Head</h1><div>{text(40)}</div><div>{text(50)}</div></article>",
+                    f"<div><h1>Head</h1></div><div><p>{text(40)}</p><p>{text(50)}</p></div>"):
+        alone = pages.parse(article)
+        want = pages.render(alone, np.ones(len(alone.elements), dtype=bool))
+        html = f'<body><nav><a href="/">Home</a></nav><div class="ad">Buy</div>{article}<div class="comments"><p>{text(20)}</p></div><footer>2025</footer></body>'
+        assert pages.extract_texts([html], model) == [want]
+
+
+def test_readings_of_small_pages_are_the_likeliest_of_all():
+    chance = np.random.default_rng(8)
+    for _ in range(60):
+        size = int(chance.integers(1, 7))
+        elements = [dom.Element("", "", -1, 0)]
+        for i in range(1, size + 1):
+            up = int(chance.integers(0, i))
+            elements.append(dom.Element("section", "", up, elements[up].depth + 1))
+            elements[up].children.append(i)
+        odds = chance.normal(size=size + 1)
+
+        def worth(states: tuple) -> float:  # 0: outside the article, 1: in it, 2: cut out of it
+            states = (0, *states)
+            follows = {0: (0, 1), 1: (1, 2), 2: (2,)}
+            ok = all(states[i] in follows[states[elements[i].parent]] for i in range(1, size + 1))
+            return sum(odds[i] if states[i] == 1 else -odds[i] for i in range(1, size + 1)) if ok else -np.inf
+
+        best = max(itertools.product(range(3), repeat=size), key=worth)
+        kept = pages.choose(dom.Page(elements, []), odds)
+        if 1 in best:
+            assert kept[1:].tolist() == [s == 1 for s in best]
+        else:
+            assert kept[0]
+
+
 def test_vector_links_match_brute_force(spark):
     chance = np.random.default_rng(2)
     points = chance.normal(size=(120, 16))

@@ -15,11 +15,11 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Their content is not markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Never part of a page's text.
-UNSEEN = frozenset("head script style template noscript iframe noembed noframes form button select textarea svg math object".split())
+UNSEEN = frozenset("head script style template noscript iframe noembed noframes form button select textarea svg object".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 #: Parts of running text. Without a name of their own they belong to what is around them.
-TEXT_PARTS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr td th tbody thead caption figcaption".split())
+TEXT_PARTS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr td th tbody thead tfoot caption figcaption ul ol dl table figure math".split())
 #: An opening tag of the second kind ends an open element of the first kind.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}

@@ -8,7 +8,9 @@ most likely one is taken, so no element contradicts the ones around it.
 
 The trees learn from pages that mark their article themselves (article or main
 elements). So that they also know pages that don't, the parts of those pages
-are laid out anew with other markup, as sites do.
+are laid out anew with other markup, as sites do: paragraphs as plain div elements,
+lists, tables, quotes and captions, and containers without a name. If no page
+marks its article, paragraphs of all pages are laid out so.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm import boosting
-from tripwright.llm.dom import TEXT_PARTS, UNSEEN, Page, parse
+from tripwright.llm.dom import INLINE, TEXT_PARTS, UNSEEN, Page, parse
 
 #: Pages that the trees are fitted on, at most.
 MAX_PAGES = 300
@@ -33,6 +35,9 @@ LAYOUTS = 4
 #: Attribute words used as features, at most, and in how many elements each must occur.
 MAX_TOKENS, MIN_ELEMENTS = 120, 8
 
+#: Features that are numbers.
+NUMBERS = 12
+
 #: Markup around an article and around everything else, as sites write it.
 ARTICLE_MARKUP = ("article", "main", 'div class="content"', 'div id="main-content"', 'div class="post-body"', 'div class="entry-content"',
                   'div class="article-text"', 'section class="story"', 'div itemprop="articleBody"', 'div class="text"', "div", "section")
@@ -59,8 +64,10 @@ def features(page: Page, tokens: dict[str, int]) -> np.ndarray:
     """One row for each element: numbers of its subtree, its place, and the attribute words it has."""
     elements = page.elements
     n = len(elements)
-    own = np.zeros((n, 4))  # characters, characters in links, sentence marks, elements
+    own = np.zeros((n, 6))  # characters, characters in links, sentence marks, elements, headlines, paragraphs
     own[:, 3] = 1
+    own[:, 4] = [e.tag in ("h1", "h2", "h3") for e in elements]
+    own[:, 5] = [e.tag == "p" for e in elements]
     linked = [False] * n
     for i, e in enumerate(elements[1:], 1):
         linked[i] = e.tag == "a" or linked[e.parent]
@@ -71,7 +78,7 @@ def features(page: Page, tokens: dict[str, int]) -> np.ndarray:
             own[i, 2] += text.count(". ") + text.count(", ") + text.endswith(".")
     for i in range(n - 1, 0, -1):
         own[elements[i].parent] += own[i]
-    x = np.zeros((n, 10 + len(tokens)))
+    x = np.zeros((n, NUMBERS + len(tokens)))
     parents = np.array([max(e.parent, 0) for e in elements])
     siblings = np.array([len(e.children) for e in elements])
     chars = own[:, 0]
@@ -84,13 +91,15 @@ def features(page: Page, tokens: dict[str, int]) -> np.ndarray:
     x[:, 6] = siblings[parents]
     x[:, 7] = chars / np.maximum(chars[parents], 1)
     x[:, 8] = chars / max(chars[0], 1)
+    x[:, 10] = np.minimum(own[:, 4], 3)
+    x[:, 11] = np.log1p(own[:, 5])
     for e in elements:
         for place, child in enumerate(e.children):
             x[child, 9] = (place + 1) / len(e.children)
     for i, e in enumerate(elements):
         for token in e.tokens():
             if token in tokens:
-                x[i, 10 + tokens[token]] = 1
+                x[i, NUMBERS + tokens[token]] = 1
     return x
 
 
@@ -116,7 +125,7 @@ def choose(page: Page, odds: np.ndarray) -> np.ndarray:
         outside[up] += max(outside[i], within[i])
     kept = np.zeros(n, dtype=bool)
     gone = np.zeros(n, dtype=bool)
-    kept[0] = all(within[i] <= outside[i] for i in range(n))
+    kept[0] = all(within[i] <= outside[i] for i in range(1, n))
     for i in range(1, n):
         up = elements[i].parent
         if kept[up]:
@@ -130,8 +139,11 @@ def choose(page: Page, odds: np.ndarray) -> np.ndarray:
 
 
 def _decided(page: Page) -> np.ndarray:
-    """The elements that the trees judge: all but unnamed parts of running text."""
-    return np.array([e.tag not in TEXT_PARTS or e.named() for e in page.elements])
+    """The elements that the trees judge: all but unnamed parts of running text, such as a div that is a paragraph."""
+    elements = page.elements
+    text = {i for i, part in page.texts if i >= 0 and not part.isspace()}
+    return np.array([e.named() or not (e.tag in TEXT_PARTS or e.tag == "div" and i in text and all(
+        elements[c].tag in INLINE for c in e.children)) for i, e in enumerate(elements)])
 
 
 def render(page: Page, kept: np.ndarray) -> str:
@@ -155,15 +167,42 @@ def _blocks(page: Page, inside: str) -> list[str]:
     return render(page, kept).split("\n")
 
 
+def _article(blocks: list[str], chance: random.Random) -> list[str]:
+    """The elements of an article: a headline and blocks, marked up in one of the ways in which sites do it."""
+    paragraph = chance.choice(("p", "p", "p", "div", "div"))
+    parts = [f"<h1>{blocks[0]}</h1>"]
+    for block in blocks[1:]:
+        words, kind = block.split(), chance.random()
+        if kind < 0.1:
+            parts.append("<ul>" + "".join(f"<li>{' '.join(words[i:i + 9])}</li>" for i in range(0, len(words), 9)) + "</ul>")
+        elif kind < 0.15:
+            parts.append("<table>" + "".join(f"<tr><td>{' '.join(words[i:i + 4])}</td><td>{i}</td></tr>" for i in range(0, len(words), 4)) + "</table>")
+        elif kind < 0.2:
+            parts.append(f"<figure><img><figcaption>{' '.join(words[:12])}</figcaption></figure>")
+        elif kind < 0.25:
+            parts.append(f"<blockquote><{paragraph}>{block}</{paragraph}></blockquote>")
+        elif kind < 0.5:
+            parts.append(f"<div><{paragraph}>{block}</{paragraph}></div>")
+        else:
+            parts.append(f"<{paragraph}>{block}</{paragraph}>")
+    if chance.random() < 0.3:  # the headline apart from the text
+        parts = [f"<div>{parts[0]}</div>", f"<div>{''.join(parts[1:])}</div>"]
+    return parts if chance.random() < 0.6 else [f"<div>{''.join(parts)}</div>"]
+
+
 def layouts(pages: list[str], seed: int = 0) -> Iterator[tuple[Page, np.ndarray]]:
     """(page, whether each element is article) of marked pages, each in its own markup and laid out anew."""
     chance = random.Random(seed)
     escape = str.maketrans({"&": "&amp;", "<": "&lt;"})
-    read = [(page, _blocks(page, "article main")) for page in map(parse, pages)]
-    bodies = [[b.translate(escape) for b in blocks if b] for _, blocks in read]
+    bodies = []
+    for page in map(parse, pages):
+        blocks = _blocks(page, "article main")
+        if blocks != [""]:
+            yield page, _marked(page, lambda e: e.tag in ("article", "main"))
+        else:
+            blocks = _blocks(page, "p")
+        bodies.append([b.translate(escape) for b in blocks if b])
     bodies = [b for b in bodies if b]
-    for page, _ in read:
-        yield page, _marked(page, lambda e: e.tag in ("article", "main"))
     for body in bodies * LAYOUTS:
         body = body[:chance.choice((2, 5, len(body)))]
         words = " ".join(chance.choice(bodies)).split()
@@ -183,10 +222,12 @@ def layouts(pages: list[str], seed: int = 0) -> Iterator[tuple[Page, np.ndarray]
             return "".join(part(kind, chance.choice(OTHER_MARKUP[kind])) for kind in kinds)
 
         markup = chance.choice(ARTICLE_MARKUP)
-        blocks = [f"<h1>{body[0]}</h1>", *(f"<p>{b}</p>" for b in body[1:])]
+        blocks = _article(body, chance)
         if chance.random() < 0.4:
             blocks.insert(chance.randrange(1, len(blocks) + 1), part("short", chance.choice(INSIDE)))
         article = f'<{markup} data-article="">{"".join(blocks)}</{markup.split()[0]}>'
+        if chance.random() < 0.5 and all(b.startswith("<div>") for b in blocks):  # nothing around them
+            article = "".join(f'<div data-article="">{b.removeprefix("<div>")}' for b in blocks)
         wrapped = chance.choice(("{}", '<div class="wrapper">{}</div>', '<div id="page"><div class="container">{}</div></div>'))
         page = parse(f"<html><body>{wrapped.format(parts(4) + article + parts(4))}</body></html>")
         yield page, _marked(page, lambda e: "data-article" in e.attributes)
@@ -203,15 +244,20 @@ def _marked(page: Page, starts) -> np.ndarray:
 
 
 def fit(pages: DataFrame, max_pages: int = MAX_PAGES) -> PageModel:
-    """Learn from the column html of at most `max_pages` pages that have an article or main element."""
-    marked = pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]"))
-    sample = [r["html"] for r in marked.orderBy(F.xxhash64("html"), "html").limit(max_pages).collect()]
-    examples = list(layouts(sample))
+    """Learn from the column html of at most `max_pages` pages, those that have an article or main element first."""
+    marked = F.lower("html").rlike("<(article|main)[ >]")
+    sample = pages.select("html").where("html IS NOT NULL").orderBy(F.desc(marked), F.xxhash64("html"), "html").limit(max_pages)
+    return learn([r["html"] for r in sample.collect()])
+
+
+def learn(pages: list[str]) -> PageModel:
+    """Fit the trees on pages and on new layouts of their articles."""
+    examples = list(layouts(pages))
     seen = Counter(t for page, _ in examples for e in page.elements for t in e.tokens())
     tokens = {t: i for i, (t, _) in enumerate((t, n) for t, n in sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:MAX_TOKENS]
                                              if n >= MIN_ELEMENTS)}
-    if not examples:  # nothing to learn from: every element counts as article
-        return PageModel({}, boosting.Trees(np.zeros((10, 1)), 1.0))
+    if not examples:  # no page has any text to learn from
+        return PageModel({}, boosting.Trees(np.zeros((NUMBERS, 1)), 1.0))
     x = np.concatenate([features(page, tokens)[_decided(page)] for page, _ in examples])
     y = np.concatenate([inside[_decided(page)] for page, inside in examples])
     return PageModel(tokens, boosting.fit(x, y.astype(float)))
