@@ -109,8 +109,9 @@ def test_articles_come_out_whole(spark, sf001):
                     f"<div><h1>Head</h1></div><div><p>{text(40)}</p><p>{text(50)}</p></div>"):
         alone = pages.parse(article)
         want = pages.render(alone, np.ones(len(alone.elements), dtype=bool))
-        html = f'<body><nav><a href="/">Home</a></nav><div class="ad">Buy</div>{article}<div class="comments"><p>{text(20)}</p></div><footer>2025</footer></body>'
-        assert pages.extract_texts([html], model) == [want]
+        rest = f'<div class="comments"><p>{text(20)}</p></div><footer>2025</footer></body>'
+        html = f'<body><nav><a href="/">Home</a></nav><div class="ad">Buy</div>{article}{rest}'
+        assert pages.extract_texts([html, f"<html>{html}</html>"], model) == [want, want]
 
 
 def test_readings_of_small_pages_are_the_likeliest_of_all():

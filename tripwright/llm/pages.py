@@ -86,7 +86,8 @@ def features(page: Page, tokens: dict[str, int]) -> np.ndarray:
     x[:, 1] = own[:, 1] / np.maximum(chars, 1)
     x[:, 2] = own[:, 2] / np.maximum(chars, 1) * 100
     x[:, 3] = np.log1p(chars / own[:, 3])
-    x[:, 4] = [e.depth for e in elements]
+    body = next((e.depth for e in elements if e.tag == "body"), 0)  # pages may leave out what is around it
+    x[:, 4] = [e.depth - body for e in elements]
     x[:, 5] = np.log1p(own[:, 3])
     x[:, 6] = siblings[parents]
     x[:, 7] = chars / np.maximum(chars[parents], 1)
