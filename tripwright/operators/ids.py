@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Columns that with_places adds.
+PLACES = ["_pid", "_mid"]
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -32,19 +34,26 @@ def with_surrogate_ids(df: DataFrame, start: int, order: list[str] | None = None
     from tripwright.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
+    return number_places(with_places(df, order, ordered).checkpoint(eager=True), start, id_col)
+
+
+def with_places(df: DataFrame, order: list[str] | None = None, ordered: bool = False) -> DataFrame:
+    """Add the partition of each row and its position there. Write the result before it is numbered."""
     order = list(df.columns) if order is None else order
     base = df.repartitionByRange(*order) if ordered else df
-    tagged = (base.sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    return (base.sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id()))
+
+
+def number_places(tagged: DataFrame, start: int, id_col: str = "id") -> DataFrame:
+    """Number the rows of a written copy of with_places start+1 .. start+n."""
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _POS_BITS)
     new_id = F.lit(start).cast("bigint") + F.col("_off") + pos + F.lit(1)
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(id_col, new_id)
-    return out.select(id_col, *df.columns)
+    return out.select(id_col, *[c for c in tagged.columns if c not in PLACES])
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:

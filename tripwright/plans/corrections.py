@@ -110,7 +110,7 @@ def retract(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Wa
     wh.write_trips(kept.unionByName(numbered.select("delivery_id", "id", *TRIP_COLS)), run)
     others = wh.all_trips(spark, at=base, parts=[p for p in base.of("trips") if p not in held]).unionByName(wh.appended_trips(spark, run))
     wh.write_run("weekly", with_surrogate_ids(weekly.rebuild_weekly_counts(others), 0, order=WEEKLY_KEY), run)
-    commit_or_fail(spark, wh, run, base, {"trips": held, "source_pairs": held, "weekly": [*base.of("weekly"), SEEDS]})
+    commit_or_fail(spark, wh, run, base, {"trips": held, "weekly": [*base.of("weekly"), SEEDS]})
     columns = ["delivery_id", *TRIP_COLS]
     return (removed.select(F.lit("removed").alias("change"), *columns)
             .unionAll(added.select(F.lit("added").alias("change"), *columns)))

@@ -32,16 +32,16 @@ import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.operators import clean, merge, weekly
-from tripwright.operators.ids import with_surrogate_ids
+from tripwright.operators.ids import PLACES, number_places, with_places
 from tripwright.operators.quality import arrival_order, validate_delivery_headers
-from tripwright.plans.warehouse import AUDIT_SCHEMA, STAGED_WEEKLY_SCHEMA, Warehouse
+from tripwright.plans.warehouse import AUDIT_SCHEMA, STAGED_WEEKLY_SCHEMA, Snapshot, Warehouse, side_by_side
 from tripwright.schemas import TRIP_COLS, TRIP_KEY, WEEKLY_KEY
 from tripwright.sources.files import exists, list_names, move, read_text, write_new
 from tripwright.sources.staging import load_date_stamp
@@ -56,6 +56,7 @@ class LoadResult:
     audit: DataFrame             # one row per delivery of the run
     run_tag: str
     staged_weekly: DataFrame     # delivery_id, region, weekofyear, count
+    compared: tuple[int, int] | None = None  # loaded trips in the folders it compared with, and in the whole warehouse
 
 
 def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
         return _result(spark, wh, run)
     run = run or uuid.uuid4().hex
     base = wh.begin(spark)
-    order = accepted_deliveries(deliveries)
+    order = wh.materialize(spark, accepted_deliveries(deliveries), run, "order")  # small, and joined at every step
     ok = order.where(F.col("header_ok")).select("delivery_id", "arrival_pos")
 
     # 1. Deduplicate and validate the lines of accepted files once; the
@@ -160,53 +161,64 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame
     accepted_lines = lines.join(ok.select("delivery_id"), "delivery_id", "left_semi")
     checked = wh.materialize(spark, clean.dedup_keep_first(accepted_lines).withColumn("_reason", clean.reject_reason()),
                              run, "checked")
-    wh.write_run("quarantine", clean.quarantine_lines(checked.drop("_reason")), run)
 
     # 2. Staging outputs of the run replace the previous staging.
     good = checked.where(F.col("_reason").isNull())
-    staged = stage(good.select("seq", "delivery_id", *clean.to_clean_columns(good)), wh.path(f"{staging}/trips")).join(ok, "delivery_id")
-    staged_weekly = stage(weekly.staged_weekly_counts(staged).join(ok, "delivery_id"), wh.path(f"{staging}/weekly"))
-    wh.write_run("staged_weekly", staged_weekly.drop("arrival_pos"), run)
+    staged, _ = side_by_side(
+        lambda: stage(good.select("seq", "delivery_id", *clean.to_clean_columns(good)), wh.path(f"{staging}/trips")).join(ok, "delivery_id"),
+        lambda: wh.write_run("quarantine", clean.quarantine_lines(checked.drop("_reason")), run))
+    staged_weekly, months = side_by_side(
+        lambda: stage(weekly.staged_weekly_counts(staged).join(ok, "delivery_id"), wh.path(f"{staging}/weekly")), lambda: staged_months(staged))
     on_stage("stage")
 
-    # 3. Trips and weekly rows to append. Only the warehouse months that the
-    #    staged trips fall in can hold their keys.
-    months = staged_months(staged)
-    new_trips = wh.materialize(spark, trips_in_arrival_order(staged, wh.trips(spark, months, base), null_safe, probe), run, "new_trips")
-    new_weekly = wh.materialize(spark, weekly_in_arrival_order(staged_weekly, wh.weekly(spark, base)), run, "new_weekly")
-    # Ids follow the order of arrival, then of the lines that carried the trips.
+    # 3. Trips and weekly rows to append. Only folders of the months that the
+    #    staged trips fall in can hold their keys, and of those few do.
+    #    Ids follow the order of arrival, then of the lines that carried the trips.
+    def placed(trips: DataFrame, counts: DataFrame, name: str = "") -> list[DataFrame]:
+        return side_by_side(
+            lambda: wh.materialize(spark, with_places(trips.drop(*PLACES), ["arrival_pos", "first_seq"], True), run, f"new_trips{name}"),
+            lambda: wh.materialize(spark, with_places(counts.drop(*PLACES), ["arrival_pos", *WEEKLY_KEY], True), run, f"new_weekly{name}"))
+
+    def stored_trips(at: Snapshot) -> DataFrame:
+        return wh.trips(spark, months, at, wh.parts_to_compare(spark, staged, months, at))
+
+    parts = wh.parts_to_compare(spark, staged, months, base)
+    held = base.of("trips")
+    compared = (sum(held[p][1] for p in parts), sum(n for _, n in held.values()))
+    new_trips, new_weekly = placed(trips_in_arrival_order(staged, wh.trips(spark, months, base, parts), null_safe, probe),
+                                   weekly_in_arrival_order(staged_weekly, wh.weekly(spark, base)))
     first_id = wh.reserve_ids(spark, "trips", new_trips.count())
     first_weekly_id = wh.reserve_ids(spark, "weekly", new_weekly.count())
     if moves:
         plan_moves(spark, wh, run, moves)
     tries = 0
     while True:
-        with_ids = with_surrogate_ids(new_trips, first_id, order=["arrival_pos", "first_seq"], ordered=True)
-        wh.write_trips(with_ids.select("delivery_id", "id", *TRIP_COLS), run)
+        wh.write_trips(number_places(new_trips, first_id).select("delivery_id", "id", *TRIP_COLS), run)
         on_stage("merge_trips")
-        wids = with_surrogate_ids(new_weekly, first_weekly_id, order=["arrival_pos", *WEEKLY_KEY], ordered=True)
-        wh.write_run("weekly", wids.select("delivery_id", "id", *WEEKLY_KEY), run)
+        audit = audit_rows(lines, order, checked, staged_weekly, new_trips, run, batch_id)
+        side_by_side(
+            lambda: wh.write_run("weekly", number_places(new_weekly, first_weekly_id).select("delivery_id", "id", *WEEKLY_KEY), run),
+            lambda: wh.write_run("staged_weekly", staged_weekly.drop("arrival_pos"), run),
+            lambda: wh.write_run("audit", audit, run))
         on_stage("merge_weekly")
-        audit = audit_rows(lines, order, checked, staged, staged_weekly, wh.appended_trips(spark, run), run, batch_id)
-        wh.write_run("audit", audit, run)
         if wh.commit(spark, run, base):
             break
         # Another load committed. Only what it added is compared, unless it took something away.
         tries, now = tries + 1, wh.snapshot(spark)
         added = now.later_than(base)
         if added is None:
-            trips, counts = trips_in_arrival_order(staged, wh.trips(spark, months, now), null_safe, probe), weekly_in_arrival_order(
+            trips, counts = trips_in_arrival_order(staged, stored_trips(now), null_safe, probe), weekly_in_arrival_order(
                 staged_weekly, wh.weekly(spark, now))
         else:
-            trips = merge.absent_keys(new_trips, wh.trips(spark, months, added), TRIP_KEY, null_safe=null_safe, probe=probe)
+            trips = merge.absent_keys(new_trips, stored_trips(added), TRIP_KEY, null_safe=null_safe, probe=probe)
             counts = merge.new_weekly_rows(new_weekly, wh.weekly(spark, added))
-        new_trips, new_weekly = wh.materialize(spark, trips, run, f"new_trips_{tries}"), wh.materialize(spark, counts, run, f"new_weekly_{tries}")
+        new_trips, new_weekly = placed(trips, counts, f"_{tries}")
         base = now
 
     finish_moves(spark, wh, on_stage)
     if not keep_work:
         wh.remove_work(spark, run)
-    return _result(spark, wh, run)
+    return replace(_result(spark, wh, run), compared=compared)
 
 
 def _result(spark: SparkSession, wh: Warehouse, run: str) -> LoadResult:
@@ -240,17 +252,19 @@ def finish_moves(spark: SparkSession, wh: Warehouse, on_stage: Callable[[str], N
                 write_new(spark, wh.path(f"moves-done/{name}"), "")
 
 
-def audit_rows(lines: DataFrame, order: DataFrame, checked: DataFrame, staged: DataFrame,
-               staged_weekly: DataFrame, appended: DataFrame, tag: str, batch_id: int | None) -> DataFrame:
+def audit_rows(lines: DataFrame, order: DataFrame, checked: DataFrame, staged_weekly: DataFrame,
+               appended: DataFrame, tag: str, batch_id: int | None) -> DataFrame:
     """Per delivery of the run: row counts after each ingest step.
 
     All steps are counted in one aggregation, so the join only sees the
-    (small) delivery list.
+    (small) delivery list. Checked lines are read once: those without a reason were staged.
     """
-    steps = {"lines_read": lines, "after_dedup": checked, "rejected": checked.where(F.col("_reason").isNotNull()),
-             "staged": staged, "trips_appended": appended, "weekly_rows": staged_weekly}
-    passed = reduce(DataFrame.unionAll, [rows.select("delivery_id", F.lit(step).alias("step")) for step, rows in steps.items()])
-    counts = passed.groupBy("delivery_id").agg(*[F.count_if(F.col("step") == step).alias(step) for step in steps])
+    rejected = F.when(F.col("_reason").isNull(), "staged").otherwise("rejected")
+    steps = [(lines, F.lit("lines_read")), (checked, rejected), (appended, F.lit("trips_appended")), (staged_weekly, F.lit("weekly_rows"))]
+    passed = reduce(DataFrame.unionAll, [rows.select("delivery_id", step.alias("step")) for rows, step in steps])
+    counts = (passed.groupBy("delivery_id").agg(*[F.count_if(F.col("step") == step).alias(step) for step in
+                                                  ("lines_read", "rejected", "staged", "trips_appended", "weekly_rows")])
+              .withColumn("after_dedup", F.col("rejected") + F.col("staged")))
     out = order.select("delivery_id", "file_name", "header_ok").join(counts, "delivery_id", "left")
     ok = F.col("header_ok")
 

@@ -12,8 +12,11 @@ warehouse that the loads continue).
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.operators.reports import latest_per_source, merge_pairs
-from tripwright.schemas import WAREHOUSE_TRIP_SCHEMA, WAREHOUSE_WEEKLY_SCHEMA
+from tripwright.schemas import TRIP_KEY, WAREHOUSE_TRIP_SCHEMA, WAREHOUSE_WEEKLY_SCHEMA
 from tripwright.sources.files import list_files, list_names, read_text, remove, write_new
 
 AUDIT_SCHEMA = T.StructType([
@@ -66,6 +69,8 @@ STAGED_WEEKLY_SCHEMA = T.StructType([T.StructField("delivery_id", T.LongType()),
 #: Latest trip time and number of trips by region and source.
 PAIRS = T.StructType([T.StructField("region", T.StringType()), T.StructField("datasource", T.StringType()),
                       T.StructField("latest", T.TimestampNTZType()), T.StructField("n", T.LongType())])
+#: A hash of each trip's key, so that a load finds the folders it has to compare with.
+KEYS = T.StructType([T.StructField("key", T.LongType())])
 #: How a folder names the month of trips without a time.
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -75,6 +80,11 @@ def trip_month(c: str = "datetime") -> F.Column:
     return F.date_format(F.col(c), "yyyy-MM")
 
 
+def key_hash() -> F.Column:
+    """A hash of the trip key, the same for equal keys, also where NULL counts as equal to NULL."""
+    return F.xxhash64(*TRIP_KEY)
+
+
 def month_of(part: str) -> str | None:
     """The trip month of a folder of the trips table."""
     month = part.rpartition(f"{MONTH_COL}=")[2]
@@ -135,11 +145,19 @@ def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFr
 
 
 #: Tables whose folders count once a version of the commit log names them. The others are visible as written.
-COMMITTED = ("trips", "source_pairs", "weekly", "audit", "quarantine")
+COMMITTED = ("trips", "source_pairs", "trip_keys", "weekly", "audit", "quarantine")
+#: Tables with a folder for each folder of trips; they come and go with those.
+SUMMARIES = ("source_pairs", "trip_keys")
 #: Stands for a table's seed datasets among the folders that a version leaves out.
 SEEDS = "seeds"
 
 
+def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent jobs, run at the same time: small ones mostly wait for the scheduler."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [started.result() for started in [pool.submit(step) for step in steps]]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of the commit log.
@@ -211,6 +229,7 @@ class Warehouse:
     def commit(self, spark: SparkSession, run: str, base: Snapshot | None = None, drop: dict[str, list[str]] | None = None) -> bool:
         """Make what `run` wrote part of the tables, in place of the parts in `drop`; all at once.
 
+        The summaries of dropped folders of trips go with them.
         False, and nothing changes, if another commit came after `base`, or took away a part to be dropped.
         """
         written, drop = {table: self._written(spark, table, run) for table in COMMITTED}, drop or {}
@@ -219,15 +238,16 @@ class Warehouse:
             gone = [p for table, parts in drop.items() for p in parts if p != SEEDS and p not in now.of(table)]
             if gone or (base is not None and now.version != base.version):
                 return False
-            parts = {t: {p: n for p, n in now.of(t).items() if p not in drop.get(t, ())} | written[t] for t in COMMITTED}
+            left_out = drop | {t: [p for p in drop.get("trips", ()) if p in now.of(t)] for t in SUMMARIES}
+            parts = {t: {p: n for p, n in now.of(t).items() if p not in left_out.get(t, ())} | written[t] for t in COMMITTED}
             seedless = sorted({*now.without_seeds, *(t for t, dropped in drop.items() if SEEDS in dropped)})
             if self._publish(spark, Snapshot(now.version + 1, parts, seedless)):
-                self._replaced += [f"{self.path(t)}/{p}" for t, dropped in drop.items() for p in dropped if p != SEEDS]
+                self._replaced += [f"{self.path(t)}/{p}" for t, dropped in left_out.items() for p in dropped if p != SEEDS]
                 return True
 
     def _written(self, spark: SparkSession, table: str, run: str = "*") -> dict[str, list[int]]:
         """The folders that a run (or any) wrote to a table, with their numbers of files and rows."""
-        by_month = table in ("trips", "source_pairs")
+        by_month = table in ("trips", *SUMMARIES)
         depth = f"{RUN_COL}={run}/*/*" if by_month else f"{RUN_COL}={run}/*"
         files: dict[str, int] = {}
         for path in list_files(spark, f"{self.path(table)}/{depth}", whole=True):
@@ -289,13 +309,14 @@ class Warehouse:
             frames.append(own.drop(RUN_COL))
         return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], _nullable(schema))
 
-    def trips(self, spark: SparkSession, months: list[str | None] | None = None, at: Snapshot | None = None) -> DataFrame:
-        """Warehouse trips (seeds and loaded runs), optionally only those of some trip months.
+    def trips(self, spark: SparkSession, months: list[str | None] | None = None, at: Snapshot | None = None,
+              parts: list[str] | None = None) -> DataFrame:
+        """Warehouse trips (seeds and loaded runs), optionally only those of some trip months or folders.
 
         A month restriction leaves out whole folders of the loaded runs; on the seeds it
         becomes time-range filters pushed to the Parquet scan.
         """
-        return self.all_trips(spark, months, at).drop("delivery_id")
+        return self.all_trips(spark, months, at, parts).drop("delivery_id")
 
     def weekly(self, spark: SparkSession, at: Snapshot | None = None) -> DataFrame:
         return self.table(spark, "weekly", WAREHOUSE_WEEKLY_SCHEMA, self.seed_weekly, at)
@@ -327,6 +348,20 @@ class Warehouse:
         rows = self._read_parts(spark, "trips", parts, _with_run_month(DELIVERED_TRIPS)).where(condition)
         return [f"{RUN_COL}={r[0]}/{MONTH_COL}={r[1] or NO_MONTH}" for r in rows.select(RUN_COL, MONTH_COL).distinct().collect()]
 
+    def parts_to_compare(self, spark: SparkSession, staged: DataFrame, months: list[str | None], at: Snapshot) -> list[str]:
+        """The folders of the trips table, among those of some months, that may hold the trip key of a staged row.
+
+        Only the key hashes are read. Folders written before there were any are always among the result.
+        """
+        parts = [p for p in at.of("trips") if month_of(p) in months]
+        indexed = [p for p in parts if p in at.of("trip_keys")]
+        if not indexed:
+            return parts
+        stored = self._read_parts(spark, "trip_keys", indexed, _with_run_month(KEYS))
+        hits = stored.join(staged.select(key_hash().alias("key")).distinct(), "key", "left_semi").select(RUN_COL, MONTH_COL).distinct()
+        found = {f"{RUN_COL}={r[0]}/{MONTH_COL}={r[1] or NO_MONTH}" for r in hits.collect()}
+        return [p for p in parts if p in found or p not in at.of("trip_keys")]
+
     def appended_trips(self, spark: SparkSession, run: str | None = None) -> DataFrame:
         """Trips the load runs appended (all runs, or what one wrote), with the delivery that appended each."""
         if run is None:
@@ -395,7 +430,7 @@ class Warehouse:
     # Writing.
 
     def write_trips(self, rows: DataFrame, run: str) -> None:
-        """Write trips (delivery_id, id and the trip columns) into the folders of `run`, by trip month, and their summary.
+        """Write trips (delivery_id, id and the trip columns) into the folders of `run`, by trip month, and their summaries.
 
         Rows are gathered by month first, and large months split by size, so a
         month gets few files however many tasks made its rows.
@@ -403,13 +438,18 @@ class Warehouse:
         self._write_trips(rows.withColumn(MONTH_COL, trip_month()).hint("rebalance", MONTH_COL), run)
 
     def _write_trips(self, rows: DataFrame, run: str) -> None:
-        for name in ("trips", "source_pairs"):
+        for name in ("trips", *SUMMARIES):
             self._made.add(f"{self.path(name)}/{RUN_COL}={run}")
         rows.write.mode("overwrite").partitionBy(MONTH_COL).parquet(f"{self.trips_dir}/{RUN_COL}={run}")
         stored = _read(rows.sparkSession, f"{self.trips_dir}/{RUN_COL}={run}", T.StructType(
             [*_nullable(DELIVERED_TRIPS).fields, T.StructField(MONTH_COL, T.StringType())]))
         pairs = stored.groupBy(MONTH_COL, "region", "datasource").agg(F.max("datetime").alias("latest"), F.count(F.lit(1)).alias("n"))
-        pairs.coalesce(1).write.mode("overwrite").partitionBy(MONTH_COL).parquet(f"{self.path('source_pairs')}/{RUN_COL}={run}")
+        keys = stored.select(MONTH_COL, key_hash().alias("key")).sortWithinPartitions(MONTH_COL, "key")
+
+        def write(name: str, rows: DataFrame) -> None:
+            rows.write.mode("overwrite").partitionBy(MONTH_COL).parquet(f"{self.path(name)}/{RUN_COL}={run}")
+
+        side_by_side(lambda: write("source_pairs", pairs.coalesce(1)), lambda: write("trip_keys", keys))
 
     def write_run(self, name: str, rows: DataFrame, run: str) -> None:
         """Write `rows` into the folder of `run` in table `name`, in place of what is there."""
@@ -456,7 +496,7 @@ class Warehouse:
         dealt = (trips.join(F.broadcast(files), F.col(MONTH_COL).eqNullSafe(F.col("_month")))  # a row for each month
                  .repartition(MONTH_COL, F.pmod(F.xxhash64("id"), F.col("_files"))).sortWithinPartitions(MONTH_COL, "datetime", "id"))
         self._write_trips(dealt.drop("_month", "_files"), run)
-        return self.commit(spark, run, drop={"trips": [*small, *([SEEDS] if with_seeds else [])], "source_pairs": small})
+        return self.commit(spark, run, drop={"trips": [*small, *([SEEDS] if with_seeds else [])]})
 
     def register_views(self, spark: SparkSession, suffix: str = "") -> None:
         """Name the tables for SQL: trips_ldw, trips_by_area_ldw, trips_stg, trips_by_area_stg,
