@@ -46,10 +46,13 @@ def test_texts_with_a_line_feed_at_the_end_are_not_times_or_numbers(spark):
     assert row["t"] is None and row["n"] is False
 
 
-def test_a_synthetic_delivery_is_one_file(spark, tmp_path):
+def test_each_synthetic_delivery_is_one_file(spark, tmp_path):
     from tripwright.schemas import RAW_FIELDS
-    from tripwright.sources.generate import write_delivery
-    lines = spark.range(100).selectExpr("id AS line_no", *[f"string(id) AS {f}" for f in RAW_FIELDS]).repartition(7)
-    write_delivery(lines, str(tmp_path / "delivery"))
-    files = list((tmp_path / "delivery").glob("part-*"))
-    assert len(files) == 1 and files[0].read_text().splitlines()[1] == "0,0,0,0,0"
+    from tripwright.sources.generate import write_deliveries
+    lines = spark.range(1, 101).selectExpr("id AS line_no", *[f"string(id) AS {f}" for f in RAW_FIELDS]).repartition(7)
+    write_deliveries(lines, str(tmp_path / "inbox"), lines_per_file=30)
+    found = {p.parent.name: p.read_text().splitlines() for p in (tmp_path / "inbox").glob("*/part-*")}
+    assert len(list((tmp_path / "inbox").glob("*/part-*"))) == 4
+    for delivery in range(4):
+        numbers = range(delivery * 30 + 1, min(delivery * 30 + 30, 100) + 1)
+        assert found[f"delivery_id={delivery + 1}"] == [",".join(RAW_FIELDS), *[",".join([str(n)] * 5) for n in numbers]]

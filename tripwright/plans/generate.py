@@ -11,11 +11,11 @@ def synthetic_trips(spark: SparkSession, base_dir: str, n: int | None = None, se
                     target: str | None = None) -> DataFrame:
     """n raw lines (default: as many as trip_rows holds) drawn from trip_rows' distinct field values.
 
-    With `target`, the lines are also written there as one headed CSV delivery.
+    With `target`, the lines are also written there as headed CSV deliveries of at most 50,000 lines.
     """
     lines = tables.trip_rows(spark, base_dir)
     count = lines.count() if n is None else n
     out = generate.synthetic_lines(spark, count, seed, generate.value_lists(lines))
     if target is not None:
-        generate.write_delivery(out, target)
+        generate.write_deliveries(out, target)
     return out

@@ -46,8 +46,13 @@ def synthetic_lines(spark: SparkSession, n: int, seed: int, lists: dict[str, Dat
     return out.select("line_no", *RAW_FIELDS)
 
 
-def write_delivery(lines: DataFrame, path: str) -> None:
-    """Write synthetic lines as one headed CSV file in folder `path`: a delivery is a single file."""
-    (lines.coalesce(1).sortWithinPartitions("line_no").select(*RAW_FIELDS)
-     .write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+def write_deliveries(lines: DataFrame, path: str, lines_per_file: int = 50_000) -> None:
+    """Write synthetic lines as headed CSV files of at most `lines_per_file` lines, in order of line_no.
+
+    Each delivery is a single file in a folder of its own, `path`/delivery_id=<number>.
+    One task writes one delivery after another, and many tasks write at the same time.
+    """
+    delivery = F.ceil(F.col("line_no") / lines_per_file).alias("delivery_id")
+    (lines.select(delivery, "line_no", *RAW_FIELDS).repartition("delivery_id").sortWithinPartitions("delivery_id", "line_no")
+     .drop("line_no").write.mode("overwrite").partitionBy("delivery_id").option("header", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("escape", '"').option("emptyValue", '""').csv(path))
