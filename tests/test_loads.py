@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_same, duck, spark_rows
@@ -146,3 +148,20 @@ def test_a_second_resume_appends_only_null_key_rows(spark, sf001):
     keys = ["datetime", "lat_origin", "long_origin", "lat_destination", "long_destination"]
     assert again.dropna(subset=keys).count() == 0
     assert again.count() <= first.count() - first.dropna(subset=keys).count()
+
+
+def test_a_load_deals_the_staged_trips_out_once(spark):
+    """Each exchange of all staged trips is disk and network for the whole load."""
+    from tripwright.plans.ingest import trips_in_arrival_order
+    from tripwright.schemas import TRIP_COLS, WAREHOUSE_TRIP_SCHEMA
+
+    trip = "region string, datetime timestamp_ntz, datasource string, lat_origin string, long_origin string, lat_destination string, long_destination string"
+    at = dt.datetime(2025, 1, 1)
+    rows = [(1, 1, 1, "A", at, "x", "1", "2", "3", "4"), (2, 2, 2, "A", at, "y", "1", "2", "3", "4"),
+            (3, 2, 2, "A", at, "x", None, "2", "3", "4"), (4, 1, 1, "A", at, "x", None, "2", "3", "4"), (5, 1, 1, "A", at, "z", "1", "2", "3", "4")]
+    staged = spark.createDataFrame(rows, f"seq bigint, delivery_id bigint, arrival_pos bigint, {trip}")
+    new = trips_in_arrival_order(staged, spark.createDataFrame([], WAREHOUSE_TRIP_SCHEMA))
+    assert sorted(r["first_seq"] for r in new.select("first_seq", *TRIP_COLS).collect()) == [1, 3, 4, 5]
+    plan = new._jdf.queryExecution().sparkPlan().toString()
+    dealt = spark._jvm.org.apache.spark.sql.execution.QueryExecution.prepareExecutedPlan(spark._jsparkSession, new._jdf.queryExecution().logical()).toString()
+    assert plan.count("Join") == 1 and dealt.count("Exchange hashpartitioning") <= 3  # trips, stored keys, trips with a NULL in their key
