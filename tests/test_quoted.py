@@ -118,3 +118,20 @@ def test_all_given_files_match_a_plain_reader(spark, request, folder):
     schema = "file_id bigint, line_no bigint, " + ", ".join(f"{f} string" for f in RAW_FIELDS)
     plain = normalize_null_tokens(spark.createDataFrame([(*k, *v) for k, v in want.items()], schema))
     assert sorted(map(repr, read_raw_files(spark, base).collect())) == sorted(map(repr, plain.select(schema.replace(" bigint", "").replace(" string", "").split(", ")).collect()))
+
+
+def test_lines_with_closed_quotes_are_split_as_they_are(spark, monkeypatch):
+    """Only a line break within quotes makes a file one of records, which takes several passes."""
+    from tripwright.streaming import inbox
+
+    def lines(file: str, *values: str) -> list[tuple]:
+        return [(v, 1, file, file, None, i) for i, v in enumerate(values, 1)]
+
+    schema = "value string, delivery_id bigint, _file string, file_name string, arrived_at timestamp, _line bigint"
+    with monkeypatch.context() as m:
+        m.setattr(inbox, "read_records", None)
+        found = inbox.with_fields(spark.createDataFrame(lines("a", 'x,"",z', '"1,2",,"say ""hi"""', 'a"b,c,d'), schema))
+    assert [r["_fields"] for r in found.orderBy("_line").collect()] == [["x", "", "z"], ["1,2", None, 'say "hi"'], ['a"b', "c", "d"]]
+    # A quote in mid-field is even in number here, but the line still ends within quotes.
+    found = inbox.with_fields(spark.createDataFrame(lines("b", 'h,i', 'a"b,"c', 'd"'), schema))
+    assert [r["_fields"] for r in found.orderBy("_line").collect()] == [["h", "i"], ['a"b', "c\nd"]]
