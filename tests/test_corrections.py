@@ -60,3 +60,15 @@ def test_a_retracted_delivery_leaves_no_trace(spark, sf001):
     from tripwright.operators.weekly import rebuild_weekly_counts
     assert spark_rows(weeks, WEEKLY_KEY) == spark_rows(rebuild_weekly_counts(without.trips(spark)), WEEKLY_KEY)
     assert spark_rows(wh.source_pairs(spark)) == spark_rows(without.source_pairs(spark))
+
+
+def test_only_lines_with_the_trips_keys_are_looked_at(spark):
+    from tripwright.plans.corrections import lines_with
+
+    at = "2025-01-01 10:00:00"
+    raw = [(1, 1, 1, "A", "POINT (1 2)", "POINT (3 4)", at, "x"), (2, 1, 2, "far too long a name", "POINT (1 2)", "POINT (3 4)", at, "x"),
+           (3, 1, 3, "A", "POINT (1 9)", "POINT (3 4)", at, "x"), (4, 2, 1, "A", "POINT (1 2)", "POINT (3 4)", "NA", "x")]
+    lines = spark.createDataFrame(raw, "seq bigint, delivery_id bigint, line_no bigint, region string, origin_coord string, "
+                                       "destination_coord string, datetime string, datasource string")
+    trips = spark.sql(f"SELECT timestamp_ntz'{at}' AS datetime, '1' AS lat_origin, '2' AS long_origin, '3' AS lat_destination, '4' AS long_destination")
+    assert sorted(r["seq"] for r in lines_with(lines, trips).collect()) == [1, 2]

@@ -86,6 +86,18 @@ def reload_quarantined_trips(spark: SparkSession, base_dir: str, region_limit: i
     return reload_quarantined(spark, lines, wh, region_limit)
 
 
+def lines_with(lines: DataFrame, trips: DataFrame) -> DataFrame:
+    """The delivered lines whose trip key is that of one of `trips`.
+
+    Lines with equal raw keys have equal trip keys, so the first line of each is still the first among these.
+    """
+    normal = clean.normalize_null_tokens(lines)
+    parsed = dict(zip(TRIP_COLS, clean.to_clean_columns(normal)))
+    keys = trips.select(*[F.col(c).alias(f"_{c}") for c in TRIP_KEY]).distinct()
+    found = normal.select("*", *[parsed[c].alias(f"_{c}") for c in TRIP_KEY]).join(keys, [f"_{c}" for c in TRIP_KEY], "left_semi")
+    return found.select(*normal.columns)
+
+
 def retract(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Warehouse, delivery_id: int) -> DataFrame:
     """Take a delivery back out of the warehouse, as if it had never arrived; return the trips that change.
 
@@ -98,8 +110,7 @@ def retract(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, wh: Wa
     removed = wh.materialize(spark, wh.all_trips(spark, at=base).where(F.col("delivery_id") == delivery_id), run, "removed")
     months = staged_months(removed)
     ok = accepted_deliveries(deliveries.where(F.col("delivery_id") != delivery_id)).where("header_ok").select("delivery_id", "arrival_pos")
-    others = (clean.clean_trips(lines.join(ok, "delivery_id", "left_semi"))
-              .join(removed.select(*TRIP_KEY).distinct(), TRIP_KEY, "left_semi").join(ok, "delivery_id"))
+    others = clean.clean_trips(lines_with(lines.join(ok, "delivery_id", "left_semi"), removed)).join(ok, "delivery_id")
     heirs = others.groupBy("delivery_id", "arrival_pos", *TRIP_COLS).agg(F.min("seq").alias("first_seq"))
     added = wh.materialize(spark, first_holder(heirs, TRIP_KEY), run, "added")
     numbered = with_surrogate_ids(added, wh.reserve_ids(spark, "trips", added.count()), order=["arrival_pos", "first_seq"], ordered=True)
