@@ -39,6 +39,25 @@ def test_parallel_loads_append_each_key_once(spark, sf0001):
     assert found.select("first_id").distinct().count() == found.count()
 
 
+def test_an_overtaken_load_writes_its_trips_once(spark, sf0001, monkeypatch):
+    wh = loads.warehouse_for(spark, sf0001, scratch_dir(spark, "overtaken"))
+    lines, deliveries = tables.trip_rows(spark, sf0001), tables.deliveries(spark, sf0001)
+    first = deliveries.agg(F.min("delivery_id")).first()[0]
+    written, write = [], Warehouse.write_trips
+    monkeypatch.setattr(Warehouse, "write_trips", lambda self, rows, run: (written.append(run), write(self, rows, run)))
+
+    def overtake(reached: str) -> None:
+        if reached == "stage":
+            load_deliveries(spark, lines.where(F.col("delivery_id") == first), deliveries.where(F.col("delivery_id") == first), wh,
+                            run="other", staging="staging/other")
+
+    load_deliveries(spark, lines, deliveries.where(F.col("delivery_id") != first), wh, run="own", on_stage=overtake)
+    assert written == ["other", "own"]
+    trips = wh.appended_trips(spark)
+    assert trips.select("id").distinct().count() == trips.count() > 0
+    assert trips.dropna(subset=TRIP_KEY).groupBy(*TRIP_KEY).agg(F.count_distinct("delivery_id").alias("n")).where("n > 1").count() == 0
+
+
 def test_compaction_keeps_every_row_in_few_files(spark, sf0001):
     root = scratch_dir(spark, "compact")
     found = loads.compact_warehouse(spark, sf0001, 50, root)
