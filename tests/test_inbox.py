@@ -10,7 +10,9 @@ import pytest
 from tripwright.plans import loads
 from tripwright.plans.ingest import load_deliveries, load_inbox
 from tripwright.plans.warehouse import RUNS_SCHEMA, Warehouse, in_months
-from tripwright.schemas import RAW_FIELDS
+from tripwright.schemas import RAW_FIELDS, WAREHOUSE_TRIP_SCHEMA
+from tripwright.streaming import ingest
+from tripwright.streaming.inbox import bind_by_header, number_lines, read_inbox_once
 from tripwright.streaming.ingest import IngestStream, latest_report
 
 HEADER = ",".join(RAW_FIELDS)
@@ -164,3 +166,29 @@ def test_outstanding_files_load_once_and_failed_ones_stay(spark, tmp_path):
     assert attempts() == [(2, 2, "failed", "bad_columns", 0)]
     assert wh.trips(spark).count() == 3
     assert {r["run_id"]: r["status"] for r in wh.runs(spark, [log]).collect()}[7] == "failed"
+
+
+def test_lines_of_a_single_file_look_up_no_header(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    deliver(inbox, 1, "Datasource , region,x\n\"a,b\",R,\n,\"\",1\n")
+    numbered = number_lines(read_inbox_once(spark, inbox)).localCheckpoint()
+    for loose, want in ((False, [(None, None), (None, None)]), (True, [("R", "a,b"), ("", None)])):
+        lines, files = bind_by_header(numbered, loose=loose)
+        assert "Join" not in lines._jdf.queryExecution().optimizedPlan().toString()
+        assert [(r["region"], r["datasource"]) for r in lines.orderBy("line_no").collect()] == want
+        assert [(r["delivery_id"], r["file_name"], r["header"], r["arrived_at"].timestamp()) for r in files.collect()] == [
+            (1, "trips.csv", "Datasource , region,x", NOW)]
+
+
+def test_a_stream_merges_small_folders_of_trips(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_FOLDERS", 2)
+    inbox, seed = str(tmp_path / "inbox"), str(tmp_path / "seed")
+    spark.createDataFrame([(7, "S", None, "app", "1", "2", "3", "4")], WAREHOUSE_TRIP_SCHEMA).write.parquet(seed)
+    wh = Warehouse(str(tmp_path / "warehouse"), [seed])
+    for n in range(1, 5):
+        deliver(inbox, n, "\n".join([HEADER, trip(f"R{n}", n), trip("R1", 1)]), NOW + n)
+    IngestStream(spark, inbox, wh, str(tmp_path / "checkpoint")).run()
+    assert len(wh.snapshot(spark).of("trips")) <= 2
+    assert sorted(tuple(r) for r in wh.appended_trips(spark).select("delivery_id", "id", "region").collect()) == [
+        (n, 7 + n, f"R{n}") for n in range(1, 5)]
+    assert wh.trips(spark).count() == 5
