@@ -6,13 +6,15 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import spark_rows
 from tripwright.plans import loads
 from tripwright.plans.ingest import load_deliveries, load_inbox
 from tripwright.plans.warehouse import RUNS_SCHEMA, Warehouse, in_months
 from tripwright.schemas import RAW_FIELDS, WAREHOUSE_TRIP_SCHEMA
 from tripwright.streaming import ingest
-from tripwright.streaming.inbox import bind_by_header, number_lines, read_inbox_once
+from tripwright.streaming.inbox import bind_by_header, bind_fields, number_lines, read_batch, read_inbox_once
 from tripwright.streaming.ingest import IngestStream, latest_report
 
 HEADER = ",".join(RAW_FIELDS)
@@ -192,3 +194,18 @@ def test_a_stream_merges_small_folders_of_trips(spark, tmp_path, monkeypatch):
     assert sorted(tuple(r) for r in wh.appended_trips(spark).select("delivery_id", "id", "region").collect()) == [
         (n, 7 + n, f"R{n}") for n in range(1, 5)]
     assert wh.trips(spark).count() == 5
+
+
+def test_one_look_at_a_plain_file_gives_its_header_and_lines(spark, tmp_path):
+    """A file with a line break within quotes, or two files at once, still give the same lines as when all are read as records."""
+    inbox = str(tmp_path / "inbox")
+    deliver(inbox, 7, 'region,Datasource,,datetime\nA,"x, ""y""",0,t\n,,1,\n')
+    deliver(inbox, 8, 'region,datasource\n"a\nb",c\n')
+    both = read_inbox_once(spark, inbox)
+    for chosen, plain in (([7], True), ([8], False), ([7, 8], False)):
+        batch = both.where(F.col("delivery_id").isin(chosen))
+        records, head = read_batch(batch)
+        assert (head is not None) == plain
+        for loose in (False, True):
+            for got, want in zip(bind_fields(records, loose, only_head=head), bind_by_header(number_lines(batch).localCheckpoint(), loose)):
+                assert got.columns == want.columns and spark_rows(got) == spark_rows(want)
