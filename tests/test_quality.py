@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
+from tripwright.operators import quality as operators
 from tripwright.plans import quality
 
 CASES = [
@@ -85,3 +86,17 @@ def test_approximate_lag_quantiles_within_rank_bound(spark, sf001):
         assert got[source]["trips"] == len(values)
         for q, col in ((0.5, "p50_hours"), (0.9, "p90_hours")):
             assert exact(values, q - 0.01) - 1e-9 <= got[source][col] <= exact(values, q + 0.01) + 1e-9
+
+
+def test_repeated_deliveries_are_found_without_joining_their_lines(spark):
+    """Made-up lines: 2 repeats 1 in another order, 3 has an empty region for a missing one, 4 and 5 have no lines."""
+    def line(delivery: int, n: int, region: str | None) -> tuple:
+        return delivery, n, region, "a", "b", "t", None
+
+    lines = spark.createDataFrame([line(1, 1, None), line(1, 2, "R"), line(2, 2, "R"), line(2, 1, None), line(3, 1, ""), line(3, 2, "R")],
+                                  "delivery_id bigint, line_no bigint, region string, origin_coord string, destination_coord string, datetime string, datasource string")
+    deliveries = spark.sql("SELECT id AS delivery_id, 'x.csv' AS file_name, timestamp_seconds(id) AS arrived_at FROM range(1, 6)")
+    found = operators.replayed_deliveries(lines, deliveries)
+    assert sorted(tuple(r) for r in found.collect()) == [(2, 1, 2, True), (5, 4, 0, True)]
+    joins = [step for step in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in step]
+    assert joins and not any("line_no" in step for step in joins)
